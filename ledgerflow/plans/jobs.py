@@ -292,3 +292,182 @@ def feed_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(
         F.lit(clock.as_of).alias("as_of"), F.lit(clock.now).cast("timestamp").alias("now")
     )
+
+
+# Publishing
+
+
+def _etl_layout(spark: SparkSession, data_dir: str, label: str = "etl"):
+    """Run the batch job over a data folder's feed into a fresh folder; returns (layout, stats, clock)."""
+    from ledgerflow.plans.etl import Layout, run_etl
+    from ledgerflow.plans.inputs import table_path
+
+    clock = feed_clock(read_feed(spark, data_dir))
+    root = new_run_dir(spark, label)
+    stats = run_etl(spark, table_path(data_dir, "txn_feed"), root, clock.run_at, fmt="parquet")
+    return Layout(root), stats, clock
+
+
+def etl_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch job over the data folder's feed; returns its run statistics."""
+    return _etl_layout(spark, data_dir)[1]
+
+
+def partition_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.operators.storage import partition_stats
+
+    layout, _, _ = _etl_layout(spark, data_dir)
+    return partition_stats(spark, layout.fact)
+
+
+def table_storage_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage of the four input tables and of the fact and summaries a batch run publishes."""
+    from ledgerflow.operators.storage import table_storage_stats
+    from ledgerflow.plans.inputs import table_path
+
+    layout, _, _ = _etl_layout(spark, data_dir)
+    tables = {name: table_path(data_dir, name) for name in ("txn_feed", "customer_export", "merchant_export",
+                                                            "txn_type_seed")}
+    tables.update({"transactions_fact": layout.fact, "daily_transaction_summary": layout.customer_summary,
+                   "merchant_daily_summary": layout.merchant_summary})
+    return table_storage_stats(spark, tables)
+
+
+def reconcile_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.etl import read_customer_summary, read_fact, read_merchant_summary, reconcile_summaries
+
+    layout, _, _ = _etl_layout(spark, data_dir)
+    return reconcile_summaries(read_fact(spark, layout.fact), read_customer_summary(spark, layout),
+                               read_merchant_summary(spark, layout))
+
+
+def day_partition_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact, then re-run its three latest business dates a day later."""
+    import datetime as dt
+
+    from ledgerflow.plans.etl import rerun_dates
+    from ledgerflow.plans.inputs import table_path
+
+    layout, _, clock = _etl_layout(spark, data_dir)
+    dates = [clock.as_of - dt.timedelta(days=k) for k in range(3)] if clock.as_of else []
+    return rerun_dates(spark, table_path(data_dir, "txn_feed"), layout.root, dates,
+                       clock.run_at + dt.timedelta(days=1))
+
+
+def export_fact_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.etl import export_fact, read_exported_fact
+
+    path = f"{new_run_dir(spark, 'export')}/transactions_csv"
+    export_fact(load_fact(spark, data_dir)[0], path, "csv", "gzip")
+    return read_exported_fact(spark, path, "csv")
+
+
+def export_fact_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.etl import export_fact, read_exported_fact
+
+    path = f"{new_run_dir(spark, 'export')}/transactions_json"
+    export_fact(load_fact(spark, data_dir)[0], path, "json", "gzip")
+    return read_exported_fact(spark, path, "json")
+
+
+def partition_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.etl import read_fact, write_by_month
+
+    path = f"{new_run_dir(spark, 'monthly')}/transactions_by_month"
+    write_by_month(load_fact(spark, data_dir)[0], path)
+    return read_fact(spark, path)
+
+
+# Warehouse
+
+
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def conform_fact_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform the fact to the warehouse table and save it as the catalog table transactions_fact."""
+    from ledgerflow.operators.warehouse import conform_fact_table
+
+    fact, clock = load_fact(spark, data_dir)
+    path = f"{new_run_dir(spark, 'warehouse')}/transactions_fact"
+    conform_fact_table(fact, clock.run_at).write.mode("overwrite").option("path", path).saveAsTable(
+        "transactions_fact"
+    )
+    return spark.table("transactions_fact")
+
+
+def load_customer_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customer export into an empty customer dimension, store it and return it."""
+    from ledgerflow.operators.warehouse import load_customer_dim
+    from ledgerflow.plans.inputs import read_customer_export
+    from ledgerflow.schemas import CUSTOMER_DIM_SCHEMA
+
+    clock = feed_clock(read_feed(spark, data_dir))
+    merged = load_customer_dim(_empty(spark, CUSTOMER_DIM_SCHEMA), read_customer_export(spark, data_dir), clock.run_at)
+    path = f"{new_run_dir(spark, 'warehouse')}/customers_dim"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_merchant_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the merchant export into an empty merchant dimension, store it and return it."""
+    from ledgerflow.operators.warehouse import load_merchant_dim
+    from ledgerflow.plans.inputs import read_merchant_export
+    from ledgerflow.schemas import MERCHANT_DIM_SCHEMA
+
+    clock = feed_clock(read_feed(spark, data_dir))
+    merged = load_merchant_dim(_empty(spark, MERCHANT_DIM_SCHEMA), read_merchant_export(spark, data_dir), clock.run_at)
+    path = f"{new_run_dir(spark, 'warehouse')}/merchants_dim"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def seed_transaction_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed an empty transaction-type table twice from the seed rows; the second pass adds nothing."""
+    from ledgerflow.operators.warehouse import seed_transaction_types
+    from ledgerflow.plans.inputs import read_type_seed
+    from ledgerflow.schemas import TXN_TYPE_SCHEMA
+
+    seed = read_type_seed(spark, data_dir)
+    root = new_run_dir(spark, "warehouse")
+    current = _empty(spark, TXN_TYPE_SCHEMA)
+    for step in range(2):
+        path = f"{root}/transaction_types_dim/v{step}"
+        seed_transaction_types(current, seed).write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
+    return current
+
+
+def check_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts of the warehouse rules over the conformed fact, summaries and dimensions."""
+    from ledgerflow.operators.warehouse import check_constraints, conform_fact_table
+
+    fact, clock = load_fact(spark, data_dir)
+    tables = {
+        "transactions_fact": conform_fact_table(fact, clock.run_at),
+        "daily_transaction_summary": summaries.customer_daily_summary(fact),
+        "merchant_daily_summary": summaries.merchant_daily_summary(fact),
+        "customers_dim": load_customer_dim_job(spark, data_dir),
+        "merchants_dim": load_merchant_dim_job(spark, data_dir),
+    }
+    return check_constraints(tables)
+
+
+def search_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose names are trigram-similar to a misspelt query."""
+    from ledgerflow.operators.search import search_merchants
+    from ledgerflow.plans.inputs import read_merchant_export
+
+    return search_merchants(read_merchant_export(spark, data_dir), "Golden Rivr", min_similarity=0.3)
+
+
+def cluster_and_compact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact, then rewrite it into sorted files of at most 2,000 rows per day."""
+    from ledgerflow.operators.warehouse import cluster_and_compact
+    from ledgerflow.plans.etl import read_fact
+
+    layout, _, _ = _etl_layout(spark, data_dir)
+    path = f"{layout.root}/transactions_compacted"
+    cluster_and_compact(read_fact(spark, layout.fact), path, "transaction_date", ("year", "month", "day"), 2000)
+    return read_fact(spark, path)

@@ -120,3 +120,43 @@ TXN_TYPE_SCHEMA = T.StructType(
         T.StructField("risk_level", T.StringType()),
     ]
 )
+
+
+def _field(name: str, dtype) -> T.StructField:
+    return T.StructField(name, dtype)
+
+
+# The fact table as stored: clean columns with typed dates, money and lineage.
+FACT_SCHEMA = T.StructType(
+    [
+        _field("transaction_id", T.StringType()),
+        _field("transaction_date", T.DateType()),
+        _field("transaction_timestamp", T.TimestampType()),
+        _field("customer_id", T.StringType()),
+        _field("transaction_type", T.StringType()),
+        _field("amount", MONEY),
+        _field("currency", T.StringType()),
+        _field("status", T.StringType()),
+        _field("merchant_id", T.StringType()),
+        _field("merchant_name", T.StringType()),
+        _field("merchant_category", T.StringType()),
+        _field("country", T.StringType()),
+        _field("channel", T.StringType()),
+        _field("card_type", T.StringType()),
+        _field("is_fraudulent", T.BooleanType()),
+        _field("processing_time_ms", T.IntegerType()),
+        _field("source_file", T.StringType()),
+        _field("year", T.IntegerType()),
+        _field("month", T.IntegerType()),
+        _field("day", T.IntegerType()),
+        _field("day_of_week", T.IntegerType()),
+        _field("hour", T.IntegerType()),
+        _field("amount_category", T.StringType()),
+        _field("time_of_day", T.StringType()),
+        _field("daily_transaction_count", T.LongType()),
+        _field("daily_cumulative_amount", T.DecimalType(25, 2)),
+        _field("is_high_risk", T.BooleanType()),
+        _field("etl_processed_timestamp", T.TimestampType()),
+        _field("etl_job_id", T.StringType()),
+    ]
+)
