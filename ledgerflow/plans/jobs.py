@@ -471,3 +471,16 @@ def cluster_and_compact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{layout.root}/transactions_compacted"
     cluster_and_compact(read_fact(spark, layout.fact), path, "transaction_date", ("year", "month", "day"), 2000)
     return read_fact(spark, path)
+
+
+def incremental_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed's landing files in four batches, stopping after two and resuming."""
+    from ledgerflow.plans.incremental import batches_for, load_incrementally
+
+    feed = read_feed(spark, data_dir)
+    clock = feed_clock(feed)
+    files = feed.select("source_file").distinct().count()
+    per_batch = batches_for(files, 4)
+    root = new_run_dir(spark, "incremental")
+    load_incrementally(spark, feed, root, clock.run_at, per_batch, max_batches=2)
+    return load_incrementally(spark, feed, root, clock.run_at, per_batch)
