@@ -484,3 +484,57 @@ def incremental_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "incremental")
     load_incrementally(spark, feed, root, clock.run_at, per_batch, max_batches=2)
     return load_incrementally(spark, feed, root, clock.run_at, per_batch)
+
+
+# Load-test tables
+
+
+GENERATION_START = "2026-01-05"
+GENERATION_END = "2026-01-11"
+GENERATION_SEED = 7
+
+
+def generate_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One week of raw transactions over the exported customers and merchants, ten rows
+    per customer on a weekday, so the volume grows with the customer table."""
+    from ledgerflow.operators.generation import generate_transactions
+    from ledgerflow.plans.inputs import read_customer_export, read_merchant_export
+
+    customers = read_customer_export(spark, data_dir)
+    per_day = 10 * customers.select("customer_id").distinct().count()
+    return generate_transactions(customers, read_merchant_export(spark, data_dir), GENERATION_START, GENERATION_END,
+                                 per_day=per_day, seed=GENERATION_SEED)
+
+
+def inject_defects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with extra repeated rows and blanked merchant ids at the default rates."""
+    from ledgerflow.operators.generation import inject_defects
+
+    return inject_defects(read_feed(spark, data_dir), seed=GENERATION_SEED)
+
+
+# Scheduled batches and models
+
+
+def nightly_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact and summaries, then run the eighteen reports over the stored tables."""
+    from ledgerflow.plans.etl import read_customer_summary, read_fact
+    from ledgerflow.plans.nightly import run_nightly
+
+    layout, _, clock = _etl_layout(spark, data_dir)
+    return run_nightly(spark, read_fact(spark, layout.fact), read_customer_summary(spark, layout), clock,
+                       f"{layout.root}/reports")
+
+
+def fraud_score_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on transactions before the cutoff, store the model, reload it and score the rest."""
+    from ledgerflow.plans import fraud_model
+    from ledgerflow.plans.inputs import read_customer_export
+
+    fact, _ = load_fact(spark, data_dir)
+    customers = fraud_model.customer_attributes(read_customer_export(spark, data_dir))
+    cutoff = fraud_model.DEFAULT_CUTOFF
+    path = f"{new_run_dir(spark, 'models')}/fraud_score"
+    fraud_model.save(fraud_model.train(fact, customers, cutoff), path, cutoff)
+    model, stored_cutoff = fraud_model.load(spark, path)
+    return fraud_model.score(model, fact, customers, stored_cutoff)
