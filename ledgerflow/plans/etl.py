@@ -105,6 +105,14 @@ def publish_summaries(fact: DataFrame, layout: Layout) -> None:
                   partition_by=list(MERCHANT_SUMMARY_PARTITIONS))
 
 
+def rows_in_months(fact: DataFrame, months: DataFrame) -> DataFrame:
+    """Fact rows whose (year, month) is one of ``months``; the NULL month of undated rows
+    matches too. ``months`` is at most one row per calendar month, so it is broadcast."""
+    m = F.broadcast(months.select(F.col("year").alias("_y"), F.col("month").alias("_m")))
+    cond = fact["year"].eqNullSafe(m["_y"]) & fact["month"].eqNullSafe(m["_m"])
+    return fact.join(m, cond, "left_semi")
+
+
 def read_customer_summary(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.parquet(layout.customer_summary).select(*summaries.CUSTOMER_SUMMARY_COLUMNS)
 
@@ -174,7 +182,7 @@ def rerun_dates(spark: SparkSession, source: str, root: str, dates, run_at, fmt:
     stored = read_fact(spark, layout.fact)
     day_values = [F.lit(t).cast("date") for t in texts]
     months = stored.filter(F.col("transaction_date").isin(day_values)).select("year", "month").distinct()
-    touched_months = stored.join(F.broadcast(months), ["year", "month"], "left_semi")
+    touched_months = rows_in_months(stored, months)
     customer = summaries.customer_daily_summary(touched_months)
     write_parquet(_rebalanced(customer, CUSTOMER_SUMMARY_PARTITIONS), layout.customer_summary,
                   partition_by=list(CUSTOMER_SUMMARY_PARTITIONS))

@@ -37,7 +37,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     With ``enforce_header`` the header must name the schema's columns, so a file whose
     columns are in another order or under other names fails instead of binding by position.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if enforce_header and schema is not None:
         reader = reader.option("enforceSchema", False)
     if schema is not None:
@@ -105,7 +110,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     if compression:
         writer = writer.option("compression", compression)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Keep text exactly as it is: the CSV writer trims spaces unless told not to.
+        writer = (
+            writer.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.save(path)
