@@ -65,6 +65,8 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
 
     A customer-day with more than ``max(split_rows, total_rows / max_split_days)`` rows is
     windowed in one-second pieces, so no task holds more than one second of one customer.
+    The input is read once to size the days and once more for the result, so pass a
+    materialised table (staged or checkpointed) rather than a long lineage.
     """
     day = F.coalesce(F.unix_date("transaction_date"), F.lit(-(2**31)))
     base = df.withColumn("_day", day)
@@ -73,9 +75,21 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
     sizes = base.groupBy(*day_key).agg(F.count(F.lit(1)).alias("_day_count"))
     total_rows = sizes.select(F.sum("_day_count")).scalar()
     threshold = F.greatest(F.lit(split_rows).cast("long"), F.ceil(total_rows / F.lit(max_split_days)).cast("long"))
-    # At most max_split_days customer-days can each exceed total_rows / max_split_days rows.
-    busy = sizes.filter(F.col("_day_count") > threshold)
-
+    # At most max_split_days customer-days can each exceed total_rows / max_split_days rows,
+    # so the busy list is small enough to collect and broadcast whatever the data size.
+    busy_rows = sizes.filter(F.col("_day_count") > threshold).collect()
+    if not busy_rows:
+        whole = Window.partitionBy(*day_key)
+        running = whole.orderBy(*_event_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = base.withColumns(
+            {
+                "daily_transaction_count": F.count(F.lit(1)).over(whole).cast("long"),
+                "daily_cumulative_amount": F.sum("amount").over(running).cast("decimal(25,2)"),
+            }
+        )
+        return out.drop("_day")
+
+    busy = df.sparkSession.createDataFrame(busy_rows, "customer_id string, _day int, _day_count long")
     marked = base.join(F.broadcast(busy), on=day_key, how="left")
     second = F.coalesce(F.unix_seconds("transaction_timestamp"), F.lit(-(2**63)))
     marked = marked.withColumn("_piece", F.when(F.col("_day_count").isNotNull(), second).otherwise(F.lit(0)))
@@ -87,6 +101,8 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
         {"_local_count": F.count(F.lit(1)).over(whole), "_local_sum": F.sum("amount").over(running)}
     )
 
+    # Running-sum carry of each busy second: the totals of the earlier seconds of its day.
+    # Busy days have at most 86,401 pieces each, so this window is bounded per day.
     pieces = (
         marked.filter(F.col("_day_count").isNotNull())
         .groupBy(*piece_key)
@@ -118,7 +134,10 @@ def add_lineage(df: DataFrame, run_at) -> DataFrame:
 
 
 def enrich_transactions(clean: DataFrame, run_at, split_rows: int = 1_000_000, max_split_days: int = 100_000) -> DataFrame:
-    """Fact rows: the clean rows with every derived column, in table order."""
+    """Fact rows: the clean rows with every derived column, in table order.
+
+    Sizing the customer-days runs one small job at call time (see :func:`add_daily_activity`).
+    """
     out = add_calendar_parts(clean)
     out = add_amount_category(out)
     out = add_time_of_day(out)

@@ -173,7 +173,10 @@ def rerun_dates(spark: SparkSession, source: str, root: str, dates, run_at, fmt:
     layout = Layout(root)
     texts = sorted({str(d) for d in dates})
     raw = read_landing(spark, source, fmt).filter(F.col("transaction_date").isin(texts))
-    fact = enrich_transactions(cleaning.clean_transactions(raw), run_at)
+    clean = cleaning.clean_transactions(raw)
+    clean_path = f"{layout.staging(spark.range(1).select(job_id(run_at)).first()[0])}/rerun_clean"
+    clean.write.mode("overwrite").parquet(clean_path)
+    fact = enrich_transactions(spark.read.parquet(clean_path), run_at)
     label = spark.range(1).select(job_id(run_at)).first()[0]
     staging = f"{layout.staging(label)}/rerun"
     fact.write.mode("overwrite").parquet(staging)

@@ -16,6 +16,7 @@ from ledgerflow.functions.columns import parse_date, parse_timestamp
 from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.enrichment import enrich_transactions
 from ledgerflow.schemas import CUSTOMER_EXPORT_SCHEMA, FEED_SCHEMA, MERCHANT_EXPORT_SCHEMA, TXN_TYPE_SCHEMA
+from ledgerflow.session import new_run_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,9 +69,25 @@ def feed_clock(raw: DataFrame) -> Clock:
     return Clock(as_of=row["as_of"], now=now)
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back.
+
+    Later steps that read the rows more than once then re-read files instead of repeating
+    the shuffles that produced them, and a lost executor costs a re-read, not a rerun.
+    """
+    path = f"{new_run_dir(df.sparkSession, label)}/rows"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of a data folder's feed, deduplicated once and staged."""
+    return stage(clean_transactions(read_feed(spark, data_dir)), "clean")
+
+
 def build_fact(raw: DataFrame, run_at) -> DataFrame:
-    """Fact rows of a raw feed: cleaned, then enriched with lineage for ``run_at``."""
-    return enrich_transactions(clean_transactions(raw), run_at)
+    """Fact rows of a raw feed: cleaned, staged, then enriched with lineage for ``run_at``."""
+    return enrich_transactions(stage(clean_transactions(raw), "clean"), run_at)
 
 
 def load_fact(spark: SparkSession, data_dir: str, clock: Clock | None = None) -> tuple[DataFrame, Clock]:

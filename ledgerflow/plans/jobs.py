@@ -75,7 +75,9 @@ def enrich_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_enriched(spark: SparkSession, data_dir: str, step) -> DataFrame:
-    return step(cleaning.clean_transactions(read_feed(spark, data_dir)))
+    from ledgerflow.plans.inputs import load_clean
+
+    return step(load_clean(spark, data_dir))
 
 
 def calendar_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
