@@ -65,15 +65,18 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
 
     A customer-day with more than ``max(split_rows, total_rows / max_split_days)`` rows is
     windowed in one-second pieces, so no task holds more than one second of one customer.
-    The input is read once to size the days and once more for the result, so pass a
-    materialised table (staged or checkpointed) rather than a long lineage.
+    The input is counted (no columns read), read once to size the days and once more for
+    the result, so pass a materialised table (staged or checkpointed) rather than a long
+    lineage.
     """
     day = F.coalesce(F.unix_date("transaction_date"), F.lit(-(2**31)))
     base = df.withColumn("_day", day)
     day_key = ["customer_id", "_day"]
 
     sizes = base.groupBy(*day_key).agg(F.count(F.lit(1)).alias("_day_count"))
-    total_rows = sizes.select(F.sum("_day_count")).scalar()
+    # The total is a column-free count of the materialised input, so the customer-day
+    # aggregate runs once (for the busy list) rather than twice.
+    total_rows = df.count()
     threshold = F.greatest(F.lit(split_rows).cast("long"), F.ceil(total_rows / F.lit(max_split_days)).cast("long"))
     # At most max_split_days customer-days can each exceed total_rows / max_split_days rows,
     # so the busy list is small enough to collect and broadcast whatever the data size.
@@ -136,7 +139,8 @@ def add_lineage(df: DataFrame, run_at) -> DataFrame:
 def enrich_transactions(clean: DataFrame, run_at, split_rows: int = 1_000_000, max_split_days: int = 100_000) -> DataFrame:
     """Fact rows: the clean rows with every derived column, in table order.
 
-    Sizing the customer-days runs one small job at call time (see :func:`add_daily_activity`).
+    Sizing the customer-days runs a row count and one aggregate at call time (see
+    :func:`add_daily_activity`).
     """
     out = add_calendar_parts(clean)
     out = add_amount_category(out)

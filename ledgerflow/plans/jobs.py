@@ -288,6 +288,20 @@ def daily_active_customers_approx_job(spark: SparkSession, data_dir: str) -> Dat
     return metrics.daily_active_customers_approx(load_fact(spark, data_dir)[0])
 
 
+def metrics_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monitoring snapshot of the fact and the input tables as JSON and return it."""
+    from ledgerflow.operators.storage import table_storage_stats
+    from ledgerflow.plans.inputs import table_path
+
+    fact, clock = load_fact(spark, data_dir)
+    tables = {name: table_path(data_dir, name) for name in ("txn_feed", "customer_export", "merchant_export",
+                                                            "txn_type_seed")}
+    snapshot = metrics.metrics_snapshot(fact, table_storage_stats(spark, tables), clock.now)
+    path = f"{new_run_dir(spark, 'monitoring')}/metrics_snapshot"
+    snapshot.write.mode("overwrite").json(path)
+    return spark.read.schema(snapshot.schema).json(path)
+
+
 def feed_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clock reports run on, as one row (useful to reproduce a report elsewhere)."""
     clock = feed_clock(read_feed(spark, data_dir))

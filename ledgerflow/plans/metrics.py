@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import mean_to_cents
+from ledgerflow.functions.columns import as_timestamp_literal, mean_to_cents
 
 
 def _completed():
@@ -120,3 +120,30 @@ def daily_active_customers_approx(fact: DataFrame, rsd: float = DISTINCT_RSD) ->
         F.col("transaction_count").cast("long"),
         F.greatest(F.col("_active"), F.lit(1)).cast("long").alias("active_customers"),
     ).orderBy("transaction_date")
+
+
+def metrics_snapshot(fact: DataFrame, storage: DataFrame, now) -> DataFrame:
+    """The monitoring dashboard's figures at ``now`` as one nested record.
+
+    ``transactions`` is the headline KPI row; ``by_status``, ``by_type``, ``recent_days``
+    and ``tables`` hold the breakdowns, the latest business dates and ``storage`` (rows of
+    :func:`ledgerflow.operators.storage.table_storage_stats`) as arrays in a fixed order.
+    Each part is a small aggregate over categorical keys, folded into one row, so the record
+    can be written as one JSON document and diffed between runs.
+    """
+    def folded(df: DataFrame, name: str, first: str, descending: bool = False) -> DataFrame:
+        # The sort key leads each struct, so sort_array orders the array by it.
+        rest = [c for c in df.columns if c != first]
+        return df.agg(F.sort_array(F.collect_list(F.struct(first, *rest)), asc=not descending).alias(name))
+
+    kpis = transaction_kpis(fact).select(F.struct("*").alias("transactions"))
+    parts = [
+        folded(volume_by_status(fact), "by_status", "status"),
+        folded(volume_by_type(fact), "by_type", "transaction_type"),
+        folded(recent_daily_volume(fact), "recent_days", "transaction_date", descending=True),
+        folded(storage, "tables", "table_name"),
+    ]
+    out = kpis
+    for part in parts:
+        out = out.crossJoin(part)
+    return out.select(as_timestamp_literal(now).alias("snapshot_time"), "*")
