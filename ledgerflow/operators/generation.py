@@ -27,6 +27,18 @@ MERCHANT_TYPES = ("PAYMENT", "ONLINE_PURCHASE")
 FRAUD_RATE = 0.001
 WEEKEND_SHARE = 0.6
 CHUNK_ROWS = 100_000
+# The thirteen merchant categories of the reference generator.
+MERCHANT_CATEGORIES = ["Supermarket", "Restaurant", "Gas Station", "Online Shop", "Pharmacy", "Hotel", "Airline",
+                       "Electronics", "Clothing", "Entertainment", "Utilities", "Insurance", "Healthcare"]
+ACCOUNT_TYPES = ["STANDARD", "PREMIUM", "BUSINESS"]
+ACCOUNT_AGE_DAYS = 5 * 365
+# Invented word lists for names and places of load-test rows; any values would do.
+FIRST_NAMES = ["Camille", "Léa", "Hugo", "Chloé", "Louis", "Inès", "Jules", "Zoé", "Noé", "Anaïs", "Théo", "Maëlle"]
+LAST_NAMES = ["Martin", "Bernard", "Dubois", "Lefèvre", "Moreau", "Girard", "Roux", "Fournier", "Mercier", "Bonnet"]
+CITIES = ["Lyon", "Nantes", "Lille", "Rennes", "Dijon", "Nîmes", "Brest", "Metz", "Tours", "Annecy"]
+COUNTRIES = ["FR", "DE", "ES", "IT", "BE", "NL", "PT", "AT", "IE", "LU"]
+COMPANY_WORDS = ["Atelier", "Maison", "Comptoir", "Groupe", "Société", "Galerie", "Marché", "Studio"]
+COMPANY_FORMS = ["SA", "SARL", "SAS", "et Fils", "& Cie"]
 INDEX_BUCKETS = 256
 
 _UNIT = float(2**53)
@@ -73,6 +85,67 @@ def first_versions(export: DataFrame, key: str) -> DataFrame:
     return first.select(key, *[F.col(f"_v.{c}").alias(c) for c in rest])
 
 
+def generate_customers(spark: SparkSession, n: int = 10_000, seed: int = 0, as_of=None,
+                       partitions: int | None = None) -> DataFrame:
+    """``n`` customers with ids CUST00000001 upwards, in the customer export's shape.
+
+    Contact fields are built from invented word lists, the account opened within five years
+    before ``as_of`` (default today), the account type is uniform over three and the risk
+    score uniform in 0-100 with two decimals. ``updated_at`` is midnight of ``as_of``.
+    """
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
+    ids = spark.range(1, n + 1, numPartitions=partitions or max(1, n // CHUNK_ROWS + 1))
+    key = F.col("id")
+
+    def u(field: str) -> Column:
+        return uniform(seed, key, field)
+
+    first = _pick(FIRST_NAMES, u("first_name"))
+    last = _pick(LAST_NAMES, u("last_name"))
+    email = F.concat(F.lower(F.translate(first, "éèëïîôçâà", "eeeiiocaa")), F.lit("."),
+                     F.lower(F.translate(last, "éèëïîôçâà", "eeeiiocaa")), key.cast("string"), F.lit("@example.com"))
+    phone = F.format_string("+33 %d %02d %02d %02d %02d", F.floor(u("phone0") * 9 + 1).cast("int"),
+                            *[F.floor(u(f"phone{k}") * 100).cast("int") for k in range(1, 5)])
+    return ids.select(
+        F.format_string("CUST%08d", key).alias("customer_id"),
+        first.alias("first_name"),
+        last.alias("last_name"),
+        email.alias("email"),
+        phone.alias("phone"),
+        _pick(COUNTRIES, u("country")).alias("country"),
+        _pick(CITIES, u("city")).alias("city"),
+        F.date_sub(F.lit(as_of), F.floor(u("opened") * (ACCOUNT_AGE_DAYS + 1)).cast("int")).alias("account_created"),
+        _pick(ACCOUNT_TYPES, u("account_type")).alias("account_type"),
+        F.round(u("risk") * 100, 2).alias("risk_score"),
+        F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp").alias("updated_at"),
+    )
+
+
+def generate_merchants(spark: SparkSession, n: int = 5_000, seed: int = 0, as_of=None,
+                       partitions: int | None = None) -> DataFrame:
+    """``n`` merchants with ids MERCH00000001 upwards, in the merchant export's shape.
+
+    Names are invented company names (not unique), the category one of the thirteen, the
+    merchant category code uniform in 1000-9999.
+    """
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.date.today())
+    ids = spark.range(1, n + 1, numPartitions=partitions or max(1, n // CHUNK_ROWS + 1))
+    key = F.col("id")
+
+    def u(field: str) -> Column:
+        return uniform(seed, key, field)
+
+    name = F.concat_ws(" ", _pick(COMPANY_WORDS, u("word")), _pick(LAST_NAMES, u("family")), _pick(COMPANY_FORMS, u("form")))
+    return ids.select(
+        F.format_string("MERCH%08d", key).alias("merchant_id"),
+        name.alias("merchant_name"),
+        _pick(MERCHANT_CATEGORIES, u("category")).alias("category"),
+        _pick(COUNTRIES, u("country")).alias("country"),
+        (F.lit(1000) + F.floor(u("mcc") * 9000)).cast("int").alias("mcc_code"),
+        F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp").alias("updated_at"),
+    )
+
+
 def _day_plan(spark: SparkSession, start: dt.date, end: dt.date, per_day: int, chunk: int) -> DataFrame:
     """One row per chunk of at most ``chunk`` rows of one date: (date, first index, size)."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))

@@ -4,9 +4,17 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.generation import dense_index, generate_transactions, inject_defects
+from ledgerflow.operators.generation import (
+    MERCHANT_CATEGORIES,
+    dense_index,
+    generate_customers,
+    generate_merchants,
+    generate_transactions,
+    inject_defects,
+)
 from ledgerflow.plans import fraud_model
 from ledgerflow.plans.inputs import load_fact, read_customer_export, read_feed, read_merchant_export
+from ledgerflow.schemas import CUSTOMER_EXPORT_SCHEMA, MERCHANT_EXPORT_SCHEMA
 
 
 def test_generated_volumes_and_shares(spark, data_root):
@@ -70,3 +78,37 @@ def test_fraud_model_scores_and_reloads(spark, data_root, tmp_path):
     assert fraud_model.roc_auc(scores, fact) > 0.6
     again = fraud_model.score(fraud_model.train(fact, customers, cutoff), fact, customers, cutoff)
     assert again.exceptAll(scores).count() == 0
+
+
+def _types(schema):
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_generated_customers_and_merchants(spark):
+    as_of = dt.date(2026, 1, 1)
+    customers = generate_customers(spark, 2000, seed=5, as_of=as_of, partitions=3).cache()
+    merchants = generate_merchants(spark, 500, seed=5, as_of=as_of, partitions=2).cache()
+    assert _types(customers.schema) == _types(CUSTOMER_EXPORT_SCHEMA)
+    assert _types(merchants.schema) == _types(MERCHANT_EXPORT_SCHEMA)
+
+    ids = sorted(r[0] for r in customers.select("customer_id").collect())
+    assert ids == [f"CUST{k:08d}" for k in range(1, 2001)]
+    assert merchants.select("merchant_id").distinct().count() == 500
+    c = customers.agg(F.min("account_created"), F.max("account_created"), F.min("risk_score"), F.max("risk_score")).first()
+    assert as_of - dt.timedelta(days=5 * 365) <= c[0] <= c[1] <= as_of
+    assert 0 <= c[2] <= c[3] <= 100
+    assert {r[0] for r in customers.select("account_type").distinct().collect()} == {"STANDARD", "PREMIUM", "BUSINESS"}
+    assert customers.filter(~F.col("email").rlike("^[a-z]+\\.[a-z]+[0-9]+@example\\.com$")).count() == 0
+    m = merchants.agg(F.min("mcc_code"), F.max("mcc_code")).first()
+    assert 1000 <= m[0] <= m[1] <= 9999
+    assert {r[0] for r in merchants.select("category").distinct().collect()} <= set(MERCHANT_CATEGORIES)
+
+    # The same seed gives the same rows whatever the partitioning.
+    again = generate_customers(spark, 2000, seed=5, as_of=as_of, partitions=7)
+    assert again.exceptAll(customers).count() == 0 and customers.exceptAll(again).count() == 0
+
+    # Generated masters drive the transaction generator end to end.
+    feed = generate_transactions(customers, merchants, "2026-01-05", "2026-01-05", per_day=3000, seed=5)
+    assert feed.count() == 3000
+    assert feed.join(customers, "customer_id", "left_anti").count() == 0
+    assert feed.filter(F.col("merchant_id").isNotNull()).join(merchants, "merchant_id", "left_anti").count() == 0
