@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import parse_date, parse_timestamp
@@ -57,16 +57,23 @@ class Clock:
         return self.now or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def feed_clock(raw: DataFrame) -> Clock:
-    """One scalar aggregate over two text columns of the feed."""
-    row = raw.agg(
+def _clock_columns() -> list[Column]:
+    return [
         F.max(parse_date("transaction_date")).alias("as_of"),
         F.max(parse_timestamp("transaction_timestamp")).alias("now"),
-    ).first()
-    now = row["now"]
+    ]
+
+
+def _clock_of(as_of, now) -> Clock:
     if now is not None and now.tzinfo is None:
         now = now.replace(tzinfo=dt.timezone.utc)
-    return Clock(as_of=row["as_of"], now=now)
+    return Clock(as_of=as_of, now=now)
+
+
+def feed_clock(raw: DataFrame) -> Clock:
+    """One scalar aggregate over two text columns of the feed."""
+    row = raw.agg(*_clock_columns()).first()
+    return _clock_of(row["as_of"], row["now"])
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -91,7 +98,17 @@ def build_fact(raw: DataFrame, run_at) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, data_dir: str, clock: Clock | None = None) -> tuple[DataFrame, Clock]:
-    """The fact of a data folder's feed and the clock it was built with."""
+    """The fact of a data folder's feed and the clock it was built with.
+
+    Without a given clock, the feed's clock is observed while the clean rows are staged:
+    the two maxima ride along the staging job instead of costing a scan of their own, and
+    a retried task cannot change a maximum.
+    """
     raw = read_feed(spark, data_dir)
-    clock = clock or feed_clock(raw)
-    return build_fact(raw, clock.run_at), clock
+    if clock is not None:
+        return build_fact(raw, clock.run_at), clock
+    observed = Observation("feed_clock")
+    clean = stage(clean_transactions(raw.observe(observed, *_clock_columns())), "clean")
+    metrics = observed.get
+    clock = _clock_of(metrics.get("as_of"), metrics.get("now"))
+    return enrich_transactions(clean, clock.run_at), clock
