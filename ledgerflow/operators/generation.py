@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.schemas import GENERATED_COLUMNS
 
-# The reference generator's value sets.
+# Value sets and rates of generated transactions: types, statuses with their shares, channels and cash amounts.
 TRANSACTION_TYPES = ["PAYMENT", "TRANSFER", "WITHDRAWAL", "DEPOSIT", "MOBILE_PAYMENT", "DIRECT_DEBIT", "CHECK",
                      "ONLINE_PURCHASE"]
 STATUSES = [("COMPLETED", 0.95), ("PENDING", 0.02), ("FAILED", 0.02), ("CANCELLED", 0.01)]
@@ -27,7 +27,7 @@ MERCHANT_TYPES = ("PAYMENT", "ONLINE_PURCHASE")
 FRAUD_RATE = 0.001
 WEEKEND_SHARE = 0.6
 CHUNK_ROWS = 100_000
-# The thirteen merchant categories of the reference generator.
+# The thirteen merchant categories.
 MERCHANT_CATEGORIES = ["Supermarket", "Restaurant", "Gas Station", "Online Shop", "Pharmacy", "Hotel", "Airline",
                        "Electronics", "Clothing", "Entertainment", "Utilities", "Insurance", "Healthcare"]
 ACCOUNT_TYPES = ["STANDARD", "PREMIUM", "BUSINESS"]
