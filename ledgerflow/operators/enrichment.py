@@ -74,8 +74,8 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
     day_key = ["customer_id", "_day"]
 
     sizes = base.groupBy(*day_key).agg(F.count(F.lit(1)).alias("_day_count"))
-    # The total is a column-free count of the materialised input, so the customer-day
-    # aggregate runs once (for the busy list) rather than twice.
+    # The total is a column-free count of the materialised input; it needs no shuffle, and
+    # the customer-day aggregate runs once, for the busy list.
     total_rows = df.count()
     threshold = F.greatest(F.lit(split_rows).cast("long"), F.ceil(total_rows / F.lit(max_split_days)).cast("long"))
     # At most max_split_days customer-days can each exceed total_rows / max_split_days rows,
