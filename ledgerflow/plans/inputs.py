@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import parse_date, parse_timestamp
 from ledgerflow.operators.cleaning import clean_transactions
-from ledgerflow.operators.enrichment import enrich_transactions
+from ledgerflow.operators.enrichment import (
+    add_amount_category,
+    add_calendar_parts,
+    add_time_of_day,
+    enrich_transactions,
+)
 from ledgerflow.schemas import CUSTOMER_EXPORT_SCHEMA, FEED_SCHEMA, MERCHANT_EXPORT_SCHEMA, TXN_TYPE_SCHEMA
 from ledgerflow.session import new_run_dir
 
@@ -92,6 +97,18 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(clean_transactions(read_feed(spark, data_dir)), "clean")
 
 
+def load_row_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact's rows with their row-level columns only, planned lazily from the raw feed.
+
+    Clean rows plus calendar parts, amount band and part of day; no customer-day window
+    columns, risk flag or lineage. A report or summary that needs none of those runs as one
+    plan (scan, deduplicating aggregate, cleaning filters, the report's own work): the clean
+    feed is not written and read back, and no customer-day sizing runs. The rows are the
+    same as those of :func:`load_fact`.
+    """
+    return add_time_of_day(add_amount_category(add_calendar_parts(clean_transactions(read_feed(spark, data_dir)))))
+
+
 def build_fact(raw: DataFrame, run_at) -> DataFrame:
     """Fact rows of a raw feed: cleaned, staged, then enriched with lineage for ``run_at``."""
     return enrich_transactions(stage(clean_transactions(raw), "clean"), run_at)

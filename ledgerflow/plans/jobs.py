@@ -3,6 +3,8 @@
 The data folder holds the project's Parquet tables (see :mod:`ledgerflow.plans.inputs`).
 Report jobs build the fact from the raw feed and run on the feed's own clock: ``as_of`` is
 its latest valid business date and ``now`` (also the run time) its latest event time.
+Reports and summaries that read no customer-day column, risk flag or lineage take the
+row-level fact, planned lazily in one pass; the others take the staged, enriched fact.
 Jobs that publish tables write them below the session's checkpoint folder and return
 what they wrote, read back.
 """
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, enrichment, summaries
 from ledgerflow.plans import metrics, reports
-from ledgerflow.plans.inputs import feed_clock, load_fact, read_feed
+from ledgerflow.plans.inputs import feed_clock, load_fact, load_row_fact, read_feed
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.files import write_parquet
 
@@ -23,6 +25,12 @@ from ledgerflow.sources.files import write_parquet
 LOOKUP_CUSTOMER = "CUST00000001"
 
 
+def _row_fact_and_clock(spark: SparkSession, data_dir: str):
+    """The row-level fact (see :func:`load_row_fact`) and the feed's clock, for reports that
+    read neither customer-day columns nor the risk flag."""
+    return load_row_fact(spark, data_dir), feed_clock(read_feed(spark, data_dir))
+
+
 # Cleaning
 
 
@@ -115,7 +123,7 @@ def high_risk_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer summary partitioned by year and month and return it."""
-    fact, _ = load_fact(spark, data_dir)
+    fact = load_row_fact(spark, data_dir)
     path = f"{new_run_dir(spark, 'summaries')}/customer_daily_summary"
     out = summaries.customer_daily_summary(fact)
     write_parquet(out, path, partition_by=["year", "month"])
@@ -124,7 +132,7 @@ def customer_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merchant summary partitioned by business date and return it."""
-    fact, _ = load_fact(spark, data_dir)
+    fact = load_row_fact(spark, data_dir)
     path = f"{new_run_dir(spark, 'summaries')}/merchant_daily_summary"
     out = summaries.merchant_daily_summary(fact)
     write_parquet(out, path, partition_by="transaction_date")
@@ -135,33 +143,33 @@ def merchant_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.daily_volume_trend(fact, clock.as_of)
 
 
 def hourly_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.hourly_pattern(fact, clock.as_of)
 
 
 def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(load_fact(spark, data_dir)[0])
+    return reports.top_customers(load_row_fact(spark, data_dir))
 
 
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_segments(load_fact(spark, data_dir)[0])
+    return reports.customer_segments(load_row_fact(spark, data_dir))
 
 
 def top_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_merchants(load_fact(spark, data_dir)[0])
+    return reports.top_merchants(load_row_fact(spark, data_dir))
 
 
 def category_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_performance(load_fact(spark, data_dir)[0])
+    return reports.category_performance(load_row_fact(spark, data_dir))
 
 
 def fraud_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fraud_by_type(load_fact(spark, data_dir)[0])
+    return reports.fraud_by_type(load_row_fact(spark, data_dir))
 
 
 def high_risk_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,48 +178,48 @@ def high_risk_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.channel_performance(fact, clock.as_of)
 
 
 def weekend_vs_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.weekend_vs_weekday(fact, clock.as_of)
 
 
 def time_of_day_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.time_of_day_profile(fact, clock.as_of)
 
 
 def card_type_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.card_type_share(fact, clock.as_of)
 
 
 def country_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_volume(load_fact(spark, data_dir)[0])
+    return reports.country_volume(load_row_fact(spark, data_dir))
 
 
 def monthly_active_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_active_customers(load_fact(spark, data_dir)[0])
+    return reports.monthly_active_customers(load_row_fact(spark, data_dir))
 
 
 def processing_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.processing_latency(load_fact(spark, data_dir)[0])
+    return reports.processing_latency(load_row_fact(spark, data_dir))
 
 
 def last_hour_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.last_hour_activity(fact, clock.now)
 
 
 def latest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_transactions(load_fact(spark, data_dir)[0])
+    return reports.latest_transactions(load_row_fact(spark, data_dir))
 
 
 def top_customers_from_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.top_customers_from_summary(summaries.customer_daily_summary(fact), clock.as_of)
 
 
@@ -221,20 +229,20 @@ def recent_high_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_spenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_spenders(load_fact(spark, data_dir)[0])
+    return reports.top_spenders(load_row_fact(spark, data_dir))
 
 
 def category_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_revenue(load_fact(spark, data_dir)[0])
+    return reports.category_revenue(load_row_fact(spark, data_dir))
 
 
 def count_on_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir)
     return reports.count_on_date(fact, clock.as_of)
 
 
 def top_customers_gross_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers_gross(load_fact(spark, data_dir)[0])
+    return reports.top_customers_gross(load_row_fact(spark, data_dir))
 
 
 def fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,15 +250,15 @@ def fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_volume_history(load_fact(spark, data_dir)[0])
+    return reports.daily_volume_history(load_row_fact(spark, data_dir))
 
 
 def top_merchant_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_merchant_names(load_fact(spark, data_dir)[0])
+    return reports.top_merchant_names(load_row_fact(spark, data_dir))
 
 
 def overall_fraud_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.overall_fraud_rate(load_fact(spark, data_dir)[0])
+    return reports.overall_fraud_rate(load_row_fact(spark, data_dir))
 
 
 def customer_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,23 +277,23 @@ def kpis_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.volume_by_status(load_fact(spark, data_dir)[0])
+    return metrics.volume_by_status(load_row_fact(spark, data_dir))
 
 
 def volume_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.volume_by_type(load_fact(spark, data_dir)[0])
+    return metrics.volume_by_type(load_row_fact(spark, data_dir))
 
 
 def recent_daily_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.recent_daily_volume(load_fact(spark, data_dir)[0])
+    return metrics.recent_daily_volume(load_row_fact(spark, data_dir))
 
 
 def latency_percentiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.latency_percentiles_approx(load_fact(spark, data_dir)[0])
+    return metrics.latency_percentiles_approx(load_row_fact(spark, data_dir))
 
 
 def daily_active_customers_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.daily_active_customers_approx(load_fact(spark, data_dir)[0])
+    return metrics.daily_active_customers_approx(load_row_fact(spark, data_dir))
 
 
 def metrics_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
