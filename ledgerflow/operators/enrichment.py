@@ -7,11 +7,12 @@ The customer-day columns are the expensive part. A plain window partitioned by c
 and date sends a whole customer-day to one task, and one busy customer can hold a large
 share of all rows. :func:`add_daily_activity` first counts the rows of every customer-day
 with an aggregate (combined map-side, so skew does not matter there). Days larger than a
-split threshold are "busy": their rows are windowed per event second instead of per day,
-and a small carry table adds the totals of the earlier seconds to each running sum. The
-threshold grows with the data so that the busy list, which is broadcast, never has more
-than ``max_split_days`` rows. Every key is a function of the row itself, so a recomputed
-partition after a lost executor gives the same answer.
+split threshold are "busy": their rows are range-partitioned on the running-sum order into
+pieces of bounded size and windowed per piece, and a small carry table adds the totals of
+the earlier pieces to each running sum. The threshold grows with the data so that the busy
+list, which is broadcast, never has more than ``max_split_days`` rows. Every key is a
+function of the row and of range bounds fixed once sampled, so a recomputed partition after
+a lost executor gives the same answer.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ HIGH_RISK_AMOUNT = 5000
 HIGH_RISK_DAILY_COUNT = 20
 
 _DAY_KEY = ("customer_id", "transaction_date")
+# Largest running-sum carry table (one row per piece of a busy day) sent to every task.
+CARRY_BROADCAST_ROWS = 2_000_000
 
 
 def add_calendar_parts(df: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
     including the row. Every status counts.
 
     A customer-day with more than ``max(split_rows, total_rows / max_split_days)`` rows is
-    windowed in one-second pieces, so no task holds more than one second of one customer.
+    windowed in ordered pieces of about ``split_rows`` rows, so no task holds a whole busy
+    day.
     The input is counted (no columns read), read once to size the days and once more for
     the result, so pass a materialised table (staged or checkpointed) rather than a long
     lineage.
@@ -94,25 +98,39 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
 
     busy = df.sparkSession.createDataFrame(busy_rows, "customer_id string, _day int, _day_count long")
     marked = base.join(F.broadcast(busy), on=day_key, how="left")
-    second = F.coalesce(F.unix_seconds("transaction_timestamp"), F.lit(-(2**63)))
-    marked = marked.withColumn("_piece", F.when(F.col("_day_count").isNotNull(), second).otherwise(F.lit(0)))
+    is_busy = F.col("_day_count").isNotNull()
+
+    # Rows of busy days are range-partitioned on their full order (customer, day, time, id),
+    # which is unique per row, so every range holds about split_rows rows however tightly the
+    # day's rows crowd into one second. The range number is the piece, and ranges follow the
+    # row order, so a piece's running sum plus the totals of the earlier pieces of its day is
+    # the day's running sum. The range bounds are fixed once sampled, so a recomputed
+    # partition after a lost executor gets the same pieces.
+    busy_total = sum(r["_day_count"] for r in busy_rows)
+    n_ranges = max(1, -(-busy_total // split_rows))
+    order = [F.col("customer_id").asc_nulls_first(), F.col("_day").asc_nulls_first(), *_event_order()]
+    busy_part = (
+        marked.filter(is_busy)
+        .repartitionByRange(n_ranges, *order)
+        .withColumn("_piece", F.spark_partition_id().cast("long"))
+    )
+    quiet_part = marked.filter(~is_busy).withColumn("_piece", F.lit(0).cast("long"))
 
     piece_key = day_key + ["_piece"]
     whole = Window.partitionBy(*piece_key)
     running = whole.orderBy(*_event_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = marked.withColumns(
+    local = busy_part.unionByName(quiet_part).withColumns(
         {"_local_count": F.count(F.lit(1)).over(whole), "_local_sum": F.sum("amount").over(running)}
     )
 
-    # Running-sum carry of each busy second: the totals of the earlier seconds of its day.
-    # Busy days have at most 86,401 pieces each, so this window is bounded per day.
-    pieces = (
-        marked.filter(F.col("_day_count").isNotNull())
-        .groupBy(*piece_key)
-        .agg(F.sum("amount").alias("_piece_total"))
-    )
+    # Running-sum carry of each piece: the totals of the earlier pieces of its day. A busy day
+    # has at most n_ranges pieces, so this window is bounded per day, and the carry table has
+    # at most n_ranges + len(busy_rows) rows, known before it is built.
+    totals = busy_part.groupBy(*piece_key).agg(F.sum("amount").alias("_piece_total"))
     earlier = Window.partitionBy(*day_key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    carry = pieces.select(*piece_key, F.coalesce(F.sum("_piece_total").over(earlier), F.lit(0)).alias("_carry"))
+    carry = totals.select(*piece_key, F.coalesce(F.sum("_piece_total").over(earlier), F.lit(0)).alias("_carry"))
+    if n_ranges + len(busy_rows) <= CARRY_BROADCAST_ROWS:
+        carry = F.broadcast(carry)
 
     out = local.join(carry, on=piece_key, how="left").withColumns(
         {

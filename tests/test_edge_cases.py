@@ -195,3 +195,29 @@ def test_cleaning_laws(spark, data_root):
     assert stats["records_read"] == stats["duplicates_removed"] + stats["invalid_records"] + stats["records_after_cleaning"]
     assert rejected.filter("reason = 'DUPLICATE'").count() == stats["duplicates_removed"]
     assert rejected.filter("reason <> 'DUPLICATE'").count() == stats["invalid_records"]
+
+
+def test_busy_day_within_one_second_is_split(spark):
+    # Every row of the busy day falls in the same second, so only the id orders them.
+    rows = [feed_row(i, customer_id="CUST00000011", amount=float(i % 5 + 1),
+                     transaction_timestamp="2024-01-10 10:00:00") for i in range(40)]
+    rows += [feed_row(200 + i, customer_id="CUST00000012", transaction_date="2024-01-11",
+                      transaction_timestamp="2024-01-11 09:00:00") for i in range(4)]
+    cols = ["transaction_id", "customer_id", "daily_transaction_count", "daily_cumulative_amount"]
+    plain = fact_of(spark, rows).select(*cols)
+    split = fact_of(spark, rows, split_rows=4, max_split_days=10).select(*cols)
+    assert sorted(plain.collect()) == sorted(split.collect())
+    by_id = {r["transaction_id"]: r["daily_cumulative_amount"] for r in split.collect()}
+    assert by_id[f"TXN{39:016X}"] == Decimal(sum(i % 5 + 1 for i in range(40)))
+    assert by_id[f"TXN{0:016X}"] == Decimal(1)
+
+
+def test_split_matches_plain_window_on_the_feed(spark, data_root):
+    from ledgerflow.plans.inputs import load_clean
+
+    clean = load_clean(spark, f"{data_root}/sf0.001")
+    cols = ["transaction_id", "daily_transaction_count", "daily_cumulative_amount"]
+    plain = enrichment.add_daily_activity(clean).select(*cols)
+    # Small pieces make every customer-day above 20 rows busy, the hot customer's among them.
+    split = enrichment.add_daily_activity(clean, split_rows=20, max_split_days=1000).select(*cols)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
