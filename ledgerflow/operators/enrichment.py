@@ -125,7 +125,9 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
 
     # Running-sum carry of each piece: the totals of the earlier pieces of its day. A busy day
     # has at most n_ranges pieces, so this window is bounded per day, and the carry table has
-    # at most n_ranges + len(busy_rows) rows, known before it is built.
+    # at most n_ranges + len(busy_rows) rows, known before it is built. Column pruning gives
+    # this branch its own range exchange; it samples the same rows of the same input splits
+    # in the same order with the same seeds, so its bounds, and so its pieces, are the same.
     totals = busy_part.groupBy(*piece_key).agg(F.sum("amount").alias("_piece_total"))
     earlier = Window.partitionBy(*day_key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*piece_key, F.coalesce(F.sum("_piece_total").over(earlier), F.lit(0)).alias("_carry"))
