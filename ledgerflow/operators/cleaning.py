@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import parse_date, parse_timestamp, to_money
+from ledgerflow.session import shuffle_partitions
 
 REQUIRED_FIELDS = ("transaction_id", "customer_id", "amount", "transaction_date")
 AMOUNT_CAP = 1_000_000
+# Largest number of copies of one repeated row that a single task writes to the quarantine.
+DUPLICATE_CHUNK_ROWS = 100_000
 
 # Values that replace missing optional fields.
 DEFAULTS = {
@@ -142,14 +145,27 @@ def cleaning_stats(raw: DataFrame, cap: float = AMOUNT_CAP) -> DataFrame:
     )
 
 
-def rejected_rows(raw: DataFrame, cap: float = AMOUNT_CAP) -> DataFrame:
+def rejected_rows(raw: DataFrame, cap: float = AMOUNT_CAP, chunk_rows: int = DUPLICATE_CHUNK_ROWS) -> DataFrame:
     """Every raw row that cleaning drops, with the first rule it failed.
 
     DUPLICATE rows are the multiset difference between the feed and the kept copies, so
-    of n identical copies exactly n - 1 are reported. The rest are kept copies that fail
-    validation.
+    of n identical copies exactly n - 1 are reported. Each distinct row's surplus is counted
+    by one aggregate (+1 per feed row, -1 per kept copy, combined map-side). The surplus is
+    then cut into chunks of at most ``chunk_rows`` copies, and the chunks are spread over the
+    session's shuffle partitions before they are expanded, so a row repeated a huge number of
+    times is written out by many tasks. The rest are kept copies that fail validation.
     """
     kept = dedupe_transactions(raw)
-    duplicates = raw.exceptAll(kept).withColumn("reason", F.lit("DUPLICATE"))
+    cols = raw.columns
+    signed = raw.withColumn("_v", F.lit(1)).unionByName(kept.withColumn("_v", F.lit(-1)))
+    surplus = signed.groupBy(*cols).agg(F.sum("_v").alias("_surplus")).filter(F.col("_surplus") > 0)
+    last_chunk = F.floor((F.col("_surplus") - 1) / chunk_rows)
+    chunks = surplus.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk.cast("long"))))
+    chunks = chunks.withColumn("_size", F.least(F.lit(chunk_rows).cast("long"), F.col("_surplus") - F.col("_chunk") * chunk_rows))
+    # An explicit partition count: adaptive execution leaves it as it is instead of merging
+    # the (small) chunk rows back into one task.
+    spread = chunks.repartition(shuffle_partitions(raw.sparkSession), "_chunk", *cols)
+    duplicates = spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_copy"))
+    duplicates = duplicates.select(*cols, F.lit("DUPLICATE").alias("reason"))
     invalid = kept.withColumn("reason", rejection_reason(cap)).filter(F.col("reason").isNotNull())
     return duplicates.unionByName(invalid)

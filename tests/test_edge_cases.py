@@ -221,3 +221,18 @@ def test_split_matches_plain_window_on_the_feed(spark, data_root):
     # Small pieces make every customer-day above 20 rows busy, the hot customer's among them.
     split = enrichment.add_daily_activity(clean, split_rows=20, max_split_days=1000).select(*cols)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_heavily_repeated_rows_are_quarantined_in_chunks(spark):
+    rows = [feed_row(1)] * 25
+    rows += [feed_row(2, source_file="transactions_20240110_130000.csv")] * 3 + [feed_row(2)] * 2
+    rows += [feed_row(3, amount=-5.0)] * 2 + [feed_row(5, transaction_id=None)] * 2 + [feed_row(4)]
+    raw = feed_df(spark, rows)
+    got = cleaning.rejected_rows(raw, chunk_rows=4)
+    kept = cleaning.dedupe_transactions(raw)
+    expected = raw.exceptAll(kept)
+    duplicates = got.filter("reason = 'DUPLICATE'").drop("reason")
+    assert duplicates.exceptAll(expected).count() == 0 and expected.exceptAll(duplicates).count() == 0
+    assert duplicates.count() == 24 + 4 + 1 + 1
+    assert sorted(r["reason"] for r in got.filter("reason <> 'DUPLICATE'").collect()) == [
+        "AMOUNT_NOT_POSITIVE", "MISSING_FIELD"]
