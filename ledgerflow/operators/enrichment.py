@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import amount_band, as_timestamp_literal, job_id, part_of_day
 from ledgerflow.schemas import FACT_COLUMNS
+from ledgerflow.session import shuffle_partitions
 
 HIGH_RISK_AMOUNT = 5000
 HIGH_RISK_DAILY_COUNT = 20
 
 _DAY_KEY = ("customer_id", "transaction_date")
+# Most range pieces of busy days per shuffle partition of the session.
+RANGES_PER_SHUFFLE_PARTITION = 4
 # Largest running-sum carry table (one row per piece of a busy day) sent to every task.
 CARRY_BROADCAST_ROWS = 2_000_000
 
@@ -67,8 +70,9 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
     including the row. Every status counts.
 
     A customer-day with more than ``max(split_rows, total_rows / max_split_days)`` rows is
-    windowed in ordered pieces of about ``split_rows`` rows, so no task holds a whole busy
-    day.
+    windowed in ordered pieces of about ``split_rows`` rows (larger ones once there would be
+    more than a few pieces per shuffle partition), so no task holds a whole busy day.
+
     The input is counted (no columns read), read once to size the days and once more for
     the result, so pass a materialised table (staged or checkpointed) rather than a long
     lineage.
@@ -106,8 +110,11 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
     # row order, so a piece's running sum plus the totals of the earlier pieces of its day is
     # the day's running sum. The range bounds are fixed once sampled, so a recomputed
     # partition after a lost executor gets the same pieces.
+    # The piece count is capped at a few times the session's shuffle partitions, so the range
+    # exchange has no more partitions than the cluster is sized for; beyond the cap a piece
+    # holds about as many rows as any other shuffle partition of the job.
     busy_total = sum(r["_day_count"] for r in busy_rows)
-    n_ranges = max(1, -(-busy_total // split_rows))
+    n_ranges = max(1, min(-(-busy_total // split_rows), RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(df.sparkSession)))
     order = [F.col("customer_id").asc_nulls_first(), F.col("_day").asc_nulls_first(), *_event_order()]
     busy_part = (
         marked.filter(is_busy)
