@@ -152,6 +152,22 @@ def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_day
     return out.drop("_day", "_piece", "_day_count", "_local_count", "_local_sum", "_carry")
 
 
+def add_daily_count(df: DataFrame) -> DataFrame:
+    """Append ``daily_transaction_count`` alone, without the running sum.
+
+    Each row is joined with its customer-day's size from a map-side-combined aggregate, so no
+    window has to hold a whole day: adaptive execution splits a skewed day on the row side of
+    the join, or broadcasts the sizes when they are small. NULL customers and dates form
+    groups of their own, as in :func:`add_daily_activity`.
+    """
+    keyed = df.withColumn("_day", F.coalesce(F.unix_date("transaction_date"), F.lit(-(2**31))))
+    sizes = keyed.groupBy(F.col("customer_id").alias("_customer"), F.col("_day").alias("_size_day")).agg(
+        F.count(F.lit(1)).alias("daily_transaction_count")
+    )
+    same_day = F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("_day") == F.col("_size_day"))
+    return keyed.join(sizes, same_day, "left").drop("_day", "_customer", "_size_day")
+
+
 def flag_high_risk(df: DataFrame, amount: float = HIGH_RISK_AMOUNT, daily_count: int = HIGH_RISK_DAILY_COUNT) -> DataFrame:
     """is_high_risk: amount above ``amount``, labelled fraud, or a customer-day above ``daily_count`` rows."""
     flag = (F.col("amount") > amount) | F.col("is_fraudulent") | (F.col("daily_transaction_count") > daily_count)

@@ -17,8 +17,10 @@ from ledgerflow.operators.cleaning import clean_transactions
 from ledgerflow.operators.enrichment import (
     add_amount_category,
     add_calendar_parts,
+    add_daily_count,
     add_time_of_day,
     enrich_transactions,
+    flag_high_risk,
 )
 from ledgerflow.schemas import CUSTOMER_EXPORT_SCHEMA, FEED_SCHEMA, MERCHANT_EXPORT_SCHEMA, TXN_TYPE_SCHEMA
 from ledgerflow.session import new_run_dir
@@ -109,6 +111,16 @@ def load_row_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_time_of_day(add_amount_category(add_calendar_parts(clean_transactions(read_feed(spark, data_dir)))))
 
 
+def load_risk_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row-level fact plus ``daily_transaction_count`` and ``is_high_risk``, planned lazily.
+
+    For figures that count flagged rows but need no running sum: the customer-day count
+    comes from a join with the day sizes (:func:`add_daily_count`), and the deduplicating
+    shuffle of the feed is shared by both sides of that join, so nothing is staged.
+    """
+    return flag_high_risk(add_daily_count(load_row_fact(spark, data_dir)))
+
+
 def build_fact(raw: DataFrame, run_at) -> DataFrame:
     """Fact rows of a raw feed: cleaned, staged, then enriched with lineage for ``run_at``."""
     return enrich_transactions(stage(clean_transactions(raw), "clean"), run_at)

@@ -4,7 +4,8 @@ The data folder holds the project's Parquet tables (see :mod:`ledgerflow.plans.i
 Report jobs build the fact from the raw feed and run on the feed's own clock: ``as_of`` is
 its latest valid business date and ``now`` (also the run time) its latest event time.
 Reports and summaries that read no customer-day column, risk flag or lineage take the
-row-level fact, planned lazily in one pass; the others take the staged, enriched fact.
+row-level fact, planned lazily in one pass; headline figures that count flagged rows add the
+customer-day count by a join; the others take the staged, enriched fact.
 Jobs that publish tables write them below the session's checkpoint folder and return
 what they wrote, read back.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, enrichment, summaries
 from ledgerflow.plans import metrics, reports
-from ledgerflow.plans.inputs import feed_clock, load_fact, load_row_fact, read_feed
+from ledgerflow.plans.inputs import feed_clock, load_fact, load_risk_fact, load_row_fact, read_feed
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.files import write_parquet
 
@@ -269,11 +270,11 @@ def customer_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.transaction_kpis(load_fact(spark, data_dir)[0])
+    return metrics.transaction_kpis(load_risk_fact(spark, data_dir))
 
 
 def kpis_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.kpis_approx(load_fact(spark, data_dir)[0])
+    return metrics.kpis_approx(load_risk_fact(spark, data_dir))
 
 
 def volume_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +302,7 @@ def metrics_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.operators.storage import table_storage_stats
     from ledgerflow.plans.inputs import table_path
 
-    fact, clock = load_fact(spark, data_dir)
+    fact, clock = load_risk_fact(spark, data_dir), feed_clock(read_feed(spark, data_dir))
     tables = {name: table_path(data_dir, name) for name in ("txn_feed", "customer_export", "merchant_export",
                                                             "txn_type_seed")}
     snapshot = metrics.metrics_snapshot(fact, table_storage_stats(spark, tables), clock.now)

@@ -13,3 +13,13 @@ def test_row_fact_is_the_fact_without_window_risk_and_lineage_columns(spark, dat
     projected = fact.select(*rows.columns)
     assert rows.exceptAll(projected).count() == 0 and projected.exceptAll(rows).count() == 0
     assert clock == feed_clock(read_feed(spark, data_dir))
+
+
+def test_risk_fact_flags_the_same_rows(spark, data_root):
+    from ledgerflow.plans.inputs import load_risk_fact
+
+    data_dir = f"{data_root}/odd"
+    cols = ["transaction_id", "customer_id", "transaction_date", "daily_transaction_count", "is_high_risk"]
+    risk = load_risk_fact(spark, data_dir).select(*cols)
+    fact = load_fact(spark, data_dir)[0].select(*cols)
+    assert risk.exceptAll(fact).count() == 0 and fact.exceptAll(risk).count() == 0
