@@ -188,7 +188,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     #: A length and a rank as one sortable number.
     starts = table[:, 0] << 48 | table[:, 1]
 
-    own = W.partitionBy("length", "part").orderBy("doc_id", "piece", "start")
+    own = W.partitionBy("length", "part").orderBy("doc_id", "piece", "start", "ids_crc32")
     ranked = pieces.withColumn("own", F.row_number().over(own) - 1).join(bases, ["length", "part"])
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     ranked = ranked.select(*columns, (F.col("base") + F.col("own")).alias("rank"))

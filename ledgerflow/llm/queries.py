@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, line_dedup, mixing, packing, simhash
-from ledgerflow.llm.text import fold
+from ledgerflow.llm import exact_dedup, language, language_model, line_dedup, mixing, packing, quality, simhash, toxicity
+from ledgerflow.llm.text import fold, stage
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,39 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents' tokens in sequences of at most 4096."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(documents(spark, folder), tokenizer)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and its share, learned from two thirds of the labelled documents."""
+    docs = documents(spark, folder)
+    held_out = fold("doc_id", 3) == 1
+    langs, model = language.learn_languages(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text"), langs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of toxicity, fitted on three quarters of the labels."""
+    held_out = fold("doc_id", 4) == 2
+    docs = documents(spark, folder)
+    labelled = toxicity.labelled_ids(spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    features = stage(toxicity.add_toxicity_features(docs, toxicity.learn_terms(docs, labelled)), "toxicity")
+    score = toxicity.toxicity_score(toxicity.fit_toxicity(features, labelled))
+    return features.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, fitted on three quarters of the labels."""
+    held_out = fold("doc_id", 4) == 2
+    statistics = stage(quality.add_statistics(documents(spark, folder)), "statistics")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    score = quality.quality_score(*quality.fit_rules(statistics, labels))
+    return statistics.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a neural model and under token counts, learned from six sevenths of the documents."""
+    docs = documents(spark, folder)
+    held_out = fold("doc_id", 7) == 2
+    counts = language_model.count_tokens(docs.where(~held_out))
+    scores = language_model.score_texts(docs, counts, language_model.fit_model(docs.where(~held_out), counts))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(counts.tokens).alias("train_tokens"), "base_score", "score")
