@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exact_dedup, language, mixing, packing, simhash
-from ledgerflow.llm.text import fold, stage
+from ledgerflow.llm.text import fold, split_by_ids, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,12 +35,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     marks = stage(same.where("NOT stays OR n > 1").withColumnRenamed("doc_id", "its_id"), "copies")
     digest = F.sha2(exact_dedup.normalised(F.col("text").cast("string")), 256)
     match = lambda marks: F.col("doc_id").cast("long").eqNullSafe(marks["its_id"]) & (digest == marks["text_sha256"])
-    left = docs.join(marks, match(marks), "left_anti")
+    marked, rest = split_by_ids(docs, marks)
+    left = rest.union(marked.join(marks, match(marks), "left_anti"))
     again = marks.where("stays")
     if again.isEmpty():
         return left
     #: Rows repeated whole: one of each stays.
-    repeated = docs.join(again, match(again)).dropDuplicates(["its_id", "text_sha256"]).select(*docs.columns)
+    repeated = marked.join(again, match(again)).dropDuplicates(["its_id", "text_sha256"]).select(*docs.columns)
     return left.union(repeated)
 
 
@@ -48,7 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep the document with the smallest ``doc_id`` of each group that SimHash fingerprints link."""
     found = simhash.near_duplicates(docs, shingle=3, max_bits=2)
     gone = stage(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("its_id")).distinct(), "copies")
-    return docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(gone["its_id"]), "left_anti")
+    marked, rest = split_by_ids(docs, gone)
+    return rest.union(marked.join(gone, F.col("doc_id").cast("long").eqNullSafe(gone["its_id"]), "left_anti"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

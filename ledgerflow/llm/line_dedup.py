@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import SPACE
+from ledgerflow.llm.text import SPACE, split_by_ids, stage
 
 #: Lines to a window.
 WINDOW = 3
@@ -49,8 +49,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     from one goes from all. Other columns are ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    removed = repeated_lines(rows).withColumnRenamed("doc_id", "from_id")
-    joined = rows.join(removed, rows["doc_id"].eqNullSafe(removed["from_id"]), "left")
+    removed = stage(repeated_lines(rows).withColumnRenamed("doc_id", "from_id"), "lines")
+    touched, rest = split_by_ids(rows, removed)
+    joined = touched.join(removed, touched["doc_id"].eqNullSafe(removed["from_id"]), "left").select("doc_id", "text", "removed")
+    joined = joined.union(rest.select("doc_id", "text", F.lit(None).cast("array<int>")))
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda _, i: ~F.array_contains("removed", i))
     return joined.select(

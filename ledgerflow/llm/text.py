@@ -18,6 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows sent to Python at once, so that a run of very long texts still fits a worker's memory.
 ARROW_ROWS = 1000
 
+#: Slots that ids are hashed to where a broadcast tells rows apart; this bounds the broadcast for any corpus.
+ID_SLOTS = 1 << 20
+
 
 def fold(doc_id: str | Column, folds: int) -> Column:
     """A document's fold, from the CRC-32 of its id as text; a NULL id counts as empty text."""
@@ -47,3 +50,15 @@ def utf8(column: pa.Array) -> Iterator[bytes]:
     """The texts of an Arrow column as bytes, one at a time; NULL counts as empty."""
     for value in column.cast(pa.binary()):
         yield value.as_py() or b""
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose ``doc_id`` may be in the one column of stored ``ids``, and all other rows.
+
+    Only the first part then needs a join that moves texts. The two are told apart by a broadcast of
+    at most ``ID_SLOTS`` numbers; with very many ids the first part grows, but nothing is lost. NULL is an id like any other.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column.cast("long")), F.lit(ID_SLOTS))
+    slots = F.broadcast(ids.select(slot(ids[ids.columns[0]]).alias("slot")).distinct())
+    match = slot(docs["doc_id"]) == slots["slot"]
+    return docs.join(slots, match, "left_semi"), docs.join(slots, match, "left_anti")
