@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import fuse_filter
-from ledgerflow.llm.text import SPACE, stage
+from ledgerflow.llm.text import SPACE, split_by_ids, stage
 
 #: Distinct digests to a filter.
 SHARD_ROWS = 1 << 16
@@ -81,8 +81,8 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The digests of ``pairs`` (``text_sha256``, ``known_id``, ``new_id``) whose two texts are equal byte for byte."""
-    sides = pairs.select("text_sha256", F.explode(F.array("known_id", "new_id")).alias("side_id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("side_id"), F.col("text").cast("string").alias("text"))
+    sides = stage(pairs.select(F.explode(F.array("known_id", "new_id")).alias("side_id"), "text_sha256"), "pairs")
+    texts = split_by_ids(docs, sides)[0].select(F.col("doc_id").cast("long").alias("side_id"), F.col("text").cast("string").alias("text"))
     held = sides.join(texts, sides["side_id"].eqNullSafe(texts["side_id"])).select("text_sha256", normalised("text").alias("text"))
     held = held.where(F.sha2("text", 256) == F.col("text_sha256"))
     return held.groupBy("text_sha256").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low = high").select("text_sha256")
