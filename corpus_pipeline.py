@@ -23,8 +23,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     A NULL ``lang`` is filled with the language found.
     """
     langs, model = language.learn_languages(docs)
-    found = language.identify(docs, langs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    #: Other columns may have any name, even those of the results.
+    plain = docs.toDF(*[name if name in ("text", "lang") else f"column_{i}" for i, name in enumerate(docs.columns)])
+    found = language.identify(plain, langs, model).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ FREQUENT, CLASSES, DIMENSIONS, HELD = 4096, 1024, 16, 1 << 17
 SYMBOLS = FREQUENT + CLASSES
 #: Tokens to a training step, noise samples to a step, steps' rate, and texts' tokens handled at once.
 STEP, NOISE, RATE, CHUNK = 1 << 14, 256, 0.1, 1 << 18
+#: Tokens that every symbol is taken to have beyond those counted.
+UNSEEN = 0.05
 #: Ends every text. No word holds white space.
 END = b"\n"
 #: Words that a task remembers.
@@ -73,7 +75,7 @@ class Symbols(dict):
 
 
 def count_tokens(docs: DataFrame) -> Counts:
-    """Count the tokens of all texts. The driver gets the most frequent ``HELD`` and a sum for each symbol."""
+    """Count the tokens of all texts. The driver gets up to ``HELD`` of the most frequent and a sum for each symbol."""
     limit_arrow_rows(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +90,16 @@ def count_tokens(docs: DataFrame) -> Counts:
 
     words = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word binary, n long")
     table = stage(words.groupBy("word").agg(F.sum("n").alias("n")), "counts")
-    top = table.orderBy(F.desc("n"), "word").limit(HELD).toPandas()
-    held = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
+    #: The counts' eighths of a power of two say from which count on at most HELD tokens are left.
+    sizes = table.groupBy(F.ceil(8 * F.log2("n")).alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect()
+    fewest, above = None, 0
+    for row in sizes:
+        above += row["words"]
+        if above > HELD:
+            break
+        fewest = row["size"]
+    top = table.where(F.ceil(8 * F.log2("n")) >= fewest).toPandas().sort_values(["n", "word"], ascending=[False, True]) if sizes else None
+    held = dict(zip(map(bytes, top["word"]), top["n"].tolist())) if sizes else {}
     own = list(held)[:FREQUENT]
     #: Bytes in single-byte letters, so that the checksum sees the same last bytes as Python does.
     ending = F.crc32(F.expr("substring(word, greatest(length(word) - 2, 1), 3)")) % CLASSES
@@ -146,7 +156,7 @@ def train(pairs: Iterator[tuple[np.ndarray, np.ndarray]], noise: np.ndarray, see
 def fit_model(docs: DataFrame, counts: Counts) -> Model:
     """Train on every text of ``docs``; the driver gets the averaged vectors, whose number is fixed."""
     limit_arrow_rows(docs.sparkSession)
-    noise = (counts.symbol_tokens + 1) / (counts.symbol_tokens + 1).sum()
+    noise = (counts.symbol_tokens + UNSEEN) / (counts.symbol_tokens + UNSEEN).sum()
     held = docs.sparkSession.sparkContext.broadcast(counts.held)
     names = [f"v{i}" for i in range(2 * DIMENSIONS + 1)]
 
@@ -247,8 +257,7 @@ def score_texts(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "row_no long, doc_id long, word binary, n long, n_tokens long, n_known long, base_score double, score double"
     found = stage(rows.mapInArrow(run, schema), "scores")
-    fewest = min(counts.held.values(), default=0) if len(counts.held) == HELD else 0
-    known = counts.table.where(F.col("n") <= fewest).select("word", F.col("n").alias("count"))
+    known = counts.table.where(F.col("n") < min(counts.held.values(), default=1)).select("word", F.col("n").alias("count"))
     rare = found.where("word IS NOT NULL").select("row_no", "word", "n").join(known, "word", "left")
     count = F.coalesce("count", F.lit(0))
     rare = rare.groupBy("row_no").agg(

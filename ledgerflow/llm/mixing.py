@@ -184,13 +184,14 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2, weigh
         F.sum("length").alias("taken"), F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans"))
     whole = sizes.select(F.col("doc_id").alias("its_id"), "size")
     spans = spans.join(whole, F.col("doc_id").eqNullSafe(F.col("its_id"))).select("its_id", F.when(F.col("taken") < F.col("size"), F.col("spans")).alias("spans"))
-    joined = docs.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col("its_id")))
+    #: Rows travel as one column, so that names of docs never clash with those of the spans.
+    joined = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id").cast("long").eqNullSafe(F.col("its_id")))
     return joined.select(*[cut_text(name) for name in docs.columns])
 
 
 def cut_text(name: str) -> Column:
-    """A column of ``docs``, with ``text`` cut to the words of ``spans`` and ``n_chars`` counted again."""
-    words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
+    """A column of ``row``, with ``text`` cut to the words of ``spans`` and ``n_chars`` counted again."""
+    words = F.regexp_extract_all("row.text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
     part = F.transform("spans", lambda s: F.array_join(F.slice(words, (s["start"] + 1).cast("int"), s["length"].cast("int")), ""))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(part, ""))
-    return {"text": text.alias("text"), "n_chars": F.length(text).alias("n_chars")}.get(name, F.col(f"`{name}`"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.array_join(part, ""))
+    return {"text": text, "n_chars": F.length(text)}.get(name, F.col("row")[name]).alias(name)
