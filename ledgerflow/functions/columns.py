@@ -55,8 +55,7 @@ def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int
     factor = 10**scale
     num = n * (2 * factor) + d
     den = d * 2
-    # (num - num % den) / den is the floor of num / den with no rounding on the way.
-    units = ((num - num % den) / den).cast("long")
+    units = F.call_function("div", num, den)
     return F.when(d > 0, units.cast("decimal(38,0)") / F.lit(factor))
 
 

@@ -5,14 +5,11 @@ risk flag and lineage columns are appended to each clean row.
 
 The customer-day columns are the expensive part. A plain window partitioned by customer
 and date sends a whole customer-day to one task, and one busy customer can hold a large
-share of all rows. :func:`add_daily_activity` first counts the rows of every customer-day
-with an aggregate (combined map-side, so skew does not matter there). Days larger than a
-split threshold are "busy": their rows are range-partitioned on the running-sum order into
-pieces of bounded size and windowed per piece, and a small carry table adds the totals of
-the earlier pieces to each running sum. The threshold grows with the data so that the busy
-list, which is broadcast, never has more than ``max_split_days`` rows. Every key is a
-function of the row and of range bounds fixed once sampled, so a recomputed partition after
-a lost executor gives the same answer.
+share of all rows. So :func:`stage_in_pieces` stores the rows range-partitioned on the
+running-sum order, each with the number of its range. :func:`add_daily_activity` windows
+every range on its own and adds what the earlier ranges of a customer-day hold. All days
+take this path, whatever their size, and because the range numbers are read from files, every
+later step sees the same ones.
 """
 
 from __future__ import annotations
@@ -22,16 +19,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import amount_band, as_timestamp_literal, job_id, part_of_day
 from ledgerflow.schemas import FACT_COLUMNS
-from ledgerflow.session import shuffle_partitions
+from ledgerflow.session import new_run_dir, shuffle_partitions
 
 HIGH_RISK_AMOUNT = 5000
 HIGH_RISK_DAILY_COUNT = 20
 
 _DAY_KEY = ("customer_id", "transaction_date")
-# Most range pieces of busy days per shuffle partition of the session.
-RANGES_PER_SHUFFLE_PARTITION = 4
-# Largest running-sum carry table (one row per piece of a busy day) sent to every task.
-CARRY_BROADCAST_ROWS = 2_000_000
 
 
 def add_calendar_parts(df: DataFrame) -> DataFrame:
@@ -62,94 +55,58 @@ def _event_order():
     return [F.col("transaction_timestamp").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
 
 
-def add_daily_activity(df: DataFrame, split_rows: int = 1_000_000, max_split_days: int = 100_000) -> DataFrame:
+def stage_in_pieces(df: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Store ``df`` in running-sum order, cut into even ranges, and read it back with each row's ``_piece``.
+
+    There are as many ranges as the session has shuffle partitions, unless ``pieces`` says otherwise.
+    """
+    order = [F.col("customer_id").asc_nulls_first(), F.col("transaction_date").asc_nulls_first(), *_event_order()]
+    count = pieces or shuffle_partitions(df.sparkSession)
+    path = f"{new_run_dir(df.sparkSession, 'clean')}/rows"
+    df.repartitionByRange(count, *order).withColumn("_piece", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def add_daily_activity(df: DataFrame, pieces: int | None = None) -> DataFrame:
     """Append ``daily_transaction_count`` and ``daily_cumulative_amount``.
 
     The count is the size of the row's customer-day (NULL dates of a customer form one
     day); the running sum adds amounts in (timestamp NULLs first, id) order up to and
     including the row. Every status counts.
 
-    A customer-day with more than ``max(split_rows, total_rows / max_split_days)`` rows is
-    windowed in ordered pieces of about ``split_rows`` rows (larger ones once there would be
-    more than a few pieces per shuffle partition), so no task holds a whole busy day.
-
-    The input is counted (no columns read), read once to size the days and once more for
-    the result, so pass a materialised table (staged or checkpointed) rather than a long
-    lineage.
+    ``df`` comes from :func:`stage_in_pieces`; rows without a ``_piece`` are staged first.
     """
-    day = F.coalesce(F.unix_date("transaction_date"), F.lit(-(2**31)))
-    base = df.withColumn("_day", day)
+    if "_piece" not in df.columns:
+        df = stage_in_pieces(df, pieces)
+    base = df.withColumn("_day", F.coalesce(F.unix_date("transaction_date"), F.lit(-(2**31))))
     day_key = ["customer_id", "_day"]
-
-    sizes = base.groupBy(*day_key).agg(F.count(F.lit(1)).alias("_day_count"))
-    # The total is a column-free count of the materialised input; it needs no shuffle, and
-    # the customer-day aggregate runs once, for the busy list.
-    total_rows = df.count()
-    threshold = F.greatest(F.lit(split_rows).cast("long"), F.ceil(total_rows / F.lit(max_split_days)).cast("long"))
-    # At most max_split_days customer-days can each exceed total_rows / max_split_days rows,
-    # so the busy list is small enough to collect and broadcast whatever the data size.
-    busy_rows = sizes.filter(F.col("_day_count") > threshold).collect()
-    if not busy_rows:
-        whole = Window.partitionBy(*day_key)
-        running = whole.orderBy(*_event_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = base.withColumns(
-            {
-                "daily_transaction_count": F.count(F.lit(1)).over(whole).cast("long"),
-                "daily_cumulative_amount": F.sum("amount").over(running).cast("decimal(25,2)"),
-            }
-        )
-        return out.drop("_day")
-
-    busy = df.sparkSession.createDataFrame(busy_rows, "customer_id string, _day int, _day_count long")
-    marked = base.join(F.broadcast(busy), on=day_key, how="left")
-    is_busy = F.col("_day_count").isNotNull()
-
-    # Rows of busy days are range-partitioned on their full order (customer, day, time, id),
-    # which is unique per row, so every range holds about split_rows rows however tightly the
-    # day's rows crowd into one second. The range number is the piece, and ranges follow the
-    # row order, so a piece's running sum plus the totals of the earlier pieces of its day is
-    # the day's running sum. The range bounds are fixed once sampled, so a recomputed
-    # partition after a lost executor gets the same pieces.
-    # The piece count is capped at a few times the session's shuffle partitions, so the range
-    # exchange has no more partitions than the cluster is sized for; beyond the cap a piece
-    # holds about as many rows as any other shuffle partition of the job.
-    busy_total = sum(r["_day_count"] for r in busy_rows)
-    n_ranges = max(1, min(-(-busy_total // split_rows), RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(df.sparkSession)))
-    order = [F.col("customer_id").asc_nulls_first(), F.col("_day").asc_nulls_first(), *_event_order()]
-    busy_part = (
-        marked.filter(is_busy)
-        .repartitionByRange(n_ranges, *order)
-        .withColumn("_piece", F.spark_partition_id().cast("long"))
-    )
-    quiet_part = marked.filter(~is_busy).withColumn("_piece", F.lit(0).cast("long"))
-
-    piece_key = day_key + ["_piece"]
-    whole = Window.partitionBy(*piece_key)
+    whole = Window.partitionBy(*day_key, "_piece")
     running = whole.orderBy(*_event_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = busy_part.unionByName(quiet_part).withColumns(
-        {"_local_count": F.count(F.lit(1)).over(whole), "_local_sum": F.sum("amount").over(running)}
+    local = base.withColumns({"_local_count": F.count(F.lit(1)).over(whole), "_local_sum": F.sum("amount").over(running)})
+
+    # Ranges follow the row order, so each border between two ranges cuts at most one
+    # customer-day. The cut days and their parts are therefore fewer than twice the ranges,
+    # which makes both tables small enough to broadcast.
+    cut = base.groupBy(*day_key).agg(F.min("_piece").alias("_first"), F.max("_piece").alias("_last")).where("_first < _last")
+    cut = F.broadcast(cut.select(F.col("customer_id").alias("_customer"), F.col("_day").alias("_cut_day")))
+    parts = base.join(cut, F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("_day") == F.col("_cut_day")), "left_semi")
+    parts = parts.groupBy(*day_key, "_piece").agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_total"))
+    day = Window.partitionBy(*day_key)
+    earlier = day.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carry = parts.select(
+        F.col("customer_id").alias("_customer"), F.col("_day").alias("_cut_day"), F.col("_piece").alias("_part"),
+        F.sum("_rows").over(day).alias("_day_count"), F.sum("_total").over(earlier).alias("_carry"),
     )
-
-    # Running-sum carry of each piece: the totals of the earlier pieces of its day. A busy day
-    # has at most n_ranges pieces, so this window is bounded per day, and the carry table has
-    # at most n_ranges + len(busy_rows) rows, known before it is built. Column pruning gives
-    # this branch its own range exchange; it samples the same rows of the same input splits
-    # in the same order with the same seeds, so its bounds, and so its pieces, are the same.
-    totals = busy_part.groupBy(*piece_key).agg(F.sum("amount").alias("_piece_total"))
-    earlier = Window.partitionBy(*day_key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*piece_key, F.coalesce(F.sum("_piece_total").over(earlier), F.lit(0)).alias("_carry"))
-    if n_ranges + len(busy_rows) <= CARRY_BROADCAST_ROWS:
-        carry = F.broadcast(carry)
-
-    out = local.join(carry, on=piece_key, how="left").withColumns(
+    same_part = (
+        F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("_day") == F.col("_cut_day")) & (F.col("_piece") == F.col("_part"))
+    )
+    out = local.join(F.broadcast(carry), same_part, "left").withColumns(
         {
             "daily_transaction_count": F.coalesce(F.col("_day_count"), F.col("_local_count")).cast("long"),
-            "daily_cumulative_amount": (F.col("_local_sum") + F.coalesce(F.col("_carry"), F.lit(0))).cast(
-                "decimal(25,2)"
-            ),
+            "daily_cumulative_amount": (F.col("_local_sum") + F.coalesce(F.col("_carry"), F.lit(0))).cast("decimal(25,2)"),
         }
     )
-    return out.drop("_day", "_piece", "_day_count", "_local_count", "_local_sum", "_carry")
+    return out.select(*[c for c in df.columns if c != "_piece"], "daily_transaction_count", "daily_cumulative_amount")
 
 
 def add_daily_count(df: DataFrame) -> DataFrame:
@@ -179,16 +136,15 @@ def add_lineage(df: DataFrame, run_at) -> DataFrame:
     return df.withColumns({"etl_processed_timestamp": as_timestamp_literal(run_at), "etl_job_id": job_id(run_at)})
 
 
-def enrich_transactions(clean: DataFrame, run_at, split_rows: int = 1_000_000, max_split_days: int = 100_000) -> DataFrame:
+def enrich_transactions(clean: DataFrame, run_at, pieces: int | None = None) -> DataFrame:
     """Fact rows: the clean rows with every derived column, in table order.
 
-    Sizing the customer-days runs a row count and one aggregate at call time (see
-    :func:`add_daily_activity`).
+    ``clean`` is best taken from :func:`stage_in_pieces`; otherwise it is staged at call time.
     """
     out = add_calendar_parts(clean)
     out = add_amount_category(out)
     out = add_time_of_day(out)
-    out = add_daily_activity(out, split_rows, max_split_days)
+    out = add_daily_activity(out, pieces)
     out = flag_high_risk(out)
     out = add_lineage(out, run_at)
     return out.select(*FACT_COLUMNS)

@@ -20,6 +20,7 @@ from ledgerflow.operators.enrichment import (
     add_daily_count,
     add_time_of_day,
     enrich_transactions,
+    stage_in_pieces,
     flag_high_risk,
 )
 from ledgerflow.schemas import CUSTOMER_EXPORT_SCHEMA, FEED_SCHEMA, MERCHANT_EXPORT_SCHEMA, TXN_TYPE_SCHEMA
@@ -123,7 +124,7 @@ def load_risk_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact(raw: DataFrame, run_at) -> DataFrame:
     """Fact rows of a raw feed: cleaned, staged, then enriched with lineage for ``run_at``."""
-    return enrich_transactions(stage(clean_transactions(raw), "clean"), run_at)
+    return enrich_transactions(stage_in_pieces(clean_transactions(raw)), run_at)
 
 
 def load_fact(spark: SparkSession, data_dir: str, clock: Clock | None = None) -> tuple[DataFrame, Clock]:
@@ -137,7 +138,7 @@ def load_fact(spark: SparkSession, data_dir: str, clock: Clock | None = None) ->
     if clock is not None:
         return build_fact(raw, clock.run_at), clock
     observed = Observation("feed_clock")
-    clean = stage(clean_transactions(raw.observe(observed, *_clock_columns())), "clean")
+    clean = stage_in_pieces(clean_transactions(raw.observe(observed, *_clock_columns())))
     metrics = observed.get
     clock = _clock_of(metrics.get("as_of"), metrics.get("now"))
     return enrich_transactions(clean, clock.run_at), clock

@@ -83,40 +83,34 @@ def enrich_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_fact(spark, data_dir)[0]
 
 
-def _clean_enriched(spark: SparkSession, data_dir: str, step) -> DataFrame:
-    from ledgerflow.plans.inputs import load_clean
-
-    return step(load_clean(spark, data_dir))
-
-
 def calendar_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_enriched(spark, data_dir, enrichment.add_calendar_parts).select(
+    return load_row_fact(spark, data_dir).select(
         "transaction_id", "year", "month", "day", "day_of_week", "hour"
     )
 
 
 def amount_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_enriched(spark, data_dir, enrichment.add_amount_category).select("transaction_id", "amount_category")
+    return load_row_fact(spark, data_dir).select("transaction_id", "amount_category")
 
 
 def time_of_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_enriched(spark, data_dir, enrichment.add_time_of_day).select("transaction_id", "time_of_day")
+    return load_row_fact(spark, data_dir).select("transaction_id", "time_of_day")
 
 
 def daily_transaction_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_enriched(spark, data_dir, enrichment.add_daily_activity).select(
+    return load_risk_fact(spark, data_dir).select(
         "transaction_id", "customer_id", "transaction_date", "daily_transaction_count"
     )
 
 
 def daily_running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_enriched(spark, data_dir, enrichment.add_daily_activity).select(
+    return enrichment.add_daily_activity(cleaning.clean_transactions(read_feed(spark, data_dir))).select(
         "transaction_id", "customer_id", "transaction_date", "daily_cumulative_amount"
     )
 
 
 def high_risk_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_fact(spark, data_dir)[0].select("transaction_id", "is_high_risk")
+    return load_risk_fact(spark, data_dir).select("transaction_id", "is_high_risk")
 
 
 # Summaries

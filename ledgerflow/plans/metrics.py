@@ -19,7 +19,7 @@ def _completed():
 
 
 # Relative standard error of the approximate distinct counts.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 # Percentile sketch accuracy: rank error about 1 / accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 

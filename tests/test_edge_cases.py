@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import half_up_ratio
 from ledgerflow.operators import cleaning, enrichment, summaries
 from ledgerflow.plans import metrics, reports
 from rows import feed_df, feed_row
@@ -125,9 +127,9 @@ def test_busy_day_split_matches_plain_window(spark):
                      transaction_timestamp=f"2024-01-10 10:{i % 3:02d}:{i % 5:02d}" if i % 11 else None)
             for i in range(60)]
     rows += [feed_row(100 + i, customer_id="CUST00000010") for i in range(5)]
-    plain = fact_of(spark, rows).select(
+    plain = fact_of(spark, rows, pieces=1).select(
         "transaction_id", "customer_id", "daily_transaction_count", "daily_cumulative_amount")
-    split = fact_of(spark, rows, split_rows=3, max_split_days=10).select(
+    split = fact_of(spark, rows, pieces=20).select(
         "transaction_id", "customer_id", "daily_transaction_count", "daily_cumulative_amount")
     assert sorted(plain.collect()) == sorted(split.collect())
     last = plain.filter("customer_id = 'CUST00000009'").orderBy(F.col("daily_cumulative_amount").desc()).first()
@@ -204,8 +206,8 @@ def test_busy_day_within_one_second_is_split(spark):
     rows += [feed_row(200 + i, customer_id="CUST00000012", transaction_date="2024-01-11",
                       transaction_timestamp="2024-01-11 09:00:00") for i in range(4)]
     cols = ["transaction_id", "customer_id", "daily_transaction_count", "daily_cumulative_amount"]
-    plain = fact_of(spark, rows).select(*cols)
-    split = fact_of(spark, rows, split_rows=4, max_split_days=10).select(*cols)
+    plain = fact_of(spark, rows, pieces=1).select(*cols)
+    split = fact_of(spark, rows, pieces=10).select(*cols)
     assert sorted(plain.collect()) == sorted(split.collect())
     by_id = {r["transaction_id"]: r["daily_cumulative_amount"] for r in split.collect()}
     assert by_id[f"TXN{39:016X}"] == Decimal(sum(i % 5 + 1 for i in range(40)))
@@ -217,9 +219,9 @@ def test_split_matches_plain_window_on_the_feed(spark, data_root):
 
     clean = load_clean(spark, f"{data_root}/sf0.001")
     cols = ["transaction_id", "daily_transaction_count", "daily_cumulative_amount"]
-    plain = enrichment.add_daily_activity(clean).select(*cols)
-    # Small pieces make every customer-day above 20 rows busy, the hot customer's among them.
-    split = enrichment.add_daily_activity(clean, split_rows=20, max_split_days=1000).select(*cols)
+    plain = enrichment.add_daily_activity(clean, pieces=1).select(*cols)
+    # Many small pieces cut most of the hot customer's days.
+    split = enrichment.add_daily_activity(clean, pieces=200).select(*cols)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
 
@@ -236,3 +238,21 @@ def test_heavily_repeated_rows_are_quarantined_in_chunks(spark):
     assert duplicates.count() == 24 + 4 + 1 + 1
     assert sorted(r["reason"] for r in got.filter("reason <> 'DUPLICATE'").collect()) == [
         "AMOUNT_NOT_POSITIVE", "MISSING_FIELD"]
+
+
+def test_running_total_of_a_customer_day_of_many_rows(spark):
+    rows = spark.range(300_000).selectExpr(
+        "'CUST00000013' AS customer_id", "DATE'2024-01-10' AS transaction_date", "concat('TXN', lpad(id, 16, '0')) AS transaction_id",
+        "timestamp_seconds(1704880800 + pmod(xxhash64(id), 5000)) AS transaction_timestamp", "CAST(id % 97 + 0.25 AS DECIMAL(15,2)) AS amount",
+    )
+    order = Window.partitionBy("customer_id", "transaction_date").orderBy("transaction_timestamp", "transaction_id")
+    plain = rows.select("transaction_id", F.sum("amount").over(order).cast("decimal(25,2)").alias("expected"))
+    found = enrichment.add_daily_activity(rows, pieces=23)
+    wrong = found.join(plain, "transaction_id").where("daily_cumulative_amount <> expected OR daily_transaction_count <> 300000")
+    assert found.count() == 300_000 and wrong.count() == 0
+
+
+def test_ratio_is_exact_for_large_totals(spark):
+    pairs = [(60_000_000_000_000_007 + 7_919 * i, 3 + i) for i in range(500)]
+    rows = spark.createDataFrame(pairs, "n long, d long").select("n", "d", half_up_ratio("n", "d", 0).cast("long").alias("ratio"))
+    assert all(r.ratio == (2 * r.n + r.d) // (2 * r.d) for r in rows.collect())
