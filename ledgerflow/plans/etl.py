@@ -11,10 +11,12 @@ day is much larger than the others; the summaries are computed from the written
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import job_id
@@ -26,6 +28,8 @@ from ledgerflow.sources.files import check_format, read_landing, write_csv, writ
 FACT_PARTITIONS = ("year", "month", "day")
 CUSTOMER_SUMMARY_PARTITIONS = ("year", "month")
 MERCHANT_SUMMARY_PARTITIONS = ("transaction_date",)
+# Day number of rows without a date.
+NO_DAY = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -95,6 +99,50 @@ def write_fact(fact: DataFrame, path: str) -> None:
     write_parquet(_rebalanced(fact, FACT_PARTITIONS), path, partition_by=list(FACT_PARTITIONS))
 
 
+def day_key(date) -> Column:
+    """Days since 1970, with a number of its own for rows without a date."""
+    return F.coalesce(F.unix_date(date), F.lit(NO_DAY))
+
+
+def month_key() -> Column:
+    """One number for each (year, month), -1 for rows without a date."""
+    return F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(-1))
+
+
+def replace_partitions(new: DataFrame, path: str, partition_by: tuple[str, ...], scope: Column) -> None:
+    """Make the stored partitions for which ``scope`` holds equal to ``new``, those without new rows included.
+
+    A dynamic overwrite only replaces partitions that get rows. The others in scope get a file without
+    rows in place of theirs. ``scope`` is a condition on the partition columns, so only their folders are read.
+    """
+    spark = new.sparkSession
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        stored = None
+    emptied = stored.where(scope).select(*partition_by).subtract(new.select(*partition_by)).collect() if stored else []
+    write_parquet(_rebalanced(new, partition_by), path, partition_by=list(partition_by))
+    for row in emptied:
+        folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in partition_by)
+        nothing = stored.drop(*partition_by).limit(0)
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}")
+
+
+def replace_days(fact: DataFrame, layout: Layout, days: list[int]) -> None:
+    """Make the stored fact of ``days`` (see :func:`day_key`) equal to stored rows ``fact``, then both summaries."""
+    spark = fact.sparkSession
+    replace_partitions(fact, layout.fact, FACT_PARTITIONS, day_key(F.make_date("year", "month", "day")).isin(days))
+    stored = read_fact(spark, layout.fact)
+    dates = [dt.date(1970, 1, 1) + dt.timedelta(days=d) for d in days if d != NO_DAY]
+    in_months = month_key().isin(sorted({d.year * 12 + d.month for d in dates} | ({-1} if NO_DAY in days else set())))
+    customer = summaries.customer_daily_summary(stored.where(in_months))
+    replace_partitions(customer, layout.customer_summary, CUSTOMER_SUMMARY_PARTITIONS, in_months)
+    merchant = summaries.merchant_daily_summary(stored.where(day_key(F.make_date("year", "month", "day")).isin(days)))
+    replace_partitions(merchant, layout.merchant_summary, MERCHANT_SUMMARY_PARTITIONS, day_key("transaction_date").isin(days))
+
+
 def publish_summaries(fact: DataFrame, layout: Layout) -> None:
     """Write both daily summaries of ``fact``, replacing only the partitions it touches."""
     customer = summaries.customer_daily_summary(fact)
@@ -105,14 +153,6 @@ def publish_summaries(fact: DataFrame, layout: Layout) -> None:
                   partition_by=list(MERCHANT_SUMMARY_PARTITIONS))
 
 
-def rows_in_months(fact: DataFrame, months: DataFrame) -> DataFrame:
-    """Fact rows whose (year, month) is one of ``months``; the NULL month of undated rows
-    matches too. ``months`` is at most one row per calendar month, so it is broadcast."""
-    m = F.broadcast(months.select(F.col("year").alias("_y"), F.col("month").alias("_m")))
-    cond = fact["year"].eqNullSafe(m["_y"]) & fact["month"].eqNullSafe(m["_m"])
-    return fact.join(m, cond, "left_semi")
-
-
 def read_customer_summary(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.parquet(layout.customer_summary).select(*summaries.CUSTOMER_SUMMARY_COLUMNS)
 
@@ -126,7 +166,7 @@ def run_etl(spark: SparkSession, source: str, root: str, run_at, fmt: str = "csv
     """Run the whole batch job and return its statistics as one row.
 
     ``warehouse``, when given, holds ``url`` and ``properties`` of a database that receives
-    the conformed fact (see :func:`ledgerflow.operators.warehouse.load_warehouse`).
+    the conformed fact (see :func:`ledgerflow.operators.warehouse.conform_fact_table`).
     """
     check_format(fmt)
     started = time.perf_counter()
@@ -166,32 +206,21 @@ def run_etl(spark: SparkSession, source: str, root: str, run_at, fmt: str = "csv
 def rerun_dates(spark: SparkSession, source: str, root: str, dates, run_at, fmt: str = "parquet") -> DataFrame:
     """Recompute the fact rows of ``dates`` from the landing files and replace only their days.
 
-    Only feed rows whose date text names one of ``dates`` are read (the filter reaches the
-    scan). The touched customer-summary months and merchant-summary dates are then rebuilt
-    from the stored fact. Returns the stored fact afterwards.
+    All copies of every transaction that any row dates to one of ``dates`` are read, so that a copy
+    that moved to another date counts too. The customer-summary months and merchant-summary dates are then
+    rebuilt from the stored fact. Returns the stored fact afterwards.
     """
     layout = Layout(root)
     texts = sorted({str(d) for d in dates})
-    raw = read_landing(spark, source, fmt).filter(F.col("transaction_date").isin(texts))
-    clean = cleaning.clean_transactions(raw)
-    clean_path = f"{layout.staging(spark.range(1).select(job_id(run_at)).first()[0])}/rerun_clean"
-    clean.write.mode("overwrite").parquet(clean_path)
-    fact = enrich_transactions(spark.read.parquet(clean_path), run_at)
+    feed = read_landing(spark, source, fmt)
+    ids = feed.filter(F.col("transaction_date").isin(texts)).select(F.col("transaction_id").alias("_id")).distinct()
+    copies = feed.join(ids, feed["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
+    days = [(dt.date.fromisoformat(t) - dt.date(1970, 1, 1)).days for t in texts]
+    clean = cleaning.clean_transactions(copies).filter(day_key("transaction_date").isin(days))
     label = spark.range(1).select(job_id(run_at)).first()[0]
     staging = f"{layout.staging(label)}/rerun"
-    fact.write.mode("overwrite").parquet(staging)
-    write_fact(spark.read.schema(FACT_SCHEMA).parquet(staging).select(*FACT_SCHEMA.fieldNames()), layout.fact)
-
-    stored = read_fact(spark, layout.fact)
-    day_values = [F.lit(t).cast("date") for t in texts]
-    months = stored.filter(F.col("transaction_date").isin(day_values)).select("year", "month").distinct()
-    touched_months = rows_in_months(stored, months)
-    customer = summaries.customer_daily_summary(touched_months)
-    write_parquet(_rebalanced(customer, CUSTOMER_SUMMARY_PARTITIONS), layout.customer_summary,
-                  partition_by=list(CUSTOMER_SUMMARY_PARTITIONS))
-    merchant = summaries.merchant_daily_summary(stored.filter(F.col("transaction_date").isin(day_values)))
-    write_parquet(_rebalanced(merchant, MERCHANT_SUMMARY_PARTITIONS), layout.merchant_summary,
-                  partition_by=list(MERCHANT_SUMMARY_PARTITIONS))
+    enrich_transactions(clean, run_at).write.mode("overwrite").parquet(staging)
+    replace_days(spark.read.schema(FACT_SCHEMA).parquet(staging).select(*FACT_SCHEMA.fieldNames()), layout, days)
     return read_fact(spark, layout.fact)
 
 

@@ -11,6 +11,7 @@ from ledgerflow.plans.inputs import feed_clock, load_fact, read_feed
 from ledgerflow.schemas import FACT_SCHEMA, FEED_SCHEMA
 from ledgerflow.session import new_run_dir
 from ledgerflow.streaming import jobs as streams
+from rows import feed_df, feed_row
 
 LINEAGE = ("etl_processed_timestamp", "etl_job_id")
 
@@ -103,3 +104,23 @@ def test_stream_fraud_alerts_once_per_id(spark, data_root):
     fact, _ = load_fact(spark, f"{data_root}/sf0.001")
     expected = reports.fraud_alerts(fact).select("transaction_id")
     assert same_rows(alerts.select("transaction_id"), expected)
+
+
+def test_moved_and_voided_rows_leave_their_days(spark, tmp_path):
+    late = {"source_file": "transactions_20240112_120000.csv"}
+    first = [feed_row(1), feed_row(2, transaction_date="2024-02-03"), feed_row(3, transaction_date="2024-01-20")]
+    later = [feed_row(1, transaction_date="2024-01-11", **late), feed_row(2, transaction_date="2024-02-03", amount=-1.0, **late)]
+    run_at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    feed = feed_df(spark, first + later)
+    stored = load_incrementally(spark, feed, str(tmp_path / "batches"), run_at, files_per_batch=1)
+    expected = {(f"TXN{1:016X}", dt.date(2024, 1, 11)), (f"TXN{3:016X}", dt.date(2024, 1, 20))}
+    facts = lambda fact: {(r.transaction_id, r.transaction_date) for r in fact.collect()}
+    assert facts(stored) == expected and stored.count() == 2
+    layout = etl.Layout(str(tmp_path / "batches"))
+    assert etl.read_customer_summary(spark, layout).count() == etl.read_merchant_summary(spark, layout).count() == 2
+
+    root, source = str(tmp_path / "rerun"), str(tmp_path / "feed")
+    feed_df(spark, first).write.parquet(source)
+    etl.run_etl(spark, source, root, run_at, fmt="parquet")
+    feed_df(spark, later).write.mode("append").parquet(source)
+    assert facts(etl.rerun_dates(spark, source, root, ["2024-01-10", "2024-01-11", "2024-02-03"], run_at)) == expected
