@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import limit_arrow_rows, stage, utf8
 
 #: Symbols of single tokens and of classes, the length of their vectors, and tokens whose counts every task holds.
-FREQUENT, CLASSES, DIMENSIONS, HELD = 4096, 1024, 16, 1 << 17
+FREQUENT, CLASSES, DIMENSIONS, HELD = 4096, 1024, 16, 1 << 18
 SYMBOLS = FREQUENT + CLASSES
 #: Tokens to a training step, noise samples to a step, steps' rate, and texts' tokens handled at once.
 STEP, NOISE, RATE, CHUNK = 1 << 14, 256, 0.1, 1 << 18
