@@ -44,7 +44,8 @@ def dedupe_transactions(raw: DataFrame, key: str = "transaction_id", latest_by:
     """One row per ``key`` (NULL keys form one group): the copy with the greatest ``latest_by``.
 
     Rows tied on ``latest_by`` are resolved by comparing the remaining columns, so repeated
-    runs keep the same copy. Rows are returned unchanged with the input's columns.
+    runs keep the same copy. Rows are returned unchanged with the input's columns. All of them are
+    compared and shuffled, so pass only those that are needed afterwards.
     """
     winner = _winner_struct(raw, key, latest_by)
     kept = raw.groupBy(key).agg(F.max(winner).alias("_kept"))
@@ -62,12 +63,8 @@ def require_fields(df: DataFrame, fields=REQUIRED_FIELDS) -> DataFrame:
 
 def parse_temporal(df: DataFrame) -> DataFrame:
     """Typed ``transaction_date`` and ``transaction_timestamp``; unparsable text becomes NULL."""
-    return df.withColumns(
-        {
-            "transaction_date": parse_date("transaction_date"),
-            "transaction_timestamp": parse_timestamp("transaction_timestamp"),
-        }
-    )
+    parsed = {"transaction_date": parse_date, "transaction_timestamp": parse_timestamp}
+    return df.withColumns({c: parse(c) for c, parse in parsed.items() if c in df.columns})
 
 
 def amount_in_range(cap: float = AMOUNT_CAP) -> Column:

@@ -14,7 +14,7 @@ later step sees the same ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import amount_band, as_timestamp_literal, job_id, part_of_day
@@ -28,17 +28,12 @@ _DAY_KEY = ("customer_id", "transaction_date")
 
 
 def add_calendar_parts(df: DataFrame) -> DataFrame:
-    """year, month, day, day_of_week (Sunday 1 to Saturday 7) and hour."""
+    """year, month, day, day_of_week (Sunday 1 to Saturday 7) and, for rows with a timestamp column, hour."""
     d = F.col("transaction_date")
-    return df.withColumns(
-        {
-            "year": F.year(d),
-            "month": F.month(d),
-            "day": F.dayofmonth(d),
-            "day_of_week": F.dayofweek(d),
-            "hour": F.hour("transaction_timestamp"),
-        }
-    )
+    parts = {"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d), "day_of_week": F.dayofweek(d)}
+    if "transaction_timestamp" in df.columns:
+        parts["hour"] = F.hour("transaction_timestamp")
+    return df.withColumns(parts)
 
 
 def add_amount_category(df: DataFrame) -> DataFrame:
@@ -55,18 +50,23 @@ def _event_order():
     return [F.col("transaction_timestamp").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
 
 
-def stage_in_pieces(df: DataFrame, pieces: int | None = None) -> DataFrame:
-    """Store ``df`` in running-sum order, cut into even ranges, and read it back with each row's ``_piece``.
+def stage_in_ranges(df: DataFrame, order: list[Column], pieces: int | None = None) -> DataFrame:
+    """Store ``df`` cut into even ranges of ``order`` and read it back with each row's ``_piece``, its range's number.
 
     There are as many ranges as the session has shuffle partitions, unless ``pieces`` says otherwise.
     """
-    order = [F.col("customer_id").asc_nulls_first(), F.col("transaction_date").asc_nulls_first(), *_event_order()]
     count = pieces or shuffle_partitions(df.sparkSession)
-    path = f"{new_run_dir(df.sparkSession, 'clean')}/rows"
+    path = f"{new_run_dir(df.sparkSession, 'ranges')}/rows"
     df.repartitionByRange(count, *order).withColumn("_piece", F.spark_partition_id()).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def stage_in_pieces(df: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Clean rows stored in ranges of the running-sum order (see :func:`stage_in_ranges`)."""
+    order = [F.col("customer_id").asc_nulls_first(), F.col("transaction_date").asc_nulls_first(), *_event_order()]
+    return stage_in_ranges(df, order, pieces)
+
+
 def add_daily_activity(df: DataFrame, pieces: int | None = None) -> DataFrame:
     """Append ``daily_transaction_count`` and ``daily_cumulative_amount``.
 

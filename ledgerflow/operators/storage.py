@@ -1,12 +1,14 @@
 """Storage statistics read from the stored files themselves.
 
-Rows, files and bytes come from a scan of each table's hidden ``_metadata`` column: the
-scan reads Parquet footers and row counts but no column data, and Spark's file listing
-already skips hidden, marker and metadata files.
+Rows are counted without reading column data. A table's files and bytes come from a listing, so
+that files without rows count too; those of a partition from the hidden ``_metadata`` column.
+Spark's file listing already skips hidden, marker and metadata files.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +33,14 @@ def table_storage_stats(spark: SparkSession, tables: dict[str, tuple[str, str] |
     parts = []
     for name, where in tables.items():
         path, fmt = (where, "parquet") if isinstance(where, str) else where
-        df = spark.read.format(fmt).load(path)
-        files = _files(df.select("_metadata"), [])
-        parts.append(
-            files.agg(
-                F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("file_count"), F.sum("_bytes").alias("total_bytes")
-            ).select(F.lit(name).alias("table_name"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        table, one, none = F.lit(name).alias("table_name"), F.lit(1), F.lit(0)
+        rows = spark.read.format(fmt).load(path).agg(F.count(one).alias("rows"))
+        parts.append(rows.select(table, "rows", none.alias("files"), none.alias("bytes")))
+        # The listing: the files' content is not read unless asked for.
+        listed = spark.read.format("binaryFile").load(path).agg(F.count(one).alias("files"), F.sum("length").alias("bytes"))
+        parts.append(listed.select(table, none.alias("rows"), "files", "bytes"))
+    out = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"), F.sum("files").alias("file_count"), F.sum("bytes").alias("total_bytes"))
     return out.select(
         "table_name",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import as_timestamp_literal
+from ledgerflow.operators.enrichment import stage_in_ranges
 from ledgerflow.schemas import CUSTOMER_DIM_SCHEMA, MERCHANT_DIM_SCHEMA, TXN_TYPE_SCHEMA, WAREHOUSE_FACT_COLUMNS
+from ledgerflow.session import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -177,19 +179,76 @@ def load_merchant_dim(stored: DataFrame, export: DataFrame, run_at) -> DataFrame
     return upsert_latest(stored.select(*MERCHANT_DIM_SCHEMA.fieldNames()), export, "merchant_id", "updated_at", run_at)
 
 
+def version_history(stored: DataFrame, incoming: DataFrame, key: str, version: str = "updated_at") -> DataFrame:
+    """Every version of each ``key`` with its period: ``valid_from`` to ``valid_to`` (exclusive; NULL for the latest).
+
+    ``stored`` is an earlier history, ``incoming`` holds rows with their ``version`` time. Rows equal in key
+    and version count once, so the order and the pieces in which rows arrive do not matter. A late version
+    takes its place and shortens the one before. Copies are reduced before the versions of a key are ordered.
+    """
+    values = [c for c in incoming.columns if c not in (key, version)]
+    incoming = incoming.select(key, *values, F.col(version).alias("valid_from"))
+    both = incoming.unionByName(stored.select(incoming.columns))
+    rows = both.groupBy(key, "valid_from").agg(F.max(F.struct(*values)).alias("_row")).select(key, "_row.*", "valid_from")
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return rows.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def customer_history(stored: DataFrame | None, export: DataFrame) -> DataFrame:
+    """All versions of the customers in ``stored`` (None at first) and ``export``; risk scores half-up to cents."""
+    incoming = export.withColumn("risk_score", F.col("risk_score").try_cast("decimal(5,2)"))
+    return version_history(_or_none(stored, incoming), incoming, "customer_id")
+
+
+def merchant_history(stored: DataFrame | None, export: DataFrame) -> DataFrame:
+    """All versions of the merchants in ``stored`` (None at first) and ``export``."""
+    return version_history(_or_none(stored, export), export, "merchant_id")
+
+
+def _or_none(stored: DataFrame | None, export: DataFrame) -> DataFrame:
+    return export.withColumnRenamed("updated_at", "valid_from").limit(0) if stored is None else stored
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` in place of its present rows, and return what was stored.
+
+    The rows are written to a folder of their own first. Only then is the table pointed at it, so readers
+    see the old rows until the new ones are complete, and ``df`` may itself read the table.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'warehouse')}/{name}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet")
+    return spark.read.parquet(path)
+
+
 def cluster_and_compact(df: DataFrame, path: str, sort_by, partition_by=(), rows_per_file: int = 1_000_000,
                         descending: bool = True) -> None:
     """Rewrite rows into few files per partition, sorted within each file.
 
-    Each table partition is written by one task in ``sort_by`` order, and files roll over
-    at ``rows_per_file``, so a partition of n rows gets ceil(n / rows_per_file) files.
+    A partition of n rows gets ceil(n / rows_per_file) files, each a range of ``sort_by`` and each
+    dealt to a task of its own, so neither a large partition nor a table without any lands in one task.
+    Rows are numbered by their place in stored ranges plus the sizes of the ranges before.
     The copy goes to ``path``; the source is only read.
     """
     sort_by = [sort_by] if isinstance(sort_by, str) else list(sort_by)
     parts = list(partition_by)
     order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in sort_by]
-    laid_out = df.repartition(*parts) if parts else df.repartition(1)
-    laid_out = laid_out.sortWithinPartitions(*parts, *order)
+    # Rows alike in the sort columns are told apart by their hash, so that they can spread over ranges.
+    ranged = stage_in_ranges(df, [*[F.col(c).asc_nulls_first() for c in parts], *order, F.xxhash64(*df.columns)])
+    # A number for each partition, NULL values included. Two partitions that share one only cost a file.
+    ranged = ranged.withColumn("_key", F.xxhash64(F.lit(0), *parts))
+    earlier = Window.partitionBy("_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    bases = ranged.groupBy("_key", "_piece").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_key", "_piece", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_base"))
+    own = F.row_number().over(Window.partitionBy("_key", "_piece").orderBy(*order)) - 1
+    numbered = ranged.withColumn("_own", own).join(bases, ["_key", "_piece"])
+    numbered = numbered.withColumn("_file", F.floor((F.col("_base") + F.col("_own")) / rows_per_file))
+    laid_out = numbered.repartition("_key", "_file").sortWithinPartitions(*parts, "_file", *order).select(*df.columns)
     writer = laid_out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if parts:
         writer = writer.partitionBy(*parts)

@@ -12,6 +12,7 @@ day is much larger than the others; the summaries are computed from the written
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from dataclasses import dataclass
 
@@ -23,7 +24,9 @@ from ledgerflow.functions.columns import job_id
 from ledgerflow.operators import cleaning, summaries
 from ledgerflow.operators.enrichment import enrich_transactions
 from ledgerflow.schemas import FACT_SCHEMA, FEED_COLUMNS
-from ledgerflow.sources.files import check_format, read_landing, write_csv, write_json, write_parquet
+from ledgerflow.sources.files import check_format, read_landing, rebalanced, write_csv, write_json, write_parquet
+
+log = logging.getLogger(__name__)
 
 FACT_PARTITIONS = ("year", "month", "day")
 CUSTOMER_SUMMARY_PARTITIONS = ("year", "month")
@@ -58,10 +61,6 @@ class Layout:
         return f"{self.root}/_staging/{run_label}"
 
 
-def _rebalanced(df: DataFrame, keys) -> DataFrame:
-    return df.hint("rebalance", *keys)
-
-
 def stage_deduplicated(raw: DataFrame, path: str) -> DataFrame:
     """Write one row per transaction id (the kept copy, its copy count and validity) and read it back."""
     winner = cleaning._winner_struct(raw, "transaction_id", "source_file")
@@ -96,7 +95,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write fact rows by year/month/day, replacing only the days present in ``fact``."""
-    write_parquet(_rebalanced(fact, FACT_PARTITIONS), path, partition_by=list(FACT_PARTITIONS))
+    write_parquet(rebalanced(fact, FACT_PARTITIONS), path, partition_by=list(FACT_PARTITIONS))
 
 
 def day_key(date) -> Column:
@@ -123,36 +122,35 @@ def replace_partitions(new: DataFrame, path: str, partition_by: tuple[str, ...],
             raise
         stored = None
     emptied = stored.where(scope).select(*partition_by).subtract(new.select(*partition_by)).collect() if stored else []
-    write_parquet(_rebalanced(new, partition_by), path, partition_by=list(partition_by))
+    write_parquet(rebalanced(new, partition_by), path, partition_by=list(partition_by))
     for row in emptied:
         folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in partition_by)
         nothing = stored.drop(*partition_by).limit(0)
         nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}")
 
 
+def on_days(days: list[int]) -> Column:
+    """Whether a stored fact row's partition is one of ``days`` (see :func:`day_key`); only their folders are read."""
+    return day_key(F.make_date("year", "month", "day")).isin(days)
+
+
 def replace_days(fact: DataFrame, layout: Layout, days: list[int]) -> None:
     """Make the stored fact of ``days`` (see :func:`day_key`) equal to stored rows ``fact``, then both summaries."""
-    spark = fact.sparkSession
-    replace_partitions(fact, layout.fact, FACT_PARTITIONS, day_key(F.make_date("year", "month", "day")).isin(days))
+    replace_partitions(fact, layout.fact, FACT_PARTITIONS, on_days(days))
+    refresh_summaries(fact.sparkSession, layout, days)
+
+
+def refresh_summaries(spark: SparkSession, layout: Layout, days: list[int]) -> None:
+    """Rebuild the summary partitions that hold ``days`` from the stored fact; the others stay as they are."""
     stored = read_fact(spark, layout.fact)
     dates = [dt.date(1970, 1, 1) + dt.timedelta(days=d) for d in days if d != NO_DAY]
     in_months = month_key().isin(sorted({d.year * 12 + d.month for d in dates} | ({-1} if NO_DAY in days else set())))
     customer = summaries.customer_daily_summary(stored.where(in_months))
     replace_partitions(customer, layout.customer_summary, CUSTOMER_SUMMARY_PARTITIONS, in_months)
-    merchant = summaries.merchant_daily_summary(stored.where(day_key(F.make_date("year", "month", "day")).isin(days)))
+    merchant = summaries.merchant_daily_summary(stored.where(on_days(days)))
     replace_partitions(merchant, layout.merchant_summary, MERCHANT_SUMMARY_PARTITIONS, day_key("transaction_date").isin(days))
 
 
-def publish_summaries(fact: DataFrame, layout: Layout) -> None:
-    """Write both daily summaries of ``fact``, replacing only the partitions it touches."""
-    customer = summaries.customer_daily_summary(fact)
-    write_parquet(_rebalanced(customer, CUSTOMER_SUMMARY_PARTITIONS), layout.customer_summary,
-                  partition_by=list(CUSTOMER_SUMMARY_PARTITIONS))
-    merchant = summaries.merchant_daily_summary(fact)
-    write_parquet(_rebalanced(merchant, MERCHANT_SUMMARY_PARTITIONS), layout.merchant_summary,
-                  partition_by=list(MERCHANT_SUMMARY_PARTITIONS))
-
-
 def read_customer_summary(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.parquet(layout.customer_summary).select(*summaries.CUSTOMER_SUMMARY_COLUMNS)
 
@@ -163,8 +161,9 @@ def read_merchant_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def run_etl(spark: SparkSession, source: str, root: str, run_at, fmt: str = "csv", with_summaries: bool = True,
             warehouse: dict | None = None) -> DataFrame:
-    """Run the whole batch job and return its statistics as one row.
+    """Run the whole batch job, log its statistics and return them as one row.
 
+    Days without rows in ``source`` stay as they are stored, in the fact and in the summaries.
     ``warehouse``, when given, holds ``url`` and ``properties`` of a database that receives
     the conformed fact (see :func:`ledgerflow.operators.warehouse.conform_fact_table`).
     """
@@ -178,10 +177,11 @@ def run_etl(spark: SparkSession, source: str, root: str, run_at, fmt: str = "csv
 
     clean = cleaning.clean_rows(staged.filter("_valid").select(*FEED_COLUMNS))
     write_fact(enrich_transactions(clean, run_at), layout.fact)
-    fact = read_fact(spark, layout.fact)
+    days = [row[0] for row in clean.select(day_key("transaction_date")).distinct().collect()]
+    fact = read_fact(spark, layout.fact).where(on_days(days))
     written = fact.count()
     if with_summaries:
-        publish_summaries(fact, layout)
+        refresh_summaries(spark, layout, days)
     if warehouse:
         from ledgerflow.operators.warehouse import conform_fact_table
         from ledgerflow.sources.jdbc import write_jdbc
@@ -196,6 +196,7 @@ def run_etl(spark: SparkSession, source: str, root: str, run_at, fmt: str = "csv
         "duration_seconds": float(duration),
         "records_per_second": float(stats["records_read"] / duration) if duration > 0 else None,
     }
+    log.info("batch run finished: %s", row)
     schema = (
         "etl_job_id string, records_read bigint, duplicates_removed bigint, invalid_records bigint, "
         "records_after_cleaning bigint, records_written bigint, duration_seconds double, records_per_second double"
@@ -260,18 +261,20 @@ def export_fact(fact: DataFrame, path: str, fmt: str = "csv", codec: str = "gzip
     """Export the fact as compressed CSV (with a header) or JSON Lines under year/month/day folders."""
     check_format(fmt)
     writer = {"csv": write_csv, "json": write_json, "parquet": write_parquet}[fmt]
-    writer(_rebalanced(fact, FACT_PARTITIONS), path, partition_by=list(FACT_PARTITIONS), codec=codec)
+    writer(rebalanced(fact, FACT_PARTITIONS), path, partition_by=list(FACT_PARTITIONS), codec=codec)
 
 
 def read_exported_fact(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """An exported fact read back with the fact's schema."""
     reader = spark.read.schema(FACT_SCHEMA)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        # Compressed files are read whole anyway, so text with line breaks costs nothing.
+        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     return reader.format(fmt).load(path).select(*FACT_SCHEMA.fieldNames())
 
 
 def write_by_month(fact: DataFrame, path: str) -> None:
     """Store the fact by calendar month (half-open months; NULL dates in a NULL partition)."""
-    write_parquet(_rebalanced(fact, ("year", "month")), path, partition_by=["year", "month"])
+    write_parquet(rebalanced(fact, ("year", "month")), path, partition_by=["year", "month"])
 

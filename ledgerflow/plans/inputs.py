@@ -7,13 +7,14 @@ A data folder holds one Parquet table per name: ``txn_feed`` (the landing feed),
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import parse_date, parse_timestamp
-from ledgerflow.operators.cleaning import clean_transactions
+from ledgerflow.operators.cleaning import REQUIRED_FIELDS, clean_transactions
 from ledgerflow.operators.enrichment import (
     add_amount_category,
     add_calendar_parts,
@@ -31,9 +32,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transaction feed with the declared all-nullable schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "txn_feed"))
+def read_feed(spark: SparkSession, data_dir: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """The raw transaction feed with the declared all-nullable schema.
+
+    With ``columns``, only these, the landing file and the columns that cleaning tests are read. The
+    deduplicating aggregate compares whole rows, so Spark cannot prune a column that it is given. Where one
+    landing file holds different copies of a transaction, the columns read decide which of them is kept.
+    """
+    feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "txn_feed"))
+    if columns is None:
+        return feed
+    needed = {*REQUIRED_FIELDS, "source_file", *columns}
+    return feed.select(*[c for c in feed.columns if c in needed])
 
 
 def read_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,26 +110,29 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(clean_transactions(read_feed(spark, data_dir)), "clean")
 
 
-def load_row_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_row_fact(spark: SparkSession, data_dir: str, columns: Iterable[str] | None = None) -> DataFrame:
     """The fact's rows with their row-level columns only, planned lazily from the raw feed.
 
     Clean rows plus calendar parts, amount band and part of day; no customer-day window
     columns, risk flag or lineage. A report or summary that needs none of those runs as one
     plan (scan, deduplicating aggregate, cleaning filters, the report's own work): the clean
     feed is not written and read back, and no customer-day sizing runs. The rows are the
-    same as those of :func:`load_fact`.
+    same as those of :func:`load_fact`. ``columns`` names the feed columns to read (see
+    :func:`read_feed`); hour and part of day need ``transaction_timestamp`` among them.
     """
-    return add_time_of_day(add_amount_category(add_calendar_parts(clean_transactions(read_feed(spark, data_dir)))))
+    rows = add_amount_category(add_calendar_parts(clean_transactions(read_feed(spark, data_dir, columns))))
+    return add_time_of_day(rows) if "transaction_timestamp" in rows.columns else rows
 
 
-def load_risk_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_risk_fact(spark: SparkSession, data_dir: str, columns: Iterable[str] | None = None) -> DataFrame:
     """The row-level fact plus ``daily_transaction_count`` and ``is_high_risk``, planned lazily.
 
     For figures that count flagged rows but need no running sum: the customer-day count
     comes from a join with the day sizes (:func:`add_daily_count`), and the deduplicating
     shuffle of the feed is shared by both sides of that join, so nothing is staged.
     """
-    return flag_high_risk(add_daily_count(load_row_fact(spark, data_dir)))
+    needed = None if columns is None else ["is_fraudulent", *columns]
+    return flag_high_risk(add_daily_count(load_row_fact(spark, data_dir, needed)))
 
 
 def build_fact(raw: DataFrame, run_at) -> DataFrame:

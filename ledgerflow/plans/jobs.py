@@ -19,17 +19,17 @@ from ledgerflow.operators import cleaning, enrichment, summaries
 from ledgerflow.plans import metrics, reports
 from ledgerflow.plans.inputs import feed_clock, load_fact, load_risk_fact, load_row_fact, read_feed
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.files import write_parquet
+from ledgerflow.sources.files import rebalanced, write_parquet
 
 # The customer who holds the largest share of the feed; a support lookup on it is the
 # heaviest single-customer query.
 LOOKUP_CUSTOMER = "CUST00000001"
 
 
-def _row_fact_and_clock(spark: SparkSession, data_dir: str):
-    """The row-level fact (see :func:`load_row_fact`) and the feed's clock, for reports that
-    read neither customer-day columns nor the risk flag."""
-    return load_row_fact(spark, data_dir), feed_clock(read_feed(spark, data_dir))
+def _row_fact_and_clock(spark: SparkSession, data_dir: str, columns: list[str]):
+    """The row-level fact over ``columns`` (see :func:`load_row_fact`) and the feed's clock, for
+    reports that read neither customer-day columns nor the risk flag."""
+    return load_row_fact(spark, data_dir, columns), feed_clock(read_feed(spark, data_dir))
 
 
 # Cleaning
@@ -60,7 +60,7 @@ def fill_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_stats(read_feed(spark, data_dir))
+    return cleaning.cleaning_stats(read_feed(spark, data_dir, []))
 
 
 def rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,33 +84,33 @@ def enrich_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_row_fact(spark, data_dir).select(
+    return load_row_fact(spark, data_dir, ["transaction_timestamp"]).select(
         "transaction_id", "year", "month", "day", "day_of_week", "hour"
     )
 
 
 def amount_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_row_fact(spark, data_dir).select("transaction_id", "amount_category")
+    return load_row_fact(spark, data_dir, []).select("transaction_id", "amount_category")
 
 
 def time_of_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_row_fact(spark, data_dir).select("transaction_id", "time_of_day")
+    return load_row_fact(spark, data_dir, ["transaction_timestamp"]).select("transaction_id", "time_of_day")
 
 
 def daily_transaction_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_risk_fact(spark, data_dir).select(
+    return load_risk_fact(spark, data_dir, []).select(
         "transaction_id", "customer_id", "transaction_date", "daily_transaction_count"
     )
 
 
 def daily_running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment.add_daily_activity(cleaning.clean_transactions(read_feed(spark, data_dir))).select(
+    return enrichment.add_daily_activity(cleaning.clean_transactions(read_feed(spark, data_dir, ["transaction_timestamp"]))).select(
         "transaction_id", "customer_id", "transaction_date", "daily_cumulative_amount"
     )
 
 
 def high_risk_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_risk_fact(spark, data_dir).select("transaction_id", "is_high_risk")
+    return load_risk_fact(spark, data_dir, []).select("transaction_id", "is_high_risk")
 
 
 # Summaries
@@ -118,19 +118,19 @@ def high_risk_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer summary partitioned by year and month and return it."""
-    fact = load_row_fact(spark, data_dir)
+    fact = load_row_fact(spark, data_dir, ["merchant_id", "is_fraudulent", "status"])
     path = f"{new_run_dir(spark, 'summaries')}/customer_daily_summary"
     out = summaries.customer_daily_summary(fact)
-    write_parquet(out, path, partition_by=["year", "month"])
+    write_parquet(rebalanced(out, ("year", "month")), path, partition_by=["year", "month"])
     return spark.read.parquet(path).select(*out.columns)
 
 
 def merchant_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merchant summary partitioned by business date and return it."""
-    fact = load_row_fact(spark, data_dir)
+    fact = load_row_fact(spark, data_dir, ["merchant_id", "merchant_name", "merchant_category"])
     path = f"{new_run_dir(spark, 'summaries')}/merchant_daily_summary"
     out = summaries.merchant_daily_summary(fact)
-    write_parquet(out, path, partition_by="transaction_date")
+    write_parquet(rebalanced(out, ("transaction_date",)), path, partition_by="transaction_date")
     return spark.read.parquet(path).select(*out.columns)
 
 
@@ -138,106 +138,110 @@ def merchant_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, [])
     return reports.daily_volume_trend(fact, clock.as_of)
 
 
 def hourly_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, ["transaction_timestamp"])
     return reports.hourly_pattern(fact, clock.as_of)
 
 
 def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(load_row_fact(spark, data_dir))
+    return reports.top_customers(load_row_fact(spark, data_dir, ["status", "merchant_id"]))
 
 
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_segments(load_row_fact(spark, data_dir))
+    return reports.customer_segments(load_row_fact(spark, data_dir, ["status"]))
 
 
 def top_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_merchants(load_row_fact(spark, data_dir))
+    return reports.top_merchants(load_row_fact(spark, data_dir, ["status", "merchant_id", "merchant_name", "merchant_category"]))
 
 
 def category_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_performance(load_row_fact(spark, data_dir))
+    return reports.category_performance(load_row_fact(spark, data_dir, ["status", "merchant_id", "merchant_category"]))
 
 
 def fraud_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fraud_by_type(load_row_fact(spark, data_dir))
+    return reports.fraud_by_type(load_row_fact(spark, data_dir, ["transaction_type", "is_fraudulent"]))
 
 
 def high_risk_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_risk_fact(spark, data_dir), feed_clock(read_feed(spark, data_dir))
+    fact, clock = load_risk_fact(spark, data_dir, ["transaction_timestamp", "transaction_type", "merchant_name"]), feed_clock(read_feed(spark, data_dir))
     return reports.high_risk_review(fact, clock.as_of)
 
 
 def channel_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, ["status", "channel"])
     return reports.channel_performance(fact, clock.as_of)
 
 
 def weekend_vs_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, [])
     return reports.weekend_vs_weekday(fact, clock.as_of)
 
 
 def time_of_day_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, ["transaction_timestamp", "processing_time_ms"])
     return reports.time_of_day_profile(fact, clock.as_of)
 
 
 def card_type_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, ["card_type"])
     return reports.card_type_share(fact, clock.as_of)
 
 
 def country_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_volume(load_row_fact(spark, data_dir))
+    return reports.country_volume(load_row_fact(spark, data_dir, ["country"]))
 
 
 def monthly_active_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_active_customers(load_row_fact(spark, data_dir))
+    return reports.monthly_active_customers(load_row_fact(spark, data_dir, ["status"]))
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_retention(load_row_fact(spark, data_dir, ["status"]))
 
 
 def processing_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.processing_latency(load_row_fact(spark, data_dir))
+    return reports.processing_latency(load_row_fact(spark, data_dir, ["transaction_type", "processing_time_ms"]))
 
 
 def last_hour_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, ["transaction_timestamp", "status", "is_fraudulent"])
     return reports.last_hour_activity(fact, clock.now)
 
 
 def latest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_transactions(load_row_fact(spark, data_dir))
+    return reports.latest_transactions(load_row_fact(spark, data_dir, ["transaction_timestamp", "transaction_type", "status", "merchant_name"]))
 
 
 def top_customers_from_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, ["merchant_id", "is_fraudulent", "status"])
     return reports.top_customers_from_summary(summaries.customer_daily_summary(fact), clock.as_of)
 
 
 def recent_high_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = load_risk_fact(spark, data_dir), feed_clock(read_feed(spark, data_dir))
+    fact, clock = load_risk_fact(spark, data_dir, ["merchant_name"]), feed_clock(read_feed(spark, data_dir))
     return reports.recent_high_risk(fact, clock.as_of)
 
 
 def top_spenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_spenders(load_row_fact(spark, data_dir))
+    return reports.top_spenders(load_row_fact(spark, data_dir, ["status"]))
 
 
 def category_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_revenue(load_row_fact(spark, data_dir))
+    return reports.category_revenue(load_row_fact(spark, data_dir, ["status", "merchant_category"]))
 
 
 def count_on_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, clock = _row_fact_and_clock(spark, data_dir)
+    fact, clock = _row_fact_and_clock(spark, data_dir, [])
     return reports.count_on_date(fact, clock.as_of)
 
 
 def top_customers_gross_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers_gross(load_row_fact(spark, data_dir))
+    return reports.top_customers_gross(load_row_fact(spark, data_dir, []))
 
 
 def fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,50 +249,76 @@ def fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_volume_history(load_row_fact(spark, data_dir))
+    return reports.daily_volume_history(load_row_fact(spark, data_dir, []))
 
 
 def top_merchant_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_merchant_names(load_row_fact(spark, data_dir))
+    return reports.top_merchant_names(load_row_fact(spark, data_dir, ["status", "merchant_name"]))
 
 
 def overall_fraud_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.overall_fraud_rate(load_row_fact(spark, data_dir))
+    return reports.overall_fraud_rate(load_row_fact(spark, data_dir, ["is_fraudulent"]))
 
 
 def customer_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_transactions(load_fact(spark, data_dir)[0], LOOKUP_CUSTOMER)
+    """One customer's fact rows. Only that customer's clean rows are staged and windowed."""
+    raw = read_feed(spark, data_dir)
+    own = reports.customer_transactions(cleaning.clean_transactions(raw), LOOKUP_CUSTOMER)
+    return enrichment.enrich_transactions(own, feed_clock(raw).run_at)
 
 
 # Monitoring
 
 
 def transaction_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.transaction_kpis(load_risk_fact(spark, data_dir))
+    return metrics.transaction_kpis(load_risk_fact(spark, data_dir, ["transaction_timestamp", "status", "merchant_id"]))
 
 
 def kpis_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.kpis_approx(load_risk_fact(spark, data_dir))
+    return metrics.kpis_approx(load_risk_fact(spark, data_dir, ["transaction_timestamp", "status", "merchant_id"]))
 
 
 def volume_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.volume_by_status(load_row_fact(spark, data_dir))
+    return metrics.volume_by_status(load_row_fact(spark, data_dir, ["status"]))
 
 
 def volume_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.volume_by_type(load_row_fact(spark, data_dir))
+    return metrics.volume_by_type(load_row_fact(spark, data_dir, ["transaction_type"]))
 
 
 def recent_daily_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.recent_daily_volume(load_row_fact(spark, data_dir))
+    return metrics.recent_daily_volume(load_row_fact(spark, data_dir, []))
 
 
 def latency_percentiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.latency_percentiles_approx(load_row_fact(spark, data_dir))
+    return metrics.latency_percentiles_approx(load_row_fact(spark, data_dir, ["transaction_type", "processing_time_ms"]))
 
 
 def daily_active_customers_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.daily_active_customers_approx(load_row_fact(spark, data_dir))
+    return metrics.daily_active_customers_approx(load_row_fact(spark, data_dir, []))
+
+
+def service_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each channel's day with the week before and add the alerts to the alert table."""
+    fact = load_row_fact(spark, data_dir, ["channel", "status", "is_fraudulent", "processing_time_ms"])
+    found = metrics.service_alerts(fact)
+    metrics.append_alerts(found, f"{new_run_dir(spark, 'monitoring')}/service_alerts")
+    return found
+
+
+def data_quality_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every landing day of the feed, store the results as the quality table and return them."""
+    from ledgerflow.plans.inputs import read_customer_export, read_merchant_export, read_type_seed
+    from ledgerflow.plans.quality import quality_by_landing_day
+
+    known = {
+        "unknown_type": read_type_seed(spark, data_dir).select("transaction_type"),
+        "unknown_customer": read_customer_export(spark, data_dir).select("customer_id"),
+        "unknown_merchant": read_merchant_export(spark, data_dir).select("merchant_id"),
+    }
+    path = f"{new_run_dir(spark, 'quality')}/landing_days"
+    write_parquet(quality_by_landing_day(read_feed(spark, data_dir), known), path)
+    return spark.read.parquet(path)
 
 
 def metrics_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +326,7 @@ def metrics_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.operators.storage import table_storage_stats
     from ledgerflow.plans.inputs import table_path
 
-    fact, clock = load_risk_fact(spark, data_dir), feed_clock(read_feed(spark, data_dir))
+    fact, clock = load_risk_fact(spark, data_dir, ["transaction_timestamp", "transaction_type", "status", "merchant_id"]), feed_clock(read_feed(spark, data_dir))
     tables = {name: table_path(data_dir, name) for name in ("txn_feed", "customer_export", "merchant_export",
                                                             "txn_type_seed")}
     snapshot = metrics.metrics_snapshot(fact, table_storage_stats(spark, tables), clock.now)
@@ -417,44 +447,46 @@ def conform_fact_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_customer_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the customer export into an empty customer dimension, store it and return it."""
-    from ledgerflow.operators.warehouse import load_customer_dim
+    """Merge the customer export into an empty customer dimension, in place, and return it."""
+    from ledgerflow.operators.warehouse import load_customer_dim, replace_table
     from ledgerflow.plans.inputs import read_customer_export
     from ledgerflow.schemas import CUSTOMER_DIM_SCHEMA
 
     clock = feed_clock(read_feed(spark, data_dir))
-    merged = load_customer_dim(_empty(spark, CUSTOMER_DIM_SCHEMA), read_customer_export(spark, data_dir), clock.run_at)
-    path = f"{new_run_dir(spark, 'warehouse')}/customers_dim"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = replace_table(_empty(spark, CUSTOMER_DIM_SCHEMA), "customers_dim")
+    return replace_table(load_customer_dim(stored, read_customer_export(spark, data_dir), clock.run_at), "customers_dim")
 
 
 def load_merchant_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the merchant export into an empty merchant dimension, store it and return it."""
-    from ledgerflow.operators.warehouse import load_merchant_dim
+    """Merge the merchant export into an empty merchant dimension, in place, and return it."""
+    from ledgerflow.operators.warehouse import load_merchant_dim, replace_table
     from ledgerflow.plans.inputs import read_merchant_export
     from ledgerflow.schemas import MERCHANT_DIM_SCHEMA
 
     clock = feed_clock(read_feed(spark, data_dir))
-    merged = load_merchant_dim(_empty(spark, MERCHANT_DIM_SCHEMA), read_merchant_export(spark, data_dir), clock.run_at)
-    path = f"{new_run_dir(spark, 'warehouse')}/merchants_dim"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = replace_table(_empty(spark, MERCHANT_DIM_SCHEMA), "merchants_dim")
+    return replace_table(load_merchant_dim(stored, read_merchant_export(spark, data_dir), clock.run_at), "merchants_dim")
+
+
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of customers and merchants with its period; returns the customers'."""
+    from ledgerflow.operators.warehouse import customer_history, merchant_history, replace_table
+    from ledgerflow.plans.inputs import read_customer_export, read_merchant_export
+
+    replace_table(merchant_history(None, read_merchant_export(spark, data_dir)), "merchants_history")
+    return replace_table(customer_history(None, read_customer_export(spark, data_dir)), "customers_history")
 
 
 def seed_transaction_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed an empty transaction-type table twice from the seed rows; the second pass adds nothing."""
-    from ledgerflow.operators.warehouse import seed_transaction_types
+    """Seed an empty transaction-type table twice from the seed rows, in place; the second pass adds nothing."""
+    from ledgerflow.operators.warehouse import replace_table, seed_transaction_types
     from ledgerflow.plans.inputs import read_type_seed
     from ledgerflow.schemas import TXN_TYPE_SCHEMA
 
     seed = read_type_seed(spark, data_dir)
-    root = new_run_dir(spark, "warehouse")
-    current = _empty(spark, TXN_TYPE_SCHEMA)
-    for step in range(2):
-        path = f"{root}/transaction_types_dim/v{step}"
-        seed_transaction_types(current, seed).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+    current = replace_table(_empty(spark, TXN_TYPE_SCHEMA), "transaction_types_dim")
+    for _ in range(2):
+        current = replace_table(seed_transaction_types(current, seed), "transaction_types_dim")
     return current
 
 
@@ -482,13 +514,13 @@ def search_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_and_compact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fact, then rewrite it into sorted files of at most 2,000 rows per day."""
+    """Publish the fact, then rewrite it into few sorted files for each day."""
     from ledgerflow.operators.warehouse import cluster_and_compact
     from ledgerflow.plans.etl import read_fact
 
     layout, _, _ = _etl_layout(spark, data_dir)
     path = f"{layout.root}/transactions_compacted"
-    cluster_and_compact(read_fact(spark, layout.fact), path, "transaction_date", ("year", "month", "day"), 2000)
+    cluster_and_compact(read_fact(spark, layout.fact), path, "transaction_date", ("year", "month", "day"))
     return read_fact(spark, path)
 
 

@@ -8,10 +8,14 @@ map-side, for facts too large for exact answers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import as_timestamp_literal, mean_to_cents
+from ledgerflow.functions.columns import as_timestamp_literal, mean_double, mean_to_cents
 
 
 def _completed():
@@ -122,6 +126,41 @@ def daily_active_customers_approx(fact: DataFrame, rsd: float = DISTINCT_RSD) ->
     ).orderBy("transaction_date")
 
 
+def service_alerts(fact: DataFrame, factor: float = 2.0, days: int = 7) -> DataFrame:
+    """Per business date and channel: fraud share, failed share and mean latency against the ``days`` before.
+
+    ``baseline`` takes the earlier days' rows together, not their daily figures. An alert needs more than
+    ``factor`` times the baseline. The windows run over daily totals, never over transactions.
+    """
+    latency = F.col("processing_time_ms")
+    daily = fact.filter(F.col("transaction_date").isNotNull()).groupBy("transaction_date", "channel").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("is_fraudulent").alias("_fraud"), F.count_if(F.col("status") == "FAILED").alias("_failed"),
+        F.sum(latency).alias("_latency"), F.count(latency).alias("_timed"),
+    )
+    figures = [("FRAUD", "_fraud", "_rows"), ("FAILED", "_failed", "_rows"), ("SLOW", "_latency", "_timed")]
+    each = F.array(*[F.struct(F.lit(name).alias("alert_type"), F.col(part).alias("part"), F.col(whole).alias("whole")) for name, part, whole in figures])
+    rows = daily.select("transaction_date", "channel", F.inline(each))
+    before = Window.partitionBy("channel", "alert_type").orderBy(F.unix_date("transaction_date")).rangeBetween(-days, -1)
+    rows = rows.select(
+        "transaction_date", "channel", "alert_type", mean_double("part", "whole").alias("observed"),
+        mean_double(F.sum("part").over(before), F.sum("whole").over(before)).alias("baseline"),
+    )
+    return rows.withColumn("is_alert", F.coalesce(F.col("observed") > factor * F.col("baseline"), F.lit(False)))
+
+
+def append_alerts(found: DataFrame, path: str) -> None:
+    """Add the alerts among ``found`` to the stored ones at ``path``, leaving out those already there."""
+    spark, keys = found.sparkSession, ["transaction_date", "channel", "alert_type"]
+    alerts = found.filter("is_alert")
+    try:
+        stored = spark.read.schema(found.schema).parquet(path).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        alerts = alerts.join(stored, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    alerts.write.mode("append").parquet(path)
+
+
 def metrics_snapshot(fact: DataFrame, storage: DataFrame, now) -> DataFrame:
     """The monitoring dashboard's figures at ``now`` as one nested record.
 

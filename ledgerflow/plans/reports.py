@@ -310,6 +310,37 @@ def monthly_active_customers(fact: DataFrame, n: int = 12) -> DataFrame:
     )
 
 
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers by the month of their first completed row, and how many are active in each later month.
+
+    Every cohort has a row for each month up to the latest with activity, also where nobody was active. A
+    customer's months are gathered in one map-side-combined set, which no number of rows makes long.
+    """
+    month = F.trunc("transaction_date", "month")
+    customers = fact.filter(_completed() & F.col("transaction_date").isNotNull()).groupBy("customer_id").agg(
+        F.collect_set(month).alias("_months")
+    )
+    months = customers.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month"))
+
+    def since(later: str):
+        return (F.year(later) - F.year("cohort_month")) * 12 + F.month(later) - F.month("cohort_month")
+
+    active = months.groupBy("cohort_month", "_month").agg(F.count(F.lit(1)).alias("_active"))
+    cohorts = active.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct(since("_month"), "_active"))).alias("_by_month"), F.max("_month").alias("_last")
+    )
+    # One row for each cohort, so the window over all of them is small.
+    cohorts = cohorts.withColumn("_last", F.max("_last").over(Window.partitionBy()))
+    rows = cohorts.select(
+        "cohort_month", "_by_month", F.col("_by_month")[0].alias("cohort_size"), F.explode(F.sequence(F.lit(0), since("_last"))).alias("months_since")
+    )
+    rows = rows.withColumn("active_customers", F.coalesce(F.try_element_at("_by_month", F.col("months_since")), F.lit(0).cast("long")))
+    return rows.select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        pct_half_up("active_customers", "cohort_size").cast("decimal(5,2)").alias("retention_pct"),
+    ).orderBy("cohort_month", "months_since")
+
+
 def processing_latency(fact: DataFrame, p: float = 0.95) -> DataFrame:
     """Latency statistics per transaction type with the exact, interpolated ``p`` percentile.
 

@@ -94,6 +94,11 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "csv", multiline: bo
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def rebalanced(df: DataFrame, keys) -> DataFrame:
+    """``df`` dealt by the columns a write partitions by: few files for each partition, several even ones for a large one."""
+    return df.hint("rebalance", *keys)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, mode: str = "overwrite",
                 compression: str | None = None, dynamic: bool = True, max_records_per_file: int | None = None) -> None:
     """Write ``df`` as a table of files, optionally partitioned.
@@ -110,9 +115,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     if compression:
         writer = writer.option("compression", compression)
     if fmt == "csv":
-        # Keep text exactly as it is: the CSV writer trims spaces unless told not to.
+        # Keep text exactly as it is: the CSV writer trims spaces unless told not to, and a
+        # doubled quote, unlike a backslash, never changes the text around it.
         writer = (
             writer.option("header", True)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
         )
