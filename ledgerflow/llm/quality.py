@@ -8,6 +8,7 @@ weighted sum becomes a plain expression over the statistics' columns.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_, eq
@@ -26,6 +27,7 @@ from ledgerflow.llm.text import limit_arrow_rows, stage, utf8
 #: end a word, distinct words, words that repeat the one before, and distinct lines.
 STATISTICS = ["words", "word_length", "capitals", "digits", "marks", "marked_ends", "distinct_words", "repeats", "distinct_lines"]
 TREES, DEPTH, LASSO, SEED = 12, 3, 0.002, 5
+BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 #: Byte classes: capital 1, other ASCII letter 2, digit 3, mark 4, space or control 0, parts of other letters 5.
 CLASSES = np.array(
@@ -72,14 +74,15 @@ def holds(rule: Rule) -> Column:
     return reduce(and_, [F.col(name) > at if over else F.col(name) <= at for name, over, at in rule.terms])
 
 
-def tree_rules(node, path: tuple = ()) -> Iterator[Rule]:
-    """Every path from the root of a fitted tree down to some node."""
-    if path:
-        yield Rule(path, 1.0)
-    if node.subtreeDepth():
-        name, at = STATISTICS[node.split().featureIndex()], node.split().threshold()
-        yield from tree_rules(node.leftChild(), (*path, (name, False, at)))
-        yield from tree_rules(node.rightChild(), (*path, (name, True, at)))
+def tree_rules(tree: str) -> Iterator[Rule]:
+    """Every path from the root of a fitted tree, given as its description, down to some node.
+
+    A branch is a line such as ``If (feature 3 <= 0.5)``, indented by one space more than the branch above.
+    """
+    path: list[tuple[str, bool, float]] = []
+    for indent, feature, sign, at in BRANCH.findall(tree):
+        path[len(indent) - 2 :] = [(STATISTICS[int(feature)], sign == ">", float(at))]
+        yield Rule(tuple(path), 1.0)
 
 
 def fit_rules(statistics: DataFrame, labels: DataFrame) -> tuple[list[Rule], float]:
@@ -95,7 +98,7 @@ def fit_rules(statistics: DataFrame, labels: DataFrame) -> tuple[list[Rule], flo
         return [], math.log((good + 1) / (count - good + 1))
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(rows).select("label", "features")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featureSubsetStrategy="onethird").fit(vectors)
-    rules = list(dict.fromkeys(rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode"))))
+    rules = list(dict.fromkeys(rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)))
     if not rules:
         return [], math.log((good + 1) / (count - good + 1))
     fired = rows.select("label", *[holds(rule).cast("double").alias(f"rule_{i}") for i, rule in enumerate(rules)])
