@@ -271,6 +271,9 @@ def read_exported_fact(spark: SparkSession, path: str, fmt: str = "csv") -> Data
         # Compressed files are read whole anyway, so text with line breaks costs nothing.
         reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
         reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        # NULL is written as nothing and empty text as a pair of quotes. A marker that no text holds
+        # keeps the reader from taking both for NULL.
+        reader = reader.option("nullValue", "\0")
     return reader.format(fmt).load(path).select(*FACT_SCHEMA.fieldNames())
 
 
