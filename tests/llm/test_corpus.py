@@ -114,6 +114,25 @@ def test_line_dedup(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_long_passages_go_wherever_they_start(spark):
+    """Numbered words made up for the test, so that every run is unique unless copied."""
+    own = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
+    shared = [own(100 + i, 51) for i in range(30)]
+    rows = [(i, f"{own(i, 20)} {text} {own(50 + i, 9)}") for i, text in enumerate(shared)]
+    rows += [(1000 + i, f"{own(200 + i, i)}\n{text.replace(' ', chr(10), i % 2)} {own(300 + i, 30)}\nend") for i, text in enumerate(shared)]
+    rows += [(2000, own(400, 60)), (2001, f"before\n{own(400, 60)}\nafter"), (2002, own(0, 20) + " short")]
+    found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    for i, text in enumerate(shared):
+        assert found[i].text == texts[i]
+        left = found[1000 + i].text.split()
+        assert len(set(left) & set(text.split())) <= 24
+        assert [w for w in left if w not in text.split()] == [w for w in texts[1000 + i].split() if w not in text.split()]
+    assert found[2000].text == texts[2000]
+    assert (found[2001].removed_lines, found[2001].text) == ([1], "before\nafter")
+    assert found[2002].text == texts[2002]
+
+
 def test_mixing(docs, empty, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK", 16)
     monkeypatch.setattr(mixing, "PART_ROWS", 4)
