@@ -20,9 +20,12 @@ from ledgerflow.llm.text import fold, split_by_ids, stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: those without a letter, NULL texts among them.
 
-    A NULL ``lang`` is filled with the language found.
+    A NULL ``lang`` is filled with the language found. If no row has a ``lang`` to learn from, only documents
+    without a letter go and ``lang`` stays NULL.
     """
     langs, model = language.learn_languages(docs)
+    if not langs:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     #: Other columns may have any name, even those of the results.
     plain = docs.toDF(*[name if name in ("text", "lang") else f"column_{i}" for i, name in enumerate(docs.columns)])
     found = language.identify(plain, langs, model).where(F.col("lang_pred") != language.UNKNOWN)

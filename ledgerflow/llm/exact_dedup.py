@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import fuse_filter
 from ledgerflow.llm.text import SPACE, split_by_ids, stage
 
-#: Distinct digests to a filter.
+#: Distinct digests to a filter, at most about.
 SHARD_ROWS = 1 << 16
 
 
@@ -54,10 +54,13 @@ def group_digests(digests: DataFrame) -> DataFrame:
     ).withColumn("key", F.xxhash64("text_sha256"))
 
 
-def build_snapshot(digests: DataFrame) -> Snapshot:
-    """Store the distinct texts behind ``digests`` and a filter for each shard of about ``SHARD_ROWS`` of them."""
+def build_snapshot(digests: DataFrame, tested: int = 0) -> Snapshot:
+    """Store the distinct texts behind ``digests`` and a filter for each shard of them.
+
+    A shard has about ``SHARD_ROWS`` of these texts or of the ``tested`` ones to come, whichever are more.
+    """
     groups = stage(group_digests(digests), "snapshot")
-    shards = groups.count() // SHARD_ROWS + 1
+    shards = max(groups.count(), tested) // SHARD_ROWS + 1
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         table = fuse_filter.build(shard["key"].to_numpy(np.int64).view(np.uint64))
@@ -97,8 +100,8 @@ def exact_duplicates(known: DataFrame, batch: DataFrame) -> DataFrame:
     ignored, and either table may be empty.
     """
     old_rows, new_rows = digest_rows(known), digest_rows(batch)
-    snapshot = build_snapshot(old_rows)
     groups = stage(group_digests(new_rows), "batch")
+    snapshot = build_snapshot(old_rows, groups.count())
     positive = groups.join(screen(groups, snapshot), "key", "left_semi")
     old = snapshot.groups.select("text_sha256", F.col("first").alias("old_first"), F.col("size").alias("old_size"))
     matched = stage(positive.drop("key").join(old, "text_sha256"), "matched")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import limit_arrow_rows, utf8
+from ledgerflow.llm.text import limit_arrow_rows, stage, utf8
 
 #: Terms of abuse and their weights; 3 threatens or dehumanises, 1 is mild.
 LEXICON = {
@@ -48,8 +48,7 @@ LOOKALIKES = {
 #: Labelled rows used at most, smallest hashes of the id first: half teach words, half fit the score.
 MAX_LABELLED = 50_000
 #: A learned word stands in so many toxic texts at least and is so many times (as a logarithm) as frequent there.
-#: The most frequent ones are kept.
-MIN_TEXTS, MIN_ODDS, MAX_LEARNED = 3, 2.5, 20_000
+MIN_TEXTS, MIN_ODDS = 3, 2.5
 FEATURES = ["weight", "density"]
 LETTERS = re.compile(r"[^\W_]+")
 
@@ -102,7 +101,10 @@ def labelled_ids(labels: DataFrame) -> DataFrame:
 
 
 def learn_terms(docs: DataFrame, labelled: DataFrame) -> dict[str, float]:
-    """Folded words that are far more frequent in the toxic texts of the teaching half, with their weights."""
+    """Folded words that are far more frequent in the toxic texts of the teaching half, with their weights.
+
+    All such words are taken; the number of labelled texts bounds them.
+    """
     limit_arrow_rows(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,13 +118,14 @@ def learn_terms(docs: DataFrame, labelled: DataFrame) -> dict[str, float]:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.join(F.broadcast(labelled.where("teaches")), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     counts = rows.mapInArrow(run, "word string, clean long, toxic long").groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    found = counts.where(F.col("toxic") >= MIN_TEXTS).orderBy(F.desc("toxic"), "clean", "word").limit(MAX_LEARNED).toPandas().set_index("word")
-    if "" not in found.index:
-        return {}
+    counts = stage(counts.where(F.col("toxic") >= MIN_TEXTS), "words")
     #: The empty word counts the texts themselves.
-    texts = found.loc[""]
-    odds = np.log((found["toxic"] + 0.5) / (texts["toxic"] + 1)) - np.log((found["clean"] + 0.5) / (texts["clean"] + 1))
-    return {word: value / 2 for word, value in odds[odds >= MIN_ODDS].items() if len(word) > 2}
+    texts = counts.where("word = ''").first()
+    if texts is None:
+        return {}
+    share = lambda name: F.log((F.col(name) + 0.5) / (texts[name] + 1))
+    found = counts.select("word", (share("toxic") - share("clean")).alias("odds")).where((F.col("odds") >= MIN_ODDS) & (F.length("word") > 2))
+    return {row["word"]: row["odds"] / 2 for row in found.collect()}
 
 
 def add_toxicity_features(docs: DataFrame, learned: dict[str, float]) -> DataFrame:

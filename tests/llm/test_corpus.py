@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from itertools import islice, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -54,6 +56,14 @@ def test_exact_duplicates(docs, empty):
     assert exact_dedup.exact_duplicates(empty, empty).count() == 0
 
 
+def test_large_batch_on_empty_snapshot_is_split(docs, empty, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SHARD_ROWS", 4)
+    shards, screen = [], exact_dedup.screen
+    monkeypatch.setattr(exact_dedup, "screen", lambda groups, snapshot: shards.append(snapshot.shards) or screen(groups, snapshot))
+    found = exact_dedup.exact_duplicates(empty, docs)
+    assert found.count() == docs.count() and shards == [found.where("kept").count() // 4 + 1]
+
+
 @pytest.mark.parametrize("n", [0, 1, 3, 1000, 70_000])
 def test_fuse_filter(n):
     keys = np.random.default_rng(n).integers(0, 2**62, n, dtype=np.uint64) * np.uint64(2)
@@ -240,6 +250,14 @@ def test_toxicity_and_quality_scores(spark, docs, empty):
     assert toxicity.learn_terms(empty, labelled) == {}
 
 
+def test_rare_toxic_words_are_learned_among_many_frequent_ones(spark):
+    """An insult made up for the test, in fewer toxic texts than 20,100 ordinary words."""
+    ordinary = " ".join(map("".join, islice(product("abcdefghjk", repeat=5), 20_100)))
+    rows = [(i, ordinary + (" zorgbat" if i < 15 else "")) for i in range(40)]
+    labelled = spark.createDataFrame([(i, int(i < 20), True) for i in range(40)], "doc_id long, toxic int, teaches boolean")
+    assert list(toxicity.learn_terms(spark.createDataFrame(rows, "doc_id long, text string"), labelled)) == ["zorgbat"]
+
+
 def test_language_model(spark, docs, empty):
     rows = [(i, " ".join(["red green blue"] * 40 if i % 2 else ["uno dos tres"] * 40)) for i in range(40)]
     known = spark.createDataFrame(rows, "doc_id long, text string")
@@ -258,6 +276,12 @@ def test_language_model(spark, docs, empty):
     assert language_model.score_texts(docs, nothing, language_model.fit_model(empty, nothing)).count() == docs.count()
 
 
+def test_unlabelled_documents_stay(spark, docs):
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {None, *range(len(TEXTS))} - {0, 1, 2, 12}
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no folder with the tokenizer")
 def test_pipeline_stages(spark, docs, empty):
     kept = docs
