@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences, in five stages.
 
 Each stage takes all documents that the one before kept, and stores what it keeps itself. All stages
-but the last return the columns they were given. Where a stage joins on ``doc_id``, NULL is a value
-like any other, and rows that share one stay or go together unless their texts differ in exact dedup.
+but the last return the columns they were given. A ``doc_id`` may be NULL or repeat: rows with different
+texts are documents of their own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exact_dedup, language, mixing, packing, simhash
-from ledgerflow.llm.text import fold, split_by_ids, stage
+from ledgerflow.llm.text import fold, number_rows, split_by_ids, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,11 +51,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group that SimHash fingerprints link."""
-    found = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    gone = stage(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("its_id")).distinct(), "copies")
-    marked, rest = split_by_ids(docs, gone)
-    return rest.union(marked.join(gone, F.col("doc_id").cast("long").eqNullSafe(gone["its_id"]), "left_anti"))
+    """Keep the document with the smallest ``doc_id``, NULL last, of each group that SimHash fingerprints link."""
+    rows = number_rows(docs)
+    found = simhash.near_duplicates(rows.select("doc_id", "row.text"), shingle=3, max_bits=2).select("doc_id", "component_id")
+    own_id = F.col("row.doc_id").cast("long")
+    order = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("own_id"), "doc_id")
+    members = stage(found.join(rows.select("doc_id", order.alias("order")), "doc_id"), "groups")
+    first = members.groupBy("component_id").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = stage(members.join(first, "component_id").where("doc_id <> first.doc_id").select(F.col("doc_id").alias("its_id")), "copies")
+    marked, rest = split_by_ids(rows, gone)
+    return rest.union(marked.join(gone, marked["doc_id"] == gone["its_id"], "left_anti")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import WORD, stage
+from ledgerflow.llm.text import WORD, number_rows, stage
 
 #: Words to a block, slots to an output shard, and documents of a source that are numbered together.
 BLOCK, SHARD_SLOTS, PART_ROWS = 256, 4096, 10_000
@@ -50,11 +50,14 @@ def in_turn(names: list[str | None], turns: tuple[float, ...] = (3, 1, 2)) -> di
     return {name: turns[i % len(turns)] for i, name in enumerate(ordered)}
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Stored ``(doc_id, source, size)``, one row for each pair of the two; size is the number of words."""
+def word_counts(docs: DataFrame, place: str = "doc_id") -> DataFrame:
+    """Stored ``(doc_id, source, size, place)``, one row for each pair of the first two; size is the number of words.
+
+    The integer column ``place`` sets the order of a source's documents.
+    """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
-    return stage(rows.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "sizes")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"), F.col(place).cast("long").alias("place"))
+    return stage(rows.groupBy("doc_id", "source").agg(F.sum("size").alias("size"), F.min("place").alias("place")), "sizes")
 
 
 def plan_sources(sizes: DataFrame, share: float, repeats: int, weights: dict[str | None, float] | None = None) -> list[Source]:
@@ -87,11 +90,11 @@ def source_table(spark: SparkSession, sources: list[Source]) -> DataFrame:
 def pieces(sizes: DataFrame) -> DataFrame:
     """``(source, block, doc_id, start, length)``: the words of each document that lie in each block."""
     parts = F.lit(sizes.count() // PART_ROWS + 1)
-    held = sizes.where("size > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+    held = sizes.where("size > 0").withColumn("part", F.pmod(F.xxhash64("place"), parts))
     before = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     bases = held.groupBy("source", "part").agg(F.sum("size").alias("n")).select(
         F.col("source").alias("its_source"), F.col("part").alias("its_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    inside = W.partitionBy("source", "part").orderBy("doc_id").rowsBetween(W.unboundedPreceding, -1)
+    inside = W.partitionBy("source", "part").orderBy("place", "doc_id").rowsBetween(W.unboundedPreceding, -1)
     placed = held.withColumn("own", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = placed.join(bases, F.col("source").eqNullSafe(F.col("its_source")) & (F.col("part") == F.col("its_part")))
     placed = placed.select("source", "doc_id", "size", (F.col("base") + F.col("own")).alias("at"))
@@ -174,9 +177,12 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2, weigh
     """The rows of ``docs`` as the mix takes them: one for each pass over a document, with the words it takes then.
 
     A document taken whole keeps its text as it is; of others the words not taken are left out, and ``n_chars``, if
-    there is one, follows. ``doc_id`` must not repeat. A document without words is in no block and goes.
+    there is one, follows. Every row is a document of its own, whatever its ``doc_id``. One without words is in no block and goes.
     """
-    sizes = word_counts(docs)
+    rows = number_rows(docs)
+    #: Numbers follow the files that rows come from; the order of documents must not.
+    place = F.xxhash64(F.col("row.doc_id").cast("long"), F.col("row.text").cast("string"))
+    sizes = word_counts(rows.select("doc_id", "row.text", "row.source", place.alias("place")), "place")
     sources = plan_sources(sizes, share, repeats, weights)
     blocks = source_table(docs.sparkSession, sources).select(F.col("source").alias("its_source"), "blocks")
     spans = mix(sizes, sources).join(blocks, F.col("source").eqNullSafe(F.col("its_source")))
@@ -184,8 +190,7 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2, weigh
         F.sum("length").alias("taken"), F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans"))
     whole = sizes.select(F.col("doc_id").alias("its_id"), "size")
     spans = spans.join(whole, F.col("doc_id").eqNullSafe(F.col("its_id"))).select("its_id", F.when(F.col("taken") < F.col("size"), F.col("spans")).alias("spans"))
-    #: Rows travel as one column, so that names of docs never clash with those of the spans.
-    joined = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id").cast("long").eqNullSafe(F.col("its_id")))
+    joined = rows.join(spans, F.col("doc_id") == F.col("its_id"))
     return joined.select(*[cut_text(name) for name in docs.columns])
 
 

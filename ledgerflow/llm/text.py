@@ -39,6 +39,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` as ``(doc_id, row)``: a number that no other row has, and the row itself.
+
+    Rows without an id, or with one that others have too, can then be told apart.
+    """
+    return stage(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "rows")
+
+
 def limit_arrow_rows(spark: SparkSession) -> None:
     """Bound the rows of the batches that later plans of this session send to Python."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"

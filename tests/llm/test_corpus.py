@@ -115,6 +115,16 @@ def test_near_duplicates(docs, empty, monkeypatch):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_rows_without_or_with_shared_ids_are_documents_of_their_own(spark):
+    rows = [(1, passage(1, 80)), (None, passage(1, 80)), (None, passage(2, 80)), (None, passage(3, 300)), (7, passage(4, 80)), (7, passage(5, 80)), (6, passage(5, 80))]
+    docs = spark.createDataFrame([(doc_id, text, "a") for doc_id, text in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    left = [row for row in rows if row not in (rows[1], rows[5])]
+    assert kept.columns == docs.columns and sorted(map(str, left)) == sorted(str((r.doc_id, r.text)) for r in kept.collect())
+    mixed = mixing.mixed_documents(kept, share=1, repeats=1).collect()
+    assert sorted(map(str, left)) == sorted(str((r.doc_id, r.text)) for r in mixed)
+
+
 def test_line_dedup(docs, empty):
     found = {r.doc_id: (r.removed_lines, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found[9] == ([], TEXTS[9])
