@@ -21,6 +21,8 @@ REQUIRED_FIELDS = ("transaction_id", "customer_id", "amount", "transaction_date"
 AMOUNT_CAP = 1_000_000
 # Largest number of copies of one repeated row that a single task writes to the quarantine.
 DUPLICATE_CHUNK_ROWS = 100_000
+# Slots that transaction ids are hashed to where a broadcast picks out the rows of some of them.
+ID_SLOTS = 1 << 20
 
 # Values that replace missing optional fields.
 DEFAULTS = {
@@ -123,17 +125,26 @@ def rejection_reason(cap: float = AMOUNT_CAP) -> Column:
 def cleaning_stats(raw: DataFrame, cap: float = AMOUNT_CAP) -> DataFrame:
     """One row of counters: read, duplicates removed, invalid and kept rows.
 
-    A single aggregation pipeline: the deduplicating aggregate also counts the copies of
-    each id, and one global aggregate sums them up.
+    One aggregate per id over the few columns that the rules test settles most ids. Where the
+    latest landing file holds both valid and invalid copies of an id, whole rows decide which copy
+    stays, as in :func:`dedupe_transactions`, so the kept rows are those of :func:`clean_transactions`.
     """
-    winner = _winner_struct(raw, "transaction_id", "source_file")
-    per_id = raw.groupBy("transaction_id").agg(F.max(winner).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
-    kept = per_id.select("transaction_id", "_copies", "_kept.*")
-    totals = kept.agg(
+    valid = is_valid_raw(cap)
+    latest_any = lambda flag: F.max(F.struct("source_file", flag.alias("flag")))["flag"]
+    per_id = raw.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("_copies"), latest_any(valid).alias("_valid"), latest_any(~valid).alias("_invalid")
+    )
+    unsettled = per_id.filter("_valid AND _invalid").select("transaction_id")
+    slot = F.pmod(F.xxhash64("transaction_id"), F.lit(ID_SLOTS))
+    slots = F.broadcast(unsettled.select(slot.alias("_slot")).distinct())
+    whole = dedupe_transactions(raw.join(slots, slot == F.col("_slot"), "left_semi"))
+    settled = whole.join(unsettled, "transaction_id", "left_semi").agg(F.count_if(valid).alias("_settled"))
+    totals = per_id.agg(
         F.sum("_copies").alias("records_read"),
         F.count(F.lit(1)).alias("_deduped"),
-        F.count_if(is_valid_raw(cap)).alias("records_after_cleaning"),
+        F.count_if(F.expr("_valid AND NOT _invalid")).alias("_clear"),
     )
+    totals = totals.crossJoin(settled).withColumn("records_after_cleaning", F.col("_clear") + F.col("_settled"))
     return totals.select(
         F.coalesce(F.col("records_read"), F.lit(0)).cast("long").alias("records_read"),
         (F.coalesce(F.col("records_read"), F.lit(0)) - F.col("_deduped")).cast("long").alias("duplicates_removed"),

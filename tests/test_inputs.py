@@ -1,5 +1,6 @@
 """The two ways of deriving fact rows from a data folder agree."""
 
+from ledgerflow.plans import jobs
 from ledgerflow.plans.inputs import feed_clock, load_fact, load_row_fact, read_feed
 
 
@@ -23,3 +24,10 @@ def test_risk_fact_flags_the_same_rows(spark, data_root):
     risk = load_risk_fact(spark, data_dir).select(*cols)
     fact = load_fact(spark, data_dir)[0].select(*cols)
     assert risk.exceptAll(fact).count() == 0 and fact.exceptAll(risk).count() == 0
+
+
+def test_cleaning_stats_count_the_clean_rows(spark, data_root):
+    """Also where one landing file holds valid and invalid copies of a transaction."""
+    data_dir = f"{data_root}/odd"
+    stats = jobs.cleaning_stats_job(spark, data_dir).first()
+    assert stats.records_after_cleaning == jobs.clean_transactions_job(spark, data_dir).count()
