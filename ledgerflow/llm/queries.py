@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, language, language_model, line_dedup, mixing, packing, quality, simhash, toxicity
+from ledgerflow.llm import (
+    divergence, exact_dedup, language, language_model, line_dedup, mixing, packing, quality, simhash, toxicity, weak_supervision,
+)
 from ledgerflow.llm.text import fold, stage
 
 
@@ -77,3 +79,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     counts = language_model.count_tokens(docs.where(~held_out))
     scores = language_model.score_texts(docs, counts, language_model.fit_model(docs.where(~held_out), counts))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(counts.tokens).alias("train_tokens"), "base_score", "score")
+
+
+def texts_judged(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are probably good, by rules that vote, with the statistics behind the votes."""
+    found = weak_supervision.judge_texts(documents(spark, folder))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good_probability")
+
+
+def sources_compared(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of words is from its language's other sources, and the terms it prefers."""
+    return divergence.source_divergence(documents(spark, folder))
