@@ -21,8 +21,6 @@ REQUIRED_FIELDS = ("transaction_id", "customer_id", "amount", "transaction_date"
 AMOUNT_CAP = 1_000_000
 # Largest number of copies of one repeated row that a single task writes to the quarantine.
 DUPLICATE_CHUNK_ROWS = 100_000
-# Slots that transaction ids are hashed to where a broadcast picks out the rows of some of them.
-ID_SLOTS = 1 << 20
 
 # Values that replace missing optional fields.
 DEFAULTS = {
@@ -35,11 +33,14 @@ DEFAULTS = {
 }
 
 
-def _winner_struct(df: DataFrame, key: str, order_first: str) -> Column:
-    """A struct whose maximum is the copy to keep: latest ``order_first``, then the other
-    columns as a deterministic tie-break."""
-    rest = [c for c in df.columns if c not in (key, order_first)]
-    return F.struct(F.col(order_first), *[F.col(c) for c in rest])
+def copy_order(columns: list[str], key: str = "transaction_id", latest_by: str = "source_file") -> list[str]:
+    """The columns that decide, in this order, which copy of a transaction is the greatest.
+
+    After the landing file come the fields that every report reads, so that reports over different columns keep
+    copies of equal validity, day, customer and amount.
+    """
+    first = [latest_by, *[c for c in REQUIRED_FIELDS if c != key]]
+    return [c for c in first if c in columns] + [c for c in columns if c not in (key, *first)]
 
 
 def dedupe_transactions(raw: DataFrame, key: str = "transaction_id", latest_by: str = "source_file") -> DataFrame:
@@ -49,7 +50,7 @@ def dedupe_transactions(raw: DataFrame, key: str = "transaction_id", latest_by:
     runs keep the same copy. Rows are returned unchanged with the input's columns. All of them are
     compared and shuffled, so pass only those that are needed afterwards.
     """
-    winner = _winner_struct(raw, key, latest_by)
+    winner = F.struct(*copy_order(raw.columns, key, latest_by))
     kept = raw.groupBy(key).agg(F.max(winner).alias("_kept"))
     return kept.select(*[F.col(key) if c == key else F.col(f"_kept.{c}").alias(c) for c in raw.columns])
 
@@ -125,31 +126,25 @@ def rejection_reason(cap: float = AMOUNT_CAP) -> Column:
 def cleaning_stats(raw: DataFrame, cap: float = AMOUNT_CAP) -> DataFrame:
     """One row of counters: read, duplicates removed, invalid and kept rows.
 
-    One aggregate per id over the few columns that the rules test settles most ids. Where the
-    latest landing file holds both valid and invalid copies of an id, whole rows decide which copy
-    stays, as in :func:`dedupe_transactions`, so the kept rows are those of :func:`clean_transactions`.
+    One aggregate over the few columns that the rules test: they also decide which copy stays (see :func:`copy_order`).
     """
-    valid = is_valid_raw(cap)
-    latest_any = lambda flag: F.max(F.struct("source_file", flag.alias("flag")))["flag"]
-    per_id = raw.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("_copies"), latest_any(valid).alias("_valid"), latest_any(~valid).alias("_invalid")
-    )
-    unsettled = per_id.filter("_valid AND _invalid").select("transaction_id")
-    slot = F.pmod(F.xxhash64("transaction_id"), F.lit(ID_SLOTS))
-    slots = F.broadcast(unsettled.select(slot.alias("_slot")).distinct())
-    whole = dedupe_transactions(raw.join(slots, slot == F.col("_slot"), "left_semi"))
-    settled = whole.join(unsettled, "transaction_id", "left_semi").agg(F.count_if(valid).alias("_settled"))
-    totals = per_id.agg(
-        F.sum("_copies").alias("records_read"),
+    winner = F.max(F.struct("source_file", *[c for c in REQUIRED_FIELDS if c != "transaction_id"]))
+    kept = raw.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_copies"), winner.alias("_kept")).select("transaction_id", "_copies", "_kept.*")
+    return count_cleaned(kept.select("_copies", is_valid_raw(cap).alias("_valid")))
+
+
+def count_cleaned(deduplicated: DataFrame) -> DataFrame:
+    """The cleaning counters of deduplicated rows that hold their number of ``_copies`` and whether they are ``_valid``."""
+    totals = deduplicated.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("records_read"),
         F.count(F.lit(1)).alias("_deduped"),
-        F.count_if(F.expr("_valid AND NOT _invalid")).alias("_clear"),
+        F.count_if("_valid").alias("records_after_cleaning"),
     )
-    totals = totals.crossJoin(settled).withColumn("records_after_cleaning", F.col("_clear") + F.col("_settled"))
     return totals.select(
-        F.coalesce(F.col("records_read"), F.lit(0)).cast("long").alias("records_read"),
-        (F.coalesce(F.col("records_read"), F.lit(0)) - F.col("_deduped")).cast("long").alias("duplicates_removed"),
-        (F.col("_deduped") - F.col("records_after_cleaning")).cast("long").alias("invalid_records"),
-        F.col("records_after_cleaning").cast("long"),
+        "records_read",
+        (F.col("records_read") - F.col("_deduped")).alias("duplicates_removed"),
+        (F.col("_deduped") - F.col("records_after_cleaning")).alias("invalid_records"),
+        "records_after_cleaning",
     )
 
 

@@ -63,7 +63,7 @@ class Layout:
 
 def stage_deduplicated(raw: DataFrame, path: str) -> DataFrame:
     """Write one row per transaction id (the kept copy, its copy count and validity) and read it back."""
-    winner = cleaning._winner_struct(raw, "transaction_id", "source_file")
+    winner = F.struct(*cleaning.copy_order(raw.columns))
     per_id = raw.groupBy("transaction_id").agg(F.max(winner).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
     staged = per_id.select(
         *[F.col("transaction_id") if c == "transaction_id" else F.col(f"_kept.{c}").alias(c) for c in FEED_COLUMNS],
@@ -73,21 +73,6 @@ def stage_deduplicated(raw: DataFrame, path: str) -> DataFrame:
     return raw.sparkSession.read.parquet(path)
 
 
-def stats_of_stage(staged: DataFrame) -> DataFrame:
-    """The cleaning counters from a staged, deduplicated table."""
-    totals = staged.agg(
-        F.sum("_copies").alias("records_read"),
-        F.count(F.lit(1)).alias("_deduped"),
-        F.count_if("_valid").alias("records_after_cleaning"),
-    )
-    return totals.select(
-        F.coalesce(F.col("records_read"), F.lit(0)).cast("long").alias("records_read"),
-        (F.coalesce(F.col("records_read"), F.lit(0)) - F.col("_deduped")).cast("long").alias("duplicates_removed"),
-        (F.col("_deduped") - F.col("records_after_cleaning")).cast("long").alias("invalid_records"),
-        F.col("records_after_cleaning").cast("long"),
-    )
-
-
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """A stored fact with its declared types, partition columns in table order."""
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_SCHEMA.fieldNames())
@@ -173,7 +158,7 @@ def run_etl(spark: SparkSession, source: str, root: str, run_at, fmt: str = "csv
     label = spark.range(1).select(job_id(run_at)).first()[0]
     raw = read_landing(spark, source, fmt)
     staged = stage_deduplicated(raw, layout.staging(label))
-    stats = stats_of_stage(staged).first().asDict()
+    stats = cleaning.count_cleaned(staged).first().asDict()
 
     clean = cleaning.clean_rows(staged.filter("_valid").select(*FEED_COLUMNS))
     write_fact(enrich_transactions(clean, run_at), layout.fact)

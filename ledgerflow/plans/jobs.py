@@ -477,6 +477,21 @@ def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(customer_history(None, read_customer_export(spark, data_dir)), "customers_history")
 
 
+def transaction_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every transaction with the customer and merchant data valid at its time, by year and month, and return it."""
+    from ledgerflow.operators.warehouse import customer_history, merchant_history
+    from ledgerflow.plans import mart
+    from ledgerflow.plans.inputs import read_customer_export, read_merchant_export, read_type_seed
+
+    customers = customer_history(None, read_customer_export(spark, data_dir))
+    merchants = merchant_history(None, read_merchant_export(spark, data_dir))
+    types = read_type_seed(spark, data_dir).dropDuplicates(["transaction_type"])
+    path = f"{new_run_dir(spark, 'mart')}/transaction_mart"
+    wide = mart.transaction_mart(load_risk_fact(spark, data_dir), customers, merchants, types)
+    write_parquet(rebalanced(wide, mart.MART_PARTITIONS), path, partition_by=list(mart.MART_PARTITIONS))
+    return spark.read.parquet(path).select(*mart.MART_COLUMNS)
+
+
 def seed_transaction_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed an empty transaction-type table twice from the seed rows, in place; the second pass adds nothing."""
     from ledgerflow.operators.warehouse import replace_table, seed_transaction_types
@@ -567,6 +582,13 @@ def inject_defects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scheduled batches and models
 
 
+def fraud_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer did before every transaction."""
+    from ledgerflow.operators.behaviour import customer_behaviour
+
+    return customer_behaviour(load_row_fact(spark, data_dir))
+
+
 def nightly_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact and summaries, then run the eighteen reports over the stored tables."""
     from ledgerflow.plans.etl import read_customer_summary, read_fact

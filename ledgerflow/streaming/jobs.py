@@ -253,13 +253,12 @@ def start_ingest(feed_stream: DataFrame, state: str, checkpoint: str, trigger: s
         winners = cleaning.dedupe_transactions(batch)
         earlier = latest_by_key(
             read_batches(spark, f"{state}/latest", _LATEST, before=batch_id).drop(BATCH_COLUMN),
-            ["transaction_id"], ["source_file"],
+            ["transaction_id"], cleaning.copy_order(FEED_COLUMNS),
         )
         both = winners.select(*FEED_COLUMNS, F.lit(0).alias("_old")).unionByName(
             earlier.select(*FEED_COLUMNS, F.lit(1).alias("_old"))
         )
-        best = latest_by_key(both, ["transaction_id"], ["source_file"] + [c for c in FEED_COLUMNS
-                                                                           if c not in ("transaction_id", "source_file")])
+        best = latest_by_key(both, ["transaction_id"], cleaning.copy_order(FEED_COLUMNS))
         changed = best.filter(F.col("_old") == 0).select(*FEED_COLUMNS)
         write_batch(changed, f"{state}/latest", batch_id)
         # Quarantine: batch rows that are not the stored winner, then winners that fail validation.
@@ -280,8 +279,7 @@ def start_ingest(feed_stream: DataFrame, state: str, checkpoint: str, trigger: s
 def current_clean_transactions(spark: SparkSession, state: str) -> DataFrame:
     """The clean table: the latest stored copy of each id, through the cleaning rules."""
     versions = read_batches(spark, f"{state}/latest", _LATEST).drop(BATCH_COLUMN)
-    rest = [c for c in FEED_COLUMNS if c not in ("transaction_id", "source_file")]
-    latest = latest_by_key(versions, ["transaction_id"], ["source_file"] + rest).select(*FEED_COLUMNS)
+    latest = latest_by_key(versions, ["transaction_id"], cleaning.copy_order(FEED_COLUMNS)).select(*FEED_COLUMNS)
     return cleaning.clean_rows(latest)
 
 
