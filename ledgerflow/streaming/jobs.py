@@ -1,8 +1,8 @@
 """Streaming jobs over fact rows or raw landing files.
 
-* :func:`start_kpis` keeps the dashboard figures current: every micro-batch stores its
-  additive partial aggregates and the customer and merchant ids seen for the first time,
-  so exact distinct counts stay exact without a countDistinct over the stream.
+* :func:`start_kpis` keeps the dashboard figures current: every micro-batch adds its rows, and
+  the customers and merchants that Spark's state store sees for the first time, to the
+  totals of the batch before, so distinct counts stay exact and no batch is read twice.
 * :func:`start_hourly_activity` is Spark's own event-time window aggregation with a
   watermark, in update mode; each batch stores the windows it changed.
 * :func:`start_ingest` deduplicates and cleans landing files as they arrive: the latest
@@ -18,7 +18,9 @@ its own output, and the streaming checkpoint records progress for restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,84 +42,106 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: str | None, availab
 # Headline figures
 
 
-_KPI_PARTIALS = T.StructType(
+_KPI_KEYS = ["kind", "status", "transaction_type", "transaction_date"]
+_KPI_TOTALS = {"rows": F.sum, "total": F.sum, "fraud": F.sum, "high_risk": F.sum, "latest": F.max, "oldest": F.min, "last_file": F.max}
+_KPIS = T.StructType(
     [
+        T.StructField("kind", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("transaction_type", T.StringType()),
+        T.StructField("transaction_date", T.DateType()),
         T.StructField("rows", T.LongType()),
-        T.StructField("completed_total", T.DecimalType(25, 2)),
-        T.StructField("completed_rows", T.LongType()),
+        T.StructField("total", T.DecimalType(25, 2)),
         T.StructField("fraud", T.LongType()),
         T.StructField("high_risk", T.LongType()),
         T.StructField("latest", T.TimestampType()),
         T.StructField("oldest", T.TimestampType()),
+        T.StructField("last_file", T.StringType()),
     ]
 )
-_IDS = T.StructType([T.StructField("id", T.StringType())])
-_BY_STATUS = T.StructType(
-    [T.StructField("status", T.StringType()), T.StructField("rows", T.LongType()),
-     T.StructField("total", T.DecimalType(25, 2))]
-)
-_BY_TYPE = T.StructType(
-    [T.StructField("transaction_type", T.StringType()), T.StructField("rows", T.LongType()),
-     T.StructField("total", T.DecimalType(25, 2))]
-)
-_BY_DATE = T.StructType(
-    [T.StructField("transaction_date", T.DateType()), T.StructField("rows", T.LongType()),
-     T.StructField("total", T.DecimalType(25, 2))]
-)
+_TRANSACTION = "transaction"
 
 
-def _kpi_batch(state: str):
+def _first_seen(stream: DataFrame, keys: list[str], **values) -> DataFrame:
+    """The ``keys`` that this micro-batch brings for the first time, with aggregates of their rows so far.
+
+    Spark's state store remembers every key and the time of its first batch, so earlier batches are not
+    read again. A retried batch keeps its time. Rows of a key are combined before they are shuffled.
+    """
+    timed = stream.withColumn("_now", F.current_timestamp())
+    seen = timed.groupBy(*keys).agg(F.min("_now").alias("_since"), *[v.alias(name) for name, v in values.items()])
+    return seen.where(F.col("_since") == F.current_timestamp()).drop("_since")
+
+
+def _kpi_batch(state: str, stored: Callable[[int], None] | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        completed = F.col("status") == "COMPLETED"
-        partial = batch.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(completed, F.col("amount"))).cast("decimal(25,2)").alias("completed_total"),
-            F.count_if(completed).alias("completed_rows"),
-            F.count_if(F.col("is_fraudulent")).alias("fraud"),
-            F.count_if(F.col("is_high_risk")).alias("high_risk"),
-            F.max("transaction_timestamp").alias("latest"),
-            F.min("transaction_timestamp").alias("oldest"),
-        )
-        write_batch(partial, f"{state}/partials", batch_id)
-        for column, folder in (("customer_id", "customers"), ("merchant_id", "merchants")):
-            seen = read_batches(spark, f"{state}/{folder}", _IDS, before=batch_id).select("id")
-            new = batch.select(F.col(column).alias("id")).filter(F.col("id").isNotNull()).distinct()
-            write_batch(new.join(seen, "id", "left_anti"), f"{state}/{folder}", batch_id)
-        money = F.sum("amount").cast("decimal(25,2)").alias("total")
-        write_batch(batch.groupBy("status").agg(F.count(F.lit(1)).alias("rows"), money), f"{state}/by_status", batch_id)
-        write_batch(batch.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("rows"), money),
-                    f"{state}/by_type", batch_id)
-        write_batch(batch.filter(F.col("transaction_date").isNotNull()).groupBy("transaction_date")
-                    .agg(F.count(F.lit(1)).alias("rows"), money), f"{state}/by_date", batch_id)
+        totals = batch.select(*_KPIS.fieldNames())
+        if batch_id:
+            before = batch.sparkSession.read.schema(_KPIS).parquet(f"{state}/totals/{BATCH_COLUMN}={batch_id - 1}")
+            totals = totals.unionByName(before)
+        merged = totals.groupBy(*_KPI_KEYS).agg(*[add(name).alias(name) for name, add in _KPI_TOTALS.items()])
+        write_batch(merged.select(*[F.col(f.name).cast(f.dataType) for f in _KPIS.fields]), f"{state}/totals", batch_id)
+        if stored:
+            stored(batch_id)
 
     return handle
 
 
 def start_kpis(fact_stream: DataFrame, state: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-               available_now: bool = False) -> StreamingQuery:
-    """Keep the headline KPIs and the status, type and daily breakdowns current."""
-    return _start(fact_stream, _kpi_batch(state), checkpoint, trigger, available_now)
+               available_now: bool = False, stored: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Keep the headline KPIs and the status, type and daily breakdowns current.
+
+    Each batch stores the totals after it: those of the batch before, plus its own rows. So a batch reads its own
+    rows and one small table, however many came before, and the figures of every batch stay readable.
+    ``stored`` is called with a batch's number once its totals are written and before its progress is saved.
+    """
+    rows = fact_stream.select(
+        F.lit(_TRANSACTION).alias("kind"), "status", "transaction_type", "transaction_date", F.lit(1).cast("long").alias("rows"),
+        F.col("amount").cast("decimal(25,2)").alias("total"), F.col("is_fraudulent").cast("long").alias("fraud"),
+        F.col("is_high_risk").cast("long").alias("high_risk"), F.col("transaction_timestamp").alias("latest"),
+        F.col("transaction_timestamp").alias("oldest"), F.col("source_file").alias("last_file"),
+    )
+    ids = F.explode(F.array(*[F.struct(F.lit(name).alias("kind"), F.col(name).alias("id")) for name in ("customer_id", "merchant_id")]))
+    ids = fact_stream.select(ids.alias("_id")).select("_id.kind", "_id.id").where("id IS NOT NULL")
+    new = _first_seen(ids, ["kind", "id"]).select("kind", F.lit(1).cast("long").alias("rows"))
+    both = rows.unionByName(new, allowMissingColumns=True)
+    return _start(both, _kpi_batch(state, stored), checkpoint, trigger, available_now, output_mode="update")
+
+
+def _kpi_totals(spark: SparkSession, state: str) -> DataFrame:
+    """The totals after the last stored batch."""
+    batches = read_batches(spark, f"{state}/totals", _KPIS)
+    last = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    return batches.where(F.col(BATCH_COLUMN) == F.lit(last))
+
+
+def kpi_history(spark: SparkSession, state: str) -> DataFrame:
+    """The KPI row after every stored batch, with ``batch_id`` and ``last_file``, the greatest landing file so far."""
+    return _kpi_rows(read_batches(spark, f"{state}/totals", _KPIS).groupBy(BATCH_COLUMN), BATCH_COLUMN, "last_file")
 
 
 def current_kpis(spark: SparkSession, state: str) -> DataFrame:
     """The KPI row over every batch stored so far."""
-    p = read_batches(spark, f"{state}/partials", _KPI_PARTIALS)
-    totals = p.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_transactions"),
-        F.sum("completed_total").alias("_completed_total"),
-        F.coalesce(F.sum("completed_rows"), F.lit(0)).alias("_completed_rows"),
-        F.coalesce(F.sum("fraud"), F.lit(0)).cast("long").alias("fraud_count"),
-        F.coalesce(F.sum("high_risk"), F.lit(0)).cast("long").alias("high_risk_count"),
+    return _kpi_rows(_kpi_totals(spark, state).groupBy())
+
+
+def _kpi_rows(groups: GroupedData, *others: str) -> DataFrame:
+    transaction, completed = F.col("kind") == _TRANSACTION, F.col("status") == "COMPLETED"
+    count = lambda value, where: F.coalesce(F.sum(F.when(where, F.col(value))), F.lit(0)).cast("long")
+    totals = groups.agg(
+        count("rows", transaction).alias("total_transactions"),
+        F.sum(F.when(completed, F.col("total"))).alias("_completed_total"),
+        count("rows", completed).alias("_completed_rows"),
+        count("fraud", transaction).alias("fraud_count"),
+        count("high_risk", transaction).alias("high_risk_count"),
         F.max("latest").alias("latest_transaction"),
         F.min("oldest").alias("oldest_transaction"),
+        count("rows", F.col("kind") == "customer_id").alias("unique_customers"),
+        count("rows", F.col("kind") == "merchant_id").alias("unique_merchants"),
+        F.max("last_file").alias("last_file"),
     )
-    customers = read_batches(spark, f"{state}/customers", _IDS).agg(F.count(F.lit(1)).alias("unique_customers"))
-    merchants = read_batches(spark, f"{state}/merchants", _IDS).agg(F.count(F.lit(1)).alias("unique_merchants"))
-    distinct = customers.select(F.lit(1).alias("_k"), "unique_customers").join(
-        merchants.select(F.lit(1).alias("_k"), "unique_merchants"), "_k"
-    )
-    return totals.select(F.lit(1).alias("_k"), "*").join(distinct, "_k").select(
+    return totals.select(
+        *others,
         "total_transactions",
         F.col("_completed_total").cast("decimal(15,2)").alias("total_amount"),
         mean_to_cents("_completed_total", "_completed_rows").cast("decimal(10,2)").alias("avg_amount"),
@@ -125,37 +149,28 @@ def current_kpis(spark: SparkSession, state: str) -> DataFrame:
         "high_risk_count",
         "latest_transaction",
         "oldest_transaction",
-        F.col("unique_customers").cast("long"),
-        F.col("unique_merchants").cast("long"),
+        "unique_customers",
+        "unique_merchants",
     )
 
 
+def _volume_by(spark: SparkSession, state: str, column: str) -> DataFrame:
+    rows = _kpi_totals(spark, state).where(F.col("kind") == _TRANSACTION)
+    return rows.groupBy(column).agg(F.sum("rows").cast("long").alias("count"), F.sum("total").cast("decimal(25,2)").alias("total_amount"))
+
+
 def current_volume_by_status(spark: SparkSession, state: str) -> DataFrame:
-    return (
-        read_batches(spark, f"{state}/by_status", _BY_STATUS)
-        .groupBy("status")
-        .agg(F.sum("rows").cast("long").alias("count"), F.sum("total").cast("decimal(25,2)").alias("total_amount"))
-        .orderBy(F.col("count").desc(), "status")
-    )
+    return _volume_by(spark, state, "status").orderBy(F.col("count").desc(), "status")
 
 
 def current_volume_by_type(spark: SparkSession, state: str) -> DataFrame:
-    agg = read_batches(spark, f"{state}/by_type", _BY_TYPE).groupBy("transaction_type").agg(
-        F.sum("rows").cast("long").alias("count"), F.sum("total").alias("_total")
-    )
-    return agg.select(
-        "transaction_type", "count", mean_to_cents("_total", "count").cast("decimal(10,2)").alias("avg_amount")
-    ).orderBy(F.col("count").desc(), "transaction_type")
+    mean = mean_to_cents("total_amount", "count").cast("decimal(10,2)").alias("avg_amount")
+    return _volume_by(spark, state, "transaction_type").select("transaction_type", "count", mean).orderBy(F.col("count").desc(), "transaction_type")
 
 
 def current_recent_daily_volume(spark: SparkSession, state: str, n: int = 7) -> DataFrame:
-    return (
-        read_batches(spark, f"{state}/by_date", _BY_DATE)
-        .groupBy("transaction_date")
-        .agg(F.sum("rows").cast("long").alias("count"), F.sum("total").cast("decimal(25,2)").alias("total"))
-        .orderBy(F.col("transaction_date").desc())
-        .limit(n)
-    )
+    days = _volume_by(spark, state, "transaction_date").where("transaction_date IS NOT NULL").withColumnRenamed("total_amount", "total")
+    return days.orderBy(F.col("transaction_date").desc()).limit(n)
 
 
 # Hourly activity
@@ -304,19 +319,18 @@ _ALERTS = T.StructType(
 
 def start_fraud_alerts(feed_stream: DataFrame, state: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                        available_now: bool = False) -> StreamingQuery:
-    """Append one alert per transaction id, from its first valid fraudulent copy to land."""
+    """Append one alert per transaction id, from its first valid fraudulent copy to land.
+
+    Only ids with an alert are remembered, in Spark's state store; earlier alerts are not read again.
+    """
+    fields = [f.name for f in _ALERTS.fields if f.name not in ("transaction_id", "source_file")]
+    valid = cleaning.clean_rows(feed_stream).filter(F.col("is_fraudulent"))
+    new = _first_seen(valid, ["transaction_id"], alert=F.min(F.struct("source_file", *fields)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = cleaning.clean_rows(batch).filter(F.col("is_fraudulent"))
-        fields = [f.name for f in _ALERTS.fields if f.name not in ("transaction_id", "source_file")]
-        first = valid.groupBy("transaction_id").agg(F.min(F.struct("source_file", *fields)).alias("_a")).select(
-            "transaction_id", *[F.col(f"_a.{c}").alias(c) for c in fields], F.col("_a.source_file").alias("source_file")
-        )
-        raised = read_batches(spark, f"{state}/alerts", _ALERTS, before=batch_id).select("transaction_id")
-        write_batch(first.join(raised, "transaction_id", "left_anti"), f"{state}/alerts", batch_id)
+        write_batch(batch, f"{state}/alerts", batch_id)
 
-    return _start(feed_stream, handle, checkpoint, trigger, available_now)
+    return _start(new.select("transaction_id", "alert.*").select(*_ALERTS.fieldNames()), handle, checkpoint, trigger, available_now, output_mode="update")
 
 
 def current_fraud_alerts(spark: SparkSession, state: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Incremental loading and the streaming jobs against their batch answers."""
 
 import datetime as dt
+import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, summaries
@@ -66,6 +69,46 @@ def test_stream_kpis_equal_batch(spark, data_root):
     assert same_rows(streams.current_recent_daily_volume(spark, state), metrics.recent_daily_volume(fact))
 
 
+def months_of(table):
+    """The rows of each landing month, in ascending order."""
+    month = F.regexp_extract("source_file", r"(\d{6})", 1)
+    for name in sorted(r[0] for r in table.select(month).distinct().collect()):
+        yield name, table.where(month == name)
+
+
+@pytest.mark.parametrize("breaks", [{2}, {0, 1, 4}])
+def test_stream_kpis_survive_breaks(spark, data_root, breaks):
+    """A stream that breaks off in mid-batch goes on from its saved progress; a batch reads only the totals of the one before."""
+    root = new_run_dir(spark, "test-restart")
+    load_fact(spark, f"{data_root}/sf0.001")[0].write.parquet(f"{root}/fact")
+    fact = spark.read.parquet(f"{root}/fact")
+    seen, left = None, set(breaks)
+
+    def break_off(batch_id):
+        if batch_id in left:
+            left.remove(batch_id)
+            raise RuntimeError("planned break")
+
+    for batch, (month, rows) in enumerate(months_of(fact)):
+        rows.write.mode("append").parquet(f"{root}/landing")
+        for expect_break in ([True, False] if batch in breaks else [False]):
+            stream = spark.readStream.schema(FACT_SCHEMA).parquet(f"{root}/landing")
+            query = streams.start_kpis(stream, f"{root}/state", f"{root}/checkpoint", available_now=True, stored=break_off)
+            if expect_break:
+                with pytest.raises(StreamingQueryException, match="planned break"):
+                    query.awaitTermination()
+            else:
+                query.awaitTermination()
+        seen = rows if seen is None else seen.union(rows)
+        if batch in (1, 2, 5):
+            assert same_rows(streams.current_kpis(spark, f"{root}/state"), metrics.transaction_kpis(seen))
+        if batch:
+            # The test's own copy of an older batch: nothing may need it any more.
+            shutil.rmtree(f"{root}/state/totals/batch_id={batch - 1}".removeprefix("file:"))
+    assert not left
+    assert same_rows(streams.current_kpis(spark, f"{root}/state"), metrics.transaction_kpis(fact))
+
+
 def test_stream_customer_summary_equals_batch(spark, data_root):
     fact, _ = load_fact(spark, f"{data_root}/sf0.001")
     state = replay(spark, fact, FACT_SCHEMA, streams.start_customer_daily_summary)
