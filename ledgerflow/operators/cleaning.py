@@ -91,9 +91,12 @@ def clean_rows(deduped: DataFrame, cap: float = AMOUNT_CAP) -> DataFrame:
     """Validation, parsing, defaults and the money type, applied to already deduplicated rows."""
     out = require_fields(deduped)
     out = parse_temporal(out)
-    out = keep_valid_amounts(out, cap)
-    out = fill_defaults(out)
-    return out.withColumn("amount", to_money("amount"))
+    return finish_rows(keep_valid_amounts(out, cap))
+
+
+def finish_rows(valid: DataFrame) -> DataFrame:
+    """Defaults and the money type, for valid rows with parsed dates and times."""
+    return fill_defaults(valid).withColumn("amount", to_money("amount"))
 
 
 def clean_transactions(raw: DataFrame, cap: float = AMOUNT_CAP) -> DataFrame:

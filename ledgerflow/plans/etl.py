@@ -1,12 +1,13 @@
 """The batch job: landing files in, partitioned fact and daily summaries out.
 
-A run reads the landing files with the declared schema, deduplicates once and stages the
-kept copies (with their copy counts and validity) as a table in the run's folder. The stage
+A run reads the landing files with the declared schema, deduplicates once and stores the
+kept copies (with their copy counts and validity) in the ranges that the running totals need. That
 cuts the lineage: the counters come from one narrow aggregate over it, and the enrichment's
 branches re-read files instead of recomputing the deduplicating shuffle, so a lost
 executor costs a re-read, not a rerun. The fact is written by year/month/day after a
 rebalance on those columns, which gives each day few, evenly sized files even when one
-day is much larger than the others; the summaries are computed from the written fact.
+day is much larger than the others. The stored copies are then removed, and the summaries
+are computed from the written fact.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import job_id
 from ledgerflow.operators import cleaning, summaries
-from ledgerflow.operators.enrichment import enrich_transactions
+from ledgerflow.operators.enrichment import enrich_transactions, stage_in_pieces
 from ledgerflow.schemas import FACT_SCHEMA, FEED_COLUMNS
+from ledgerflow.session import new_run_dir, working_tables
 from ledgerflow.sources.files import check_format, read_landing, rebalanced, write_csv, write_json, write_parquet
 
 log = logging.getLogger(__name__)
@@ -57,20 +59,16 @@ class Layout:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    def staging(self, run_label: str) -> str:
-        return f"{self.root}/_staging/{run_label}"
 
+def stage_deduplicated(raw: DataFrame) -> DataFrame:
+    """One row per transaction id, stored in ranges of customer, day and time.
 
-def stage_deduplicated(raw: DataFrame, path: str) -> DataFrame:
-    """Write one row per transaction id (the kept copy, its copy count and validity) and read it back."""
+    It is the copy that stays, with parsed dates and times, its number of ``_copies`` and whether it is ``_valid``.
+    """
     winner = F.struct(*cleaning.copy_order(raw.columns))
     per_id = raw.groupBy("transaction_id").agg(F.max(winner).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
-    staged = per_id.select(
-        *[F.col("transaction_id") if c == "transaction_id" else F.col(f"_kept.{c}").alias(c) for c in FEED_COLUMNS],
-        "_copies",
-    ).withColumn("_valid", cleaning.is_valid_raw())
-    staged.write.mode("overwrite").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    kept = [F.col("transaction_id") if c == "transaction_id" else F.col(f"_kept.{c}").alias(c) for c in FEED_COLUMNS]
+    return stage_in_pieces(cleaning.parse_temporal(per_id.select(*kept, "_copies").withColumn("_valid", cleaning.is_valid_raw())))
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -93,11 +91,12 @@ def month_key() -> Column:
     return F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(-1))
 
 
-def replace_partitions(new: DataFrame, path: str, partition_by: tuple[str, ...], scope: Column) -> None:
+def replace_partitions(new: DataFrame, path: str, partition_by: tuple[str, ...], scope: Column, source: DataFrame | None = None) -> None:
     """Make the stored partitions for which ``scope`` holds equal to ``new``, those without new rows included.
 
     A dynamic overwrite only replaces partitions that get rows. The others in scope get a file without
     rows in place of theirs. ``scope`` is a condition on the partition columns, so only their folders are read.
+    ``source`` has rows for the same partitions as ``new`` and is cheaper to list them from.
     """
     spark = new.sparkSession
     try:
@@ -106,7 +105,7 @@ def replace_partitions(new: DataFrame, path: str, partition_by: tuple[str, ...],
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         stored = None
-    emptied = stored.where(scope).select(*partition_by).subtract(new.select(*partition_by)).collect() if stored else []
+    emptied = stored.where(scope).select(*partition_by).subtract((source or new).select(*partition_by)).collect() if stored else []
     write_parquet(rebalanced(new, partition_by), path, partition_by=list(partition_by))
     for row in emptied:
         folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in partition_by)
@@ -130,10 +129,10 @@ def refresh_summaries(spark: SparkSession, layout: Layout, days: list[int]) -> N
     stored = read_fact(spark, layout.fact)
     dates = [dt.date(1970, 1, 1) + dt.timedelta(days=d) for d in days if d != NO_DAY]
     in_months = month_key().isin(sorted({d.year * 12 + d.month for d in dates} | ({-1} if NO_DAY in days else set())))
-    customer = summaries.customer_daily_summary(stored.where(in_months))
-    replace_partitions(customer, layout.customer_summary, CUSTOMER_SUMMARY_PARTITIONS, in_months)
-    merchant = summaries.merchant_daily_summary(stored.where(on_days(days)))
-    replace_partitions(merchant, layout.merchant_summary, MERCHANT_SUMMARY_PARTITIONS, day_key("transaction_date").isin(days))
+    months, rows = stored.where(in_months), stored.where(on_days(days))
+    replace_partitions(summaries.customer_daily_summary(months), layout.customer_summary, CUSTOMER_SUMMARY_PARTITIONS, in_months, months)
+    in_days = day_key("transaction_date").isin(days)
+    replace_partitions(summaries.merchant_daily_summary(rows), layout.merchant_summary, MERCHANT_SUMMARY_PARTITIONS, in_days, rows)
 
 
 def read_customer_summary(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -156,13 +155,12 @@ def run_etl(spark: SparkSession, source: str, root: str, run_at, fmt: str = "csv
     started = time.perf_counter()
     layout = Layout(root)
     label = spark.range(1).select(job_id(run_at)).first()[0]
-    raw = read_landing(spark, source, fmt)
-    staged = stage_deduplicated(raw, layout.staging(label))
-    stats = cleaning.count_cleaned(staged).first().asDict()
-
-    clean = cleaning.clean_rows(staged.filter("_valid").select(*FEED_COLUMNS))
-    write_fact(enrich_transactions(clean, run_at), layout.fact)
-    days = [row[0] for row in clean.select(day_key("transaction_date")).distinct().collect()]
+    with working_tables(spark):
+        staged = stage_deduplicated(read_landing(spark, source, fmt))
+        stats = cleaning.count_cleaned(staged).first().asDict()
+        clean = cleaning.finish_rows(staged.where("_valid").drop("_copies", "_valid"))
+        write_fact(enrich_transactions(clean, run_at), layout.fact)
+        days = [row[0] for row in clean.select(day_key("transaction_date")).distinct().collect()]
     fact = read_fact(spark, layout.fact).where(on_days(days))
     written = fact.count()
     if with_summaries:
@@ -203,10 +201,10 @@ def rerun_dates(spark: SparkSession, source: str, root: str, dates, run_at, fmt:
     copies = feed.join(ids, feed["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
     days = [(dt.date.fromisoformat(t) - dt.date(1970, 1, 1)).days for t in texts]
     clean = cleaning.clean_transactions(copies).filter(day_key("transaction_date").isin(days))
-    label = spark.range(1).select(job_id(run_at)).first()[0]
-    staging = f"{layout.staging(label)}/rerun"
-    enrich_transactions(clean, run_at).write.mode("overwrite").parquet(staging)
-    replace_days(spark.read.schema(FACT_SCHEMA).parquet(staging).select(*FACT_SCHEMA.fieldNames()), layout, days)
+    with working_tables(spark):
+        staging = new_run_dir(spark, "rerun")
+        enrich_transactions(clean, run_at).write.parquet(staging)
+        replace_days(read_fact(spark, staging), layout, days)
     return read_fact(spark, layout.fact)
 
 

@@ -552,6 +552,14 @@ def incremental_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_incrementally(spark, feed, root, clock.run_at, per_batch)
 
 
+def load_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed month by month into fresh tables and return the log of the runs."""
+    from ledgerflow.plans.run_log import load_by_month
+
+    feed = read_feed(spark, data_dir)
+    return load_by_month(spark, feed, new_run_dir(spark, "monthly_loads"), feed_clock(feed).run_at)
+
+
 # Load-test tables
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -51,9 +54,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Where the present block's working tables go; see :func:`working_tables`.
+_working: ContextVar[str | None] = ContextVar("working", default=None)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{(_working.get() or checkpoint_root(spark)).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[str]:
+    """Collect the run folders that are made inside the block in one folder, and remove it at the end.
+
+    For jobs that store their result elsewhere: nothing that is read later may depend on these tables.
+    """
+    folder = new_run_dir(spark, "working")
+    outer = _working.set(folder)
+    try:
+        yield folder
+    finally:
+        _working.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
