@@ -560,6 +560,23 @@ def load_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_by_month(spark, feed, new_run_dir(spark, "monthly_loads"), feed_clock(feed).run_at)
 
 
+def backup_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the fact, both summaries and the three dimensions, restore them elsewhere and compare."""
+    from ledgerflow.plans import backup
+
+    layout, _, clock = _etl_layout(spark, data_dir)
+    stored = {
+        "transactions_fact": spark.read.parquet(layout.fact),
+        "daily_transaction_summary": spark.read.parquet(layout.customer_summary),
+        "merchant_daily_summary": spark.read.parquet(layout.merchant_summary),
+        "customers_dim": load_customer_dim_job(spark, data_dir),
+        "merchants_dim": load_merchant_dim_job(spark, data_dir),
+        "transaction_types_dim": seed_transaction_types_job(spark, data_dir),
+    }
+    folder = backup.back_up(stored, f"{layout.root}/backups", clock.run_at)
+    return backup.compare_tables(stored, backup.restore(spark, folder, f"{layout.root}/restored"))
+
+
 # Load-test tables
 
 
