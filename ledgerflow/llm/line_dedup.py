@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerflow.llm.ranks import rank_rows
 from ledgerflow.llm.text import WORD, limit_arrow_rows, split_by_ids, stage, utf8
 
 #: Lines to a window.
@@ -165,10 +166,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``removed_lines`` holds the ascending positions, from 0, of lines that went whole; a line that lost
     a part stays with the rest. Blank lines alone are no passage. A NULL text stays NULL with 0 lines; a
-    NULL ``doc_id`` sorts first. Rows that share a ``doc_id`` count as one document's: what is removed
-    from one goes from all. Other columns are ignored; an empty table gives an empty result.
+    NULL ``doc_id`` sorts first. Rows that share a ``doc_id`` are documents of their own, in the order of
+    their texts. Other columns are ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        numbered = stage(rank_rows(rows.withColumn("table", F.lit("")), "table", ["doc_id", "text"]).select("doc_id", "rank", "text"), "rows")
+        found = drop_repeated_lines(numbered.select(F.col("rank").alias("doc_id"), "text")).withColumnRenamed("doc_id", "rank")
+        return numbered.select("doc_id", "rank").join(found, "rank").drop("rank")
     found = stage(repeated_passages(rows).withColumnRenamed("doc_id", "from_id"), "lines")
     touched, rest = split_by_ids(rows, found)
     joined = touched.join(found, touched["doc_id"].eqNullSafe(found["from_id"]), "left").select("doc_id", "text", "lines", "runs")

@@ -66,18 +66,20 @@ def distances(points: np.ndarray, point: np.uint64) -> np.ndarray:
 def build_tree(sample: np.ndarray, leaf: int, max_bits: int) -> list[tuple[int, int, int, int]]:
     """Vantage-point tree as ``(point, radius, inside, outside)`` nodes; a child below 0 is shard ``-child - 1``."""
     nodes: list[tuple[int, int, int, int]] = []
-    shards = 0
+    shards, rng = 0, np.random.default_rng(1)
 
     def grow(points: np.ndarray) -> int:
         nonlocal shards
         if len(points) > leaf:
-            away = distances(points, points[0])
+            #: A point of its own for each node: seen from the parent's, all points inside its ball are about as far away.
+            point = points[rng.integers(len(points))]
+            away = distances(points, point)
             radius = int(np.median(away))
             inside, outside = points[away <= radius + max_bits], points[away > radius]
             if 0 < len(outside) and len(inside) <= PRUNED * len(points):
                 at = len(nodes)
                 nodes.append((0, 0, 0, 0))
-                nodes[at] = (int(points[0]), radius, grow(points[away <= radius]), grow(outside))
+                nodes[at] = (int(point), radius, grow(points[away <= radius]), grow(outside))
                 return at
         shards += 1
         return -shards
@@ -168,7 +170,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     than the two are ignored. An empty table gives an empty result.
 
     Equal fingerprints are one point of the search, so copies never form pairs. The tree is fitted on
-    at most ``MAX_SAMPLE`` fingerprints; the search is exact whatever the tree.
+    at most ``MAX_SAMPLE`` fingerprints; the search is exact whatever the tree. From about 33 million distinct
+    fingerprints on, it has some 20,000 shards, and these grow with the table: a task holds about 3 million for 10 billion.
     """
     spark = docs.sparkSession
     prints = stage(add_simhash(docs, shingle), "simhash")

@@ -106,6 +106,17 @@ def test_close_groups_in_any_density(dense, monkeypatch):
         assert all(held[i] & held[j] for j in np.flatnonzero(np.bitwise_count(points ^ point) <= 2))
 
 
+def test_no_shard_holds_most_fingerprints():
+    points = np.random.default_rng(8).integers(0, 2**64, 1_000_000, dtype=np.uint64)
+    nodes = simhash.build_tree(points[: len(points) // simhash.SHARD_ROWS * simhash.SHARD_SAMPLE], simhash.SHARD_SAMPLE, 2)
+    index, shard = simhash.shards_of(points, nodes, 2)
+    assert np.bincount(shard).max() < 0.1 * len(points)
+    assert len(index) < 8 * len(points)
+    close = points ^ np.uint64(0b1001)
+    both = [set(zip(*map(np.ndarray.tolist, simhash.shards_of(some[:2000], nodes, 2)))) for some in (points, close)]
+    assert {i for i, _ in both[0] & both[1]} == set(range(2000))
+
+
 def test_near_duplicates(docs, empty, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_ROWS", 4)
     monkeypatch.setattr(simhash, "SHARD_SAMPLE", 2)
@@ -134,6 +145,15 @@ def test_line_dedup(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_unique_text_stays_where_documents_share_an_id(spark):
+    """Made-up lines; one of two documents with id 7 repeats an earlier text, the other does not."""
+    rows = [(1, "a b\nc d\ne f"), (7, "a b\nc d\ne f"), (7, "g h\ni j\nk l"), (None, "a b\nc d\ne f"), (None, "m\nn\no")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    #: Without an id comes first, so its copy is the one that stays.
+    expected = [(1, ""), (7, ""), (7, "g h\ni j\nk l"), (None, "a b\nc d\ne f"), (None, "m\nn\no")]
+    assert sorted(map(str, [(r.doc_id, r.text) for r in found])) == sorted(map(str, expected))
+
+
 def test_long_passages_go_wherever_they_start(spark):
     """Numbered words made up for the test, so that every run is unique unless copied."""
     own = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
