@@ -298,6 +298,14 @@ def daily_active_customers_approx_job(spark: SparkSession, data_dir: str) -> Dat
     return metrics.daily_active_customers_approx(load_row_fact(spark, data_dir, []))
 
 
+def rolling_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row of sums and sketches for each day, and answer the latest week, month and year of every date from them."""
+    from ledgerflow.operators.rolling import daily_sketches, rolling_activity
+    from ledgerflow.plans.inputs import stage
+
+    return rolling_activity(stage(daily_sketches(load_row_fact(spark, data_dir, ["merchant_id", "processing_time_ms"])), "daily_activity"))
+
+
 def service_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each channel's day with the week before and add the alerts to the alert table."""
     fact = load_row_fact(spark, data_dir, ["channel", "status", "is_fraudulent", "processing_time_ms"])
@@ -560,6 +568,18 @@ def load_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_by_month(spark, feed, new_run_dir(spark, "monthly_loads"), feed_clock(feed).run_at)
 
 
+def customer_lookup_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by customer and tell what a lookup of each customer has to read."""
+    from ledgerflow.plans.inputs import stage
+    from ledgerflow.session import working_tables
+    from ledgerflow.sources.customer_table import lookup_costs, write_by_customer
+
+    path = f"{new_run_dir(spark, 'lookup')}/transactions_by_customer"
+    with working_tables(spark):
+        write_by_customer(stage(load_fact(spark, data_dir)[0], "fact"), path)
+    return lookup_costs(spark, path)
+
+
 def backup_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the fact, both summaries and the three dimensions, restore them elsewhere and compare."""
     from ledgerflow.plans import backup
