@@ -104,6 +104,16 @@ def clean_transactions(raw: DataFrame, cap: float = AMOUNT_CAP) -> DataFrame:
     return clean_rows(dedupe_transactions(raw), cap)
 
 
+def clean_copies(raw: DataFrame, some: DataFrame) -> DataFrame:
+    """The clean rows of those transactions that have a copy in ``some``, rows of ``raw``.
+
+    Only the ids of ``some`` are read for it, and only copies of these transactions are deduplicated. The copy that
+    stays may itself not be in ``some``.
+    """
+    ids = some.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    return clean_transactions(raw.join(ids, "transaction_id", "left_semi"))
+
+
 def is_valid_raw(cap: float = AMOUNT_CAP) -> Column:
     """True when a deduplicated raw row survives every cleaning rule."""
     cond = amount_in_range(cap)

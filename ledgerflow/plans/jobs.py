@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import parse_date
 from ledgerflow.operators import cleaning, enrichment, summaries
 from ledgerflow.plans import metrics, reports
+from ledgerflow.plans.etl import day_key
 from ledgerflow.plans.inputs import feed_clock, load_fact, load_risk_fact, load_row_fact, read_feed
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.files import rebalanced, write_parquet
@@ -245,7 +247,14 @@ def top_customers_gross_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fraud_alerts(load_fact(spark, data_dir)[0])
+    """All fact rows labelled fraudulent. Only the customer-days with such a row are staged and windowed."""
+    raw = read_feed(spark, data_dir)
+    frauds = reports.fraud_alerts(cleaning.clean_copies(raw, raw.where("is_fraudulent")))
+    days = frauds.select(F.col("customer_id").alias("_customer"), day_key("transaction_date").alias("_day")).distinct()
+    on_days = lambda date: (F.col("customer_id") == F.col("_customer")) & (day_key(date) == F.col("_day"))
+    near = cleaning.clean_copies(raw, raw.join(days, on_days(parse_date("transaction_date")), "left_semi"))
+    whole_days = near.join(days, on_days("transaction_date"), "left_semi")
+    return reports.fraud_alerts(enrichment.enrich_transactions(whole_days, feed_clock(raw).run_at))
 
 
 def daily_volume_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,9 +270,9 @@ def overall_fraud_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One customer's fact rows. Only that customer's clean rows are staged and windowed."""
+    """One customer's fact rows. Only copies of that customer's transactions are deduplicated, staged and windowed."""
     raw = read_feed(spark, data_dir)
-    own = reports.customer_transactions(cleaning.clean_transactions(raw), LOOKUP_CUSTOMER)
+    own = reports.customer_transactions(cleaning.clean_copies(raw, raw.where(F.col("customer_id") == LOOKUP_CUSTOMER)), LOOKUP_CUSTOMER)
     return enrichment.enrich_transactions(own, feed_clock(raw).run_at)
 
 
@@ -307,10 +316,10 @@ def rolling_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each channel's day with the week before and add the alerts to the alert table."""
+    """Compare each channel's day with the week before and add new alerts to the warehouse's alert table, which lasts."""
     fact = load_row_fact(spark, data_dir, ["channel", "status", "is_fraudulent", "processing_time_ms"])
     found = metrics.service_alerts(fact)
-    metrics.append_alerts(found, f"{new_run_dir(spark, 'monitoring')}/service_alerts")
+    metrics.append_alerts(found, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/service_alerts")
     return found
 
 
