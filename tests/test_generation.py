@@ -60,6 +60,10 @@ def test_defects_keep_rows_and_rates(spark, data_root):
     assert out.select(*key).exceptAll(feed.select(*key)).count() == extra
     assert feed.select(*key).exceptAll(out.select(*key)).count() == 0
     assert inject_defects(feed, 0.01, 0.05, seed=11).exceptAll(out).count() == 0
+    # Without extra copies, the merchant ids that are missing afterwards are those that were blanked.
+    named = feed.where("merchant_id IS NOT NULL").count()
+    blanked = named - inject_defects(feed, 0.0, 0.05, seed=11).where("merchant_id IS NOT NULL").count()
+    assert abs(blanked - 0.05 * named) < 4 * (0.05 * 0.95 * named) ** 0.5
 
 
 def test_fraud_model_scores_and_reloads(spark, data_root, tmp_path):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -115,10 +116,11 @@ def test_stream_customer_summary_equals_batch(spark, data_root):
     assert same_rows(streams.current_customer_daily_summary(spark, state), summaries.customer_daily_summary(fact))
 
 
-def test_stream_hourly_windows_equal_batch(spark, data_root):
+@pytest.mark.parametrize("slide", ["1 hour", "15 minutes"])
+def test_stream_hourly_windows_equal_batch(spark, data_root, slide):
     fact, _ = load_fact(spark, f"{data_root}/sf0.001")
-    state = replay(spark, fact, FACT_SCHEMA, streams.start_hourly_activity)
-    w = F.window("transaction_timestamp", "1 hour")
+    state = replay(spark, fact, FACT_SCHEMA, partial(streams.start_hourly_activity, slide=slide))
+    w = F.window("transaction_timestamp", "1 hour", slide)
     batch = (
         fact.filter(F.col("transaction_timestamp").isNotNull())
         .groupBy(w.alias("w"))
