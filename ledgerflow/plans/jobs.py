@@ -577,6 +577,22 @@ def load_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_by_month(spark, feed, new_run_dir(spark, "monthly_loads"), feed_clock(feed).run_at)
 
 
+def fact_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed month by month and return what each run inserted, updated or deleted in the fact."""
+    from ledgerflow.plans.changes import record_changes
+
+    return record_changes(spark, read_feed(spark, data_dir), new_run_dir(spark, "fact_changes"))
+
+
+def data_lineage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which days the rows of every landing file reached, and return it."""
+    from ledgerflow.plans.lineage import data_lineage
+
+    path = f"{new_run_dir(spark, 'lineage')}/data_lineage"
+    write_parquet(data_lineage(read_feed(spark, data_dir, [])), path)
+    return spark.read.parquet(path)
+
+
 def customer_lookup_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by customer and tell what a lookup of each customer has to read."""
     from ledgerflow.plans.inputs import stage
@@ -643,6 +659,16 @@ def fraud_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_behaviour(load_row_fact(spark, data_dir))
 
 
+def compromised_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose customers suffer fraud elsewhere within 30 days after a visit."""
+    from ledgerflow.operators.compromise import compromised_merchants
+    from ledgerflow.plans.inputs import stage
+
+    columns = ["transaction_timestamp", "merchant_id", "is_fraudulent"]
+    fact = load_row_fact(spark, data_dir, columns).select("customer_id", *columns)
+    return compromised_merchants(stage(fact, "visits"))
+
+
 def nightly_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact and summaries, then run the eighteen reports over the stored tables."""
     from ledgerflow.plans.etl import read_customer_summary, read_fact

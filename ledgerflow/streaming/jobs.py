@@ -27,7 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.columns import mean_double, mean_to_cents
 from ledgerflow.operators import cleaning
+from ledgerflow.plans.incremental import keep_latest, latest_copies
+from ledgerflow.plans.inputs import stage
 from ledgerflow.schemas import FEED_COLUMNS, FEED_SCHEMA
+from ledgerflow.session import working_tables
+from ledgerflow.sources.keyed_table import KeyedTable
 from ledgerflow.streaming.batches import BATCH_COLUMN, latest_by_key, read_batches, write_batch
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -249,7 +253,6 @@ def read_landing_stream(spark: SparkSession, path: str, fmt: str = "parquet", fi
     return df.select(*FEED_COLUMNS)
 
 
-_LATEST = T.StructType(list(FEED_SCHEMA.fields))
 _REJECTED = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
 
 
@@ -258,44 +261,32 @@ def start_ingest(feed_stream: DataFrame, state: str, checkpoint: str, trigger: s
     """Deduplicate and clean landing rows as they arrive.
 
     Each batch keeps, per transaction id, its greatest copy (by landing file, then the
-    other columns) and compares it with the copies stored by earlier batches: the winners
-    are upserted as new versions, and every row that loses or fails validation goes to the
+    other columns) and compares it with the copy stored before, for which only the hash buckets of the
+    batch's ids are read. Winners are upserted, and every row that loses or fails validation goes to the
     quarantine with its reason.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        winners = cleaning.dedupe_transactions(batch)
-        earlier = latest_by_key(
-            read_batches(spark, f"{state}/latest", _LATEST, before=batch_id).drop(BATCH_COLUMN),
-            ["transaction_id"], cleaning.copy_order(FEED_COLUMNS),
-        )
-        both = winners.select(*FEED_COLUMNS, F.lit(0).alias("_old")).unionByName(
-            earlier.select(*FEED_COLUMNS, F.lit(1).alias("_old"))
-        )
-        best = latest_by_key(both, ["transaction_id"], cleaning.copy_order(FEED_COLUMNS))
-        changed = best.filter(F.col("_old") == 0).select(*FEED_COLUMNS)
-        write_batch(changed, f"{state}/latest", batch_id)
-        # Quarantine: batch rows that are not the stored winner, then winners that fail validation.
-        losers = batch.exceptAll(changed).withColumn("reason", F.lit("DUPLICATE"))
-        invalid = changed.withColumn("reason", cleaning.rejection_reason()).filter(F.col("reason").isNotNull())
-        # A valid copy stored earlier and now displaced leaves the clean table: quarantine it too.
-        displaced = (
-            earlier.join(changed.select("transaction_id"), "transaction_id", "left_semi")
-            .filter(cleaning.is_valid_raw())
-            .select(*FEED_COLUMNS)
-            .withColumn("reason", F.lit("DUPLICATE"))
-        )
-        write_batch(losers.unionByName(invalid).unionByName(displaced), f"{state}/quarantine", batch_id)
+        with working_tables(spark):
+            changed, before = keep_latest(latest_copies(spark, state), batch.select(*FEED_COLUMNS), batch_id)
+            # Quarantine: batch rows that are not the stored winner, then winners that fail validation.
+            losers = batch.select(*FEED_COLUMNS).exceptAll(changed.select(*FEED_COLUMNS)).withColumn("reason", F.lit("DUPLICATE"))
+            invalid = changed.withColumn("reason", cleaning.rejection_reason()).filter(F.col("reason").isNotNull())
+            # A valid copy stored earlier and now displaced leaves the clean table: quarantine it too.
+            displaced = (
+                before.join(changed.select("transaction_id"), "transaction_id", "left_semi")
+                .filter(cleaning.is_valid_raw())
+                .withColumn("reason", F.lit("DUPLICATE"))
+            )
+            write_batch(losers.unionByName(invalid).unionByName(displaced), f"{state}/quarantine", batch_id)
 
     return _start(feed_stream, handle, checkpoint, trigger, available_now)
 
 
 def current_clean_transactions(spark: SparkSession, state: str) -> DataFrame:
     """The clean table: the latest stored copy of each id, through the cleaning rules."""
-    versions = read_batches(spark, f"{state}/latest", _LATEST).drop(BATCH_COLUMN)
-    latest = latest_by_key(versions, ["transaction_id"], cleaning.copy_order(FEED_COLUMNS)).select(*FEED_COLUMNS)
-    return cleaning.clean_rows(latest)
+    return cleaning.clean_rows(latest_copies(spark, state).current().select(*FEED_COLUMNS))
 
 
 def current_quarantine(spark: SparkSession, state: str) -> DataFrame:
@@ -340,98 +331,68 @@ def current_fraud_alerts(spark: SparkSession, state: str) -> DataFrame:
 # Customer daily summary
 
 
-_TRIPLES = T.StructType(
+_DAY_TOTALS = {"rows": F.sum, "total": F.sum, "low": F.min, "high": F.max, "merchants": F.sum, "fraud": F.sum, "completed": F.sum, "failed": F.sum}
+_DAYS = T.StructType(
     [
+        T.StructField("day_key", T.StringType()),
         T.StructField("customer_id", T.StringType()),
         T.StructField("transaction_date", T.DateType()),
-        T.StructField("merchant_id", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("total", T.DecimalType(25, 2)),
         T.StructField("low", T.DecimalType(15, 2)),
         T.StructField("high", T.DecimalType(15, 2)),
+        T.StructField("merchants", T.LongType()),
         T.StructField("fraud", T.LongType()),
         T.StructField("completed", T.LongType()),
         T.StructField("failed", T.LongType()),
     ]
 )
-_SUMMARY = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("transaction_date", T.DateType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("transaction_count", T.LongType()),
-        T.StructField("total_amount", T.DecimalType(25, 2)),
-        T.StructField("avg_amount", T.DecimalType(15, 2)),
-        T.StructField("min_amount", T.DecimalType(15, 2)),
-        T.StructField("max_amount", T.DecimalType(15, 2)),
-        T.StructField("unique_merchants", T.LongType()),
-        T.StructField("fraud_count", T.LongType()),
-        T.StructField("completed_count", T.LongType()),
-        T.StructField("failed_count", T.LongType()),
-    ]
-)
+
+
+def _customer_days(spark: SparkSession, state: str) -> KeyedTable:
+    """The totals of every customer-day so far. A day's rows only grow in number, so the greatest row is the latest."""
+    return KeyedTable(spark, f"{state}/days", _DAYS, "day_key", ("rows",))
 
 
 def start_customer_daily_summary(fact_stream: DataFrame, state: str, checkpoint: str,
                                  trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Keep the customer daily summary current as fact rows arrive, late rows included.
 
-    Spark's state store aggregates per (customer, date, merchant), in update mode and
-    without a watermark, so no row is ever dropped. Each batch stores the triples it
-    changed and rewrites the summary rows of the customer-days they belong to, from every
-    stored triple of those days.
+    Each batch adds its rows to the stored totals of their customer-days, for which it reads only the hash buckets of
+    these days. Spark's state store remembers which merchants a customer-day has had, without a
+    watermark, so distinct merchants stay exact and no row is ever dropped.
     """
-    triples = fact_stream.groupBy("customer_id", "transaction_date", "merchant_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("amount").cast("decimal(25,2)").alias("total"),
-        F.min("amount").alias("low"),
-        F.max("amount").alias("high"),
-        F.count_if(F.col("is_fraudulent")).alias("fraud"),
-        F.count_if(F.col("status") == "COMPLETED").alias("completed"),
-        F.count_if(F.col("status") == "FAILED").alias("failed"),
+    date = F.coalesce(F.col("transaction_date").cast("string"), F.lit(""))
+    keyed = fact_stream.withColumn("day_key", F.concat_ws("|", date, "customer_id"))
+    day = ["day_key", "customer_id", "transaction_date"]
+    one = lambda condition: condition.cast("long")
+    rows = keyed.select(
+        *day, F.lit(1).cast("long").alias("rows"), F.col("amount").cast("decimal(25,2)").alias("total"), F.col("amount").alias("low"),
+        F.col("amount").alias("high"), one(F.col("is_fraudulent")).alias("fraud"), one(F.col("status") == "COMPLETED").alias("completed"),
+        one(F.col("status") == "FAILED").alias("failed"),
     )
-    day_key = ["customer_id", "_day"]
-
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn("_day", F.coalesce(F.unix_date("transaction_date"), F.lit(-(2**31))))
+    new = _first_seen(keyed.where("merchant_id IS NOT NULL"), [*day, "merchant_id"]).select(*day, F.lit(1).cast("long").alias("merchants"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, f"{state}/triples", batch_id)
-        touched = keyed(batch).select(*day_key).distinct()
-        versions = keyed(read_batches(spark, f"{state}/triples", _TRIPLES).filter(F.col(BATCH_COLUMN) <= batch_id))
-        relevant = versions.join(touched, day_key, "left_semi").drop("_day")
-        current = latest_by_key(relevant, ["customer_id", "transaction_date", "merchant_id"], [BATCH_COLUMN])
-        summary = current.groupBy("customer_id", "transaction_date").agg(
-            F.sum("rows").alias("transaction_count"),
-            F.sum("total").alias("total_amount"),
-            F.min("low").alias("min_amount"),
-            F.max("high").alias("max_amount"),
-            F.count("merchant_id").alias("unique_merchants"),
-            F.sum("fraud").alias("fraud_count"),
-            F.sum("completed").alias("completed_count"),
-            F.sum("failed").alias("failed_count"),
-        )
-        d = F.col("transaction_date")
-        out = summary.select(
-            "customer_id", "transaction_date", F.year(d).alias("year"), F.month(d).alias("month"),
-            F.dayofmonth(d).alias("day"), F.col("transaction_count").cast("long"),
-            F.col("total_amount").cast("decimal(25,2)"),
-            mean_to_cents("total_amount", "transaction_count").cast("decimal(15,2)").alias("avg_amount"),
-            F.col("min_amount").cast("decimal(15,2)"), F.col("max_amount").cast("decimal(15,2)"),
-            F.col("unique_merchants").cast("long"), F.col("fraud_count").cast("long"),
-            F.col("completed_count").cast("long"), F.col("failed_count").cast("long"),
-        )
-        write_batch(out, f"{state}/summary", batch_id)
+        add_up = lambda totals: totals.groupBy(*day).agg(*[add(name).alias(name) for name, add in _DAY_TOTALS.items()])
+        with working_tables(spark):
+            days = _customer_days(spark, state)
+            added = stage(add_up(batch), "added")
+            totals = add_up(added.unionByName(days.find(added, batch_id)))
+            days.add(totals.select(*[F.col(f.name).cast(f.dataType) for f in _DAYS.fields]), batch_id)
 
-    return _start(triples, handle, checkpoint, trigger, available_now, output_mode="update")
+    return _start(rows.unionByName(new, allowMissingColumns=True), handle, checkpoint, trigger, available_now, output_mode="update")
 
 
 def current_customer_daily_summary(spark: SparkSession, state: str) -> DataFrame:
-    """The stored summary: the latest version of each customer-day."""
-    versions = read_batches(spark, f"{state}/summary", _SUMMARY)
-    day = F.coalesce(F.unix_date("transaction_date"), F.lit(-(2**31)))
-    latest = latest_by_key(versions.withColumn("_day", day), ["customer_id", "_day"], [BATCH_COLUMN])
-    return latest.select(*_SUMMARY.fieldNames())
+    """The summary row of every customer-day stored so far."""
+    d = F.col("transaction_date")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    return _customer_days(spark, state).current().select(
+        "customer_id", "transaction_date", F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"),
+        F.col("rows").alias("transaction_count"), F.col("total").alias("total_amount"),
+        mean_to_cents("total", "rows").cast("decimal(15,2)").alias("avg_amount"), F.col("low").alias("min_amount"),
+        F.col("high").alias("max_amount"), count("merchants").alias("unique_merchants"), count("fraud").alias("fraud_count"),
+        count("completed").alias("completed_count"), count("failed").alias("failed_count"),
+    )

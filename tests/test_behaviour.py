@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.asof import as_of_join
 from ledgerflow.operators.behaviour import customer_behaviour
+from ledgerflow.operators.compromise import compromised_merchants
 
 START = dt.datetime(2025, 7, 1)
 BUSY = 300_000
@@ -57,6 +58,43 @@ def test_behaviour_of_a_customer_in_many_ranges(fact):
             assert got.is_new_merchant == (r.merchant_id != "UNKNOWN" and met[r.merchant_id] == r.transaction_timestamp)
 
 
+def test_compromised_merchants_of_a_customer_in_many_ranges(fact):
+    """Ten merchants, so that many frauds in a row happen at one of them."""
+    few = fact.withColumn("merchant_id", F.when(F.col("merchant_id") == "UNKNOWN", "UNKNOWN").otherwise(F.substring("merchant_id", 1, 2)))
+    few = few.where("customer_id <> 'C7' OR NOT is_fraudulent")
+    rows = [r for r in few.collect() if r.transaction_timestamp]
+    for days in (30, 1):
+        frauds, visited, victims = {}, {}, {}
+        for r in rows:
+            if r.is_fraudulent:
+                frauds.setdefault(r.customer_id, []).append((r.transaction_timestamp, r.merchant_id))
+        for own in frauds.values():
+            own.sort()
+        for r in rows:
+            if r.is_fraudulent or r.merchant_id == "UNKNOWN":
+                continue
+            visited.setdefault(r.merchant_id, set()).add(r.customer_id)
+            own = frauds.get(r.customer_id, [])
+            for at, merchant in own[bisect_right(own, (r.transaction_timestamp, "~")):]:
+                if at > r.transaction_timestamp + dt.timedelta(days=days):
+                    break
+                if merchant != r.merchant_id:
+                    victims.setdefault(r.merchant_id, set()).add(r.customer_id)
+                    break
+        overall = sum(map(len, victims.values())) / sum(map(len, visited.values()))
+        found = {r.merchant_id: r for r in compromised_merchants(few, days, pieces=23).collect()}
+        assert set(found) == set(visited)
+        for merchant, customers in visited.items():
+            r, hit = found[merchant], len(victims.get(merchant, ()))
+            assert (r.customers, r.later_victims, r.victim_rate) == (len(customers), hit, hit / len(customers))
+            assert r.lift == pytest.approx(r.victim_rate / overall)
+
+
+def test_no_fraud_no_lift(fact):
+    honest = compromised_merchants(fact.where("customer_id <> 'C0' AND NOT is_fraudulent"))
+    assert honest.where("later_victims <> 0 OR victim_rate <> 0 OR lift IS NOT NULL").isEmpty() and not honest.isEmpty()
+
+
 def test_later_rows_and_labels_change_nothing(fact):
     few = fact.where("customer_id <> 'C0'")
     border = START + dt.timedelta(days=2)
