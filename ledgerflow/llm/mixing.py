@@ -8,7 +8,6 @@ repeats. Slots then find their words by a join on the block's index. All of it i
 
 from __future__ import annotations
 
-from math import gcd, log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +18,8 @@ from ledgerflow.llm.text import WORD, number_rows, stage
 
 #: Words to a block, slots to an output shard, and documents of a source that are numbered together.
 BLOCK, SHARD_SLOTS, PART_ROWS = 256, 4096, 10_000
+#: Rounds of the shuffle that orders a source's blocks.
+SHUFFLE_ROUNDS = 48
 
 
 class Source(NamedTuple):
@@ -73,17 +74,14 @@ def plan_sources(sizes: DataFrame, share: float, repeats: int, weights: dict[str
 
 
 def source_table(spark: SparkSession, sources: list[Source]) -> DataFrame:
-    """The sources' figures as a table, with the factor and shift of each one's permutation."""
+    """The sources' figures as a table."""
     rows = []
     for number, source in enumerate(sources):
-        factor = max(1, int(source.blocks * 0.6180339887))
-        while gcd(factor, max(source.blocks, 1)) > 1:
-            factor += 1
         values = {"number": number, "source": source.name, "source_size": source.words, "target": float(source.target),
-                  "blocks": source.blocks, "slots": source.slots, "factor": factor}
+                  "blocks": source.blocks, "slots": source.slots}
         kinds = {"source": "string", "target": "double", "number": "int"}
         rows.append(F.struct(*[F.lit(value).cast(kinds.get(key, "long")).alias(key) for key, value in values.items()]))
-    empty = "array<struct<number:int,source:string,source_size:long,target:double,blocks:long,slots:long,factor:long>>"
+    empty = "array<struct<number:int,source:string,source_size:long,target:double,blocks:long,slots:long>>"
     return spark.range(1).select(F.inline(F.array(*rows) if rows else F.array().cast(empty)))
 
 
@@ -104,6 +102,19 @@ def pieces(sizes: DataFrame) -> DataFrame:
     return cut.select("source", "block", "doc_id", start.alias("start"), (end - start).alias("length"))
 
 
+def permuted(index: Column, size: Column, *key: Column) -> Column:
+    """The place of ``index`` in a pseudorandom order of 0 to ``size`` - 1; each ``key`` gives an order of its own.
+
+    A swap-or-not shuffle: every round pairs the numbers up by their sum and swaps each pair or not, by a hash. So no two
+    numbers ever meet, whatever the size, and a number finds its place without a table of the others.
+    """
+    def swap(at: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*key, turn), size) - at, size)
+        return F.when(F.xxhash64(*key, turn, F.greatest(at, partner)) < 0, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), index.cast("long"), swap)
+
+
 def draw_slots(spark: SparkSession, sources: list[Source], seed: int) -> DataFrame:
     """``(shard, slot, source, draw, block)`` of every slot of the mix.
 
@@ -136,9 +147,9 @@ def draw_slots(spark: SparkSession, sources: list[Source], seed: int) -> DataFra
     taken = taken.select("number", (F.col("got") + F.col("i")).alias("draw"), (F.col("short_base") + F.col("i")).alias("turn"))
     dealt = slots.where("draw < slots").select("id", "shard", "number", "draw").union(passed.join(taken, "turn").select("id", "shard", "number", "draw"))
 
-    #: The product needs more than 64 bits for sources of many blocks.
-    wide = lambda column: column.cast("decimal(19,0)")
-    block = F.pmod(wide(F.pmod(F.col("draw"), F.col("blocks"))) * wide(F.col("factor")) + F.col("number") + seed, wide(F.col("blocks"))).cast("long")
+    #: Every pass over a source has its own order.
+    turn = F.floor(F.col("draw") / F.col("blocks"))
+    block = permuted(F.pmod("draw", "blocks"), F.col("blocks"), F.lit(seed), F.col("number"), turn)
     return dealt.join(table, "number").select("shard", F.pmod("id", F.lit(SHARD_SLOTS)).alias("slot"), "source", "draw", block.alias("block"))
 
 

@@ -3,7 +3,8 @@
 Pieces of one length are interchangeable, so the search works on at most ``capacity`` counts however
 many documents there are. Around the largest piece left it enumerates fillings depth first, with the
 best fit as incumbent, and prunes those that cannot waste less. A filling is used as often as the
-counts allow. Spark then ranks the pieces of each length and looks up their places.
+counts allow. If more sequences result than the pieces need at least, the last ones are opened again, more and
+more of them, and completed by branching over every undominated filling. Spark then ranks the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from ledgerflow.llm.text import limit_arrow_rows, stage, utf8
 MEMORY = 1_500_000
 #: Fillings tried for one sequence before the best so far is taken.
 TRIES = 5_000
+#: Sequences that are opened again at most, and fillings tried for them, where the first solution is not known to be the best.
+REOPENED, BRANCHES = 256, 200_000
 #: Pieces of one length that are ranked together.
 RANK_ROWS = 10_000
 #: Marks that the tokenizer splits off a word's end together, and lower-case words of common Latin letters.
@@ -146,8 +149,79 @@ def best_filling(lengths: list[int], counts: dict[int, int], room: int) -> list[
     return best
 
 
+def fillings(counts: Counter[int], top: int, room: int, slack: int) -> Iterator[list[int]]:
+    """Every undominated filling of ``room`` with pieces up to ``top`` that leaves at most ``slack`` empty.
+
+    A filling that still has room for a piece left over is dominated by the one with that piece.
+    """
+    sizes = sorted((size for size, n in counts.items() if n and size <= min(top, room)), reverse=True)
+    if room <= slack and not any(n and size <= room for size, n in counts.items()):
+        yield []
+    held = sum(size * counts[size] for size in sizes)
+    for size in sizes:
+        if room - held > slack:
+            return
+        held -= size * counts[size]
+        counts[size] -= 1
+        for rest in fillings(counts, size, room - size, slack):
+            yield [size, *rest]
+        counts[size] += 1
+
+
+def fill_exactly(pieces: Counter[int], capacity: int, bins: int, budget: Iterator[int]) -> list[list[int]] | None:
+    """All ``pieces`` in at most ``bins`` fillings, or None if there is no such way or ``budget`` ends first."""
+    dead: set[frozenset] = set()
+
+    def complete(left: Counter[int], slack: int) -> list[list[int]] | None:
+        if not left:
+            return []
+        state = frozenset(left.items())
+        if state in dead:
+            return None
+        largest = max(left)
+        others = left - Counter([largest])
+        for filling in fillings(Counter(others), largest, capacity - largest, slack):
+            if next(budget, None) is None:
+                return None
+            rest = complete(others - Counter(filling), slack - (capacity - largest - sum(filling)))
+            if rest is not None:
+                return [[largest, *filling], *rest]
+        dead.add(state)
+        return None
+
+    slack = bins * capacity - sum(size * n for size, n in pieces.items())
+    return complete(pieces, slack) if slack >= 0 else None
+
+
 def complete_bins(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """``(times, lengths)``: fillings that use every piece of the histogram, each at most ``capacity`` long."""
+    """``(times, lengths)``: fillings that use every piece of the histogram, each at most ``capacity`` long.
+
+    Their number is the least possible if it equals what all tokens need, or if at most ``REOPENED`` sequences result and
+    the search ends within ``BRANCHES``. Otherwise it is the best found.
+    """
+    found = fill_greedily(histogram, capacity)
+    fewest = max(-(-sum(size * n for size, n in histogram.items()) // capacity), sum(n for size, n in histogram.items() if 2 * size > capacity))
+    budget, opened = iter(range(BRANCHES)), 2
+    while sum(times for times, _ in found) > fewest:
+        kept, tail = list(found), []
+        while kept and len(tail) < opened:
+            times, filling = kept.pop()
+            again = min(times, opened - len(tail))
+            tail += [filling] * again
+            if times > again:
+                kept.append((times - again, filling))
+        better = fill_exactly(Counter(size for filling in tail for size in filling), capacity, len(tail) - 1, budget)
+        if better is not None:
+            found = kept + [(1, filling) for filling in better]
+        elif not kept or opened >= REOPENED:
+            break
+        else:
+            opened *= 2
+    return found
+
+
+def fill_greedily(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+    """``complete_bins`` without branching: the filling that wastes least, for one largest piece after the other."""
     counts = {size: n for size, n in histogram.items() if n}
     lengths, found = sorted(counts), []
     while lengths:

@@ -189,6 +189,17 @@ def test_mixing(docs, empty, monkeypatch):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == mixing.words_taken(whole).agg({"taken": "sum"}).first()[0]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 10, 997, 4096])
+def test_blocks_are_shuffled_without_loss(spark, size):
+    place = lambda key: mixing.permuted(F.col("id"), F.lit(size), F.lit(key)).alias(f"k{key}")
+    rows = spark.range(size).select(place(1), place(2)).collect()
+    for column in zip(*rows):
+        assert sorted(column) == list(range(size))
+    if size > 900:
+        steps = {(b - a) % size for (a, _), (b, _) in zip(rows, rows[1:])}
+        assert len(steps) > size / 2 and sum(a == b for a, b in rows) < 12
+
+
 def test_share_out_reshares_what_small_sources_cannot_give():
     assert mixing.share_out({"a": 10, "b": 100, None: 0}, {"a": 3, "b": 1, None: 2}, 165, 2) == {"a": 20.0, "b": 145.0, None: 0.0}
 
@@ -219,13 +230,21 @@ def fewest_bins(sizes: list[int], room: int) -> int:
     return place(0, ())
 
 
-def test_bin_completion_is_near_the_optimum():
-    for seed in range(40):
+def test_bin_completion_finds_the_optimum():
+    for seed in range(60):
         sizes = np.random.default_rng(seed).integers(1, 21, 7).tolist()
         found = packing.complete_bins(Counter(sizes), 20)
         assert Counter(x for times, filling in found for x in filling * times) == Counter(sizes)
         assert all(sum(filling) <= 20 for _, filling in found)
-        assert sum(times for times, _ in found) <= fewest_bins(sizes, 20) + 1
+        assert sum(times for times, _ in found) == fewest_bins(sizes, 20)
+
+
+def test_bin_completion_branches_where_the_best_fit_fails():
+    pieces = Counter({49: 1, 48: 1, 41: 1, 40: 1, 38: 1, 37: 2, 35: 1, 34: 1, 33: 1, 26: 2, 17: 1})
+    found = packing.complete_bins(pieces, 100)
+    assert Counter(x for times, filling in found for x in filling * times) == pieces
+    assert max(sum(filling) for _, filling in found) <= 100
+    assert [sum(times for times, _ in bins) for bins in (packing.fill_greedily(pieces, 100), found)] == [6, 5]
 
 
 def test_fingerprints_follow_shared_text():
