@@ -33,7 +33,7 @@ MEMORY = 1_500_000
 #: Fillings tried for one sequence before the best so far is taken.
 TRIES = 5_000
 #: Sequences that are opened again at most, and fillings tried for them, where the first solution is not known to be the best.
-REOPENED, BRANCHES = 256, 200_000
+REOPENED, BRANCHES = 256, 100_000
 #: Pieces of one length that are ranked together.
 RANK_ROWS = 10_000
 #: Marks that the tokenizer splits off a word's end together, and lower-case words of common Latin letters.
@@ -149,21 +149,22 @@ def best_filling(lengths: list[int], counts: dict[int, int], room: int) -> list[
     return best
 
 
-def fillings(counts: Counter[int], top: int, room: int, slack: int) -> Iterator[list[int]]:
+def fillings(counts: Counter[int], top: int, room: int, slack: int, budget: Iterator[int]) -> Iterator[list[int]]:
     """Every undominated filling of ``room`` with pieces up to ``top`` that leaves at most ``slack`` empty.
 
-    A filling that still has room for a piece left over is dominated by the one with that piece.
+    A filling that still has room for a piece left over is dominated by the one with that piece. Every piece tried
+    takes one from ``budget``; nothing more is found once that ends.
     """
     sizes = sorted((size for size, n in counts.items() if n and size <= min(top, room)), reverse=True)
     if room <= slack and not any(n and size <= room for size, n in counts.items()):
         yield []
     held = sum(size * counts[size] for size in sizes)
     for size in sizes:
-        if room - held > slack:
+        if room - held > slack or next(budget, None) is None:
             return
         held -= size * counts[size]
         counts[size] -= 1
-        for rest in fillings(counts, size, room - size, slack):
+        for rest in fillings(counts, size, room - size, slack, budget):
             yield [size, *rest]
         counts[size] += 1
 
@@ -180,9 +181,7 @@ def fill_exactly(pieces: Counter[int], capacity: int, bins: int, budget: Iterato
             return None
         largest = max(left)
         others = left - Counter([largest])
-        for filling in fillings(Counter(others), largest, capacity - largest, slack):
-            if next(budget, None) is None:
-                return None
+        for filling in fillings(Counter(others), largest, capacity - largest, slack, budget):
             rest = complete(others - Counter(filling), slack - (capacity - largest - sum(filling)))
             if rest is not None:
                 return [[largest, *filling], *rest]
