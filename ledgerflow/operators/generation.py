@@ -2,7 +2,7 @@
 
 Every random draw is a hash of (seed, row key, field name), so the output does not depend
 on how rows are partitioned and a rerun with the same seed gives the same rows. Rows are
-created in chunks spread over many tasks; customers and merchants are picked through a
+numbered by one range spread over many tasks; customers and merchants are picked through a
 dense index built from per-bucket row numbers and a small table of bucket offsets, then
 joined on that index, so no step funnels a whole table through one task.
 """
@@ -146,17 +146,16 @@ def generate_merchants(spark: SparkSession, n: int = 5_000, seed: int = 0, as_of
     )
 
 
-def _day_plan(spark: SparkSession, start: dt.date, end: dt.date, per_day: int, chunk: int) -> DataFrame:
-    """One row per chunk of at most ``chunk`` rows of one date: (date, first index, size)."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+def _day_rows(spark: SparkSession, start: dt.date, end: dt.date, per_day: int, chunk: int) -> DataFrame:
+    """The number ``i`` of every row of each ``day``, about ``chunk`` rows in one task.
+
+    They come from one range of numbers, so that Spark knows how many there are when it plans joins with them.
+    """
+    total = max((end - start).days + 1, 0) * per_day
+    numbers = spark.range(0, total, numPartitions=max(1, math.ceil(total / chunk)))
+    rows = numbers.select(F.date_add(F.lit(start), F.floor(F.col("id") / per_day).cast("int")).alias("day"), (F.col("id") % per_day).alias("i"))
     weekend = F.dayofweek("day").isin(1, 7)
-    days = days.withColumn("rows", F.when(weekend, F.lit(math.floor(WEEKEND_SHARE * per_day))).otherwise(per_day))
-    chunks = days.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("rows") / chunk) - 1, F.lit(0)))))
-    return chunks.select(
-        "day",
-        (F.col("chunk") * chunk).alias("first"),
-        F.least(F.lit(chunk), F.col("rows") - F.col("chunk") * chunk).alias("size"),
-    ).filter(F.col("size") > 0)
+    return rows.where(~weekend | (F.col("i") < math.floor(WEEKEND_SHARE * per_day)))
 
 
 def generate_transactions(customers: DataFrame, merchants: DataFrame, start, end, per_day: int = 1_000_000,
@@ -170,13 +169,7 @@ def generate_transactions(customers: DataFrame, merchants: DataFrame, start, end
     spark = customers.sparkSession
     start = dt.date.fromisoformat(start) if isinstance(start, str) else start
     end = dt.date.fromisoformat(end) if isinstance(end, str) else end
-    plan = _day_plan(spark, start, end, per_day, chunk_rows)
-    n_chunks = max(1, plan.count())
-    rows = plan.repartition(n_chunks).select(
-        "day", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("size") - 1)).alias("i")
-    )
     key = F.concat_ws(":", F.col("day").cast("string"), F.col("i").cast("string"))
-    rows = rows.withColumn("_key", key)
 
     def u(field: str) -> Column:
         return uniform(seed, F.col("_key"), field)
@@ -190,6 +183,22 @@ def generate_transactions(customers: DataFrame, merchants: DataFrame, start, end
     n_merch = merch.count()
 
     ttype = _pick(TRANSACTION_TYPES, u("type"))
+    # Every draw can be repeated from the row's day and number, so only these are shuffled to the masters.
+    # Rows without a merchant get numbers that no merchant has, which spreads them over the join's tasks.
+    picked = _day_rows(spark, start, end, per_day, chunk_rows).withColumn("_key", key).select(
+        "day",
+        "i",
+        F.floor(u("customer") * n_cust).cast("long").alias("_cidx"),
+        F.when(ttype.isin(*MERCHANT_TYPES), F.floor(u("merchant") * n_merch).cast("long")).otherwise(-1 - F.col("i")).alias("_midx"),
+    )
+    with_merchant = picked.join(
+        merch.select(F.col("_idx").alias("_midx"), "merchant_id", "merchant_name",
+                     F.col("category").alias("merchant_category")),
+        "_midx",
+        "left",
+    ).drop("_midx")
+    rows = with_merchant.join(cust.withColumnRenamed("_idx", "_cidx"), "_cidx").withColumn("_key", key)
+
     # Hour: floor of a triangular draw between 6 and 23 with its mode at 12.
     a, b, c = 6.0, 23.0, 12.0
     tu = u("hour")
@@ -209,47 +218,25 @@ def generate_transactions(customers: DataFrame, merchants: DataFrame, start, end
     su = u("status")
     status = F.when(su < 0.95, "COMPLETED").when(su < 0.97, "PENDING").when(su < 0.99, "FAILED").otherwise("CANCELLED")
     latency = F.when(status == "COMPLETED", 50 + F.floor(u("latency") * 451)).otherwise(1000 + F.floor(u("latency") * 4001))
-    draws = rows.select(
-        "_key",
-        "day",
-        "i",
-        ttype.alias("transaction_type"),
-        ts.alias("_ts"),
-        F.round(amount, 2).alias("amount"),
-        status.alias("status"),
-        _pick(CHANNELS, u("channel")).alias("channel"),
-        F.when(u("card") < 1 / 3, "DEBIT").when(u("card") < 2 / 3, "CREDIT").alias("card_type"),
-        (u("fraud") < FRAUD_RATE).alias("is_fraudulent"),
-        latency.cast("int").alias("processing_time_ms"),
-        F.floor(u("customer") * n_cust).cast("long").alias("_cidx"),
-        F.when(ttype.isin(*MERCHANT_TYPES), F.floor(u("merchant") * n_merch).cast("long")).alias("_midx"),
-    )
-    with_customer = draws.join(cust.withColumnRenamed("_idx", "_cidx"), "_cidx")
-    with_merchant = with_customer.join(
-        merch.select(F.col("_idx").alias("_midx"), "merchant_id", "merchant_name",
-                     F.col("category").alias("merchant_category")),
-        "_midx",
-        "left",
-    )
     row_number = F.unix_date("day").cast("long") * F.lit(per_day) + F.col("i")
     tid = F.concat(F.lit("TXN"), F.upper(F.lpad(F.hex(_mix64(row_number.bitwiseXOR(F.lit(seed).cast("long")))), 16, "0")))
-    out = with_merchant.select(
+    out = rows.select(
         tid.alias("transaction_id"),
         F.date_format("day", "yyyy-MM-dd").alias("transaction_date"),
-        F.date_format("_ts", "yyyy-MM-dd HH:mm:ss").alias("transaction_timestamp"),
+        F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("transaction_timestamp"),
         "customer_id",
-        "transaction_type",
-        "amount",
+        ttype.alias("transaction_type"),
+        F.round(amount, 2).alias("amount"),
         F.lit("EUR").alias("currency"),
-        "status",
+        status.alias("status"),
         "merchant_id",
         "merchant_name",
         "merchant_category",
         "country",
-        "channel",
-        "card_type",
-        "is_fraudulent",
-        "processing_time_ms",
+        _pick(CHANNELS, u("channel")).alias("channel"),
+        F.when(u("card") < 1 / 3, "DEBIT").when(u("card") < 2 / 3, "CREDIT").alias("card_type"),
+        (u("fraud") < FRAUD_RATE).alias("is_fraudulent"),
+        latency.cast("int").alias("processing_time_ms"),
     )
     return out.select(*GENERATED_COLUMNS)
 

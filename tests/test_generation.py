@@ -42,6 +42,14 @@ def test_generated_volumes_and_shares(spark, data_root):
     assert again.exceptAll(out).count() == 0
 
 
+def test_generated_rows_are_never_broadcast(spark, capsys):
+    """They outnumber the customers and merchants they are joined with, whatever the date range."""
+    customers, merchants = generate_customers(spark, 50, seed=1), generate_merchants(spark, 10, seed=1)
+    generate_transactions(customers, merchants, "2026-01-01", "2026-01-31", per_day=1_000_000).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "BuildLeft" not in plan
+
+
 def test_dense_index_is_a_permutation(spark):
     df = spark.range(1000).select(F.format_string("K%05d", "id").alias("k"))
     idx = dense_index(df, "k", buckets=7)
