@@ -256,3 +256,13 @@ def test_ratio_is_exact_for_large_totals(spark):
     pairs = [(60_000_000_000_000_007 + 7_919 * i, 3 + i) for i in range(500)]
     rows = spark.createDataFrame(pairs, "n long, d long").select("n", "d", half_up_ratio("n", "d", 0).cast("long").alias("ratio"))
     assert all(r.ratio == (2 * r.n + r.d) // (2 * r.d) for r in rows.collect())
+
+
+def test_running_totals_need_no_shuffle_of_stored_ranges(spark, capsys):
+    rows = spark.range(1000).selectExpr(
+        "concat('CUST', id % 7) AS customer_id", "date_add(DATE'2024-01-10', CAST(id % 5 AS INT)) AS transaction_date", "CAST(id AS STRING) AS transaction_id",
+        "timestamp_seconds(1704880800 + id) AS transaction_timestamp", "CAST(1 AS DECIMAL(15,2)) AS amount",
+    )
+    enrichment.add_daily_activity(enrichment.stage_in_pieces(rows, 3)).explain()
+    ordered_again = [line for line in capsys.readouterr().out.splitlines() if "Window" in line and "transaction_timestamp" in line]
+    assert not ordered_again
