@@ -92,6 +92,12 @@ def test_fraud_model_scores_and_reloads(spark, data_root, tmp_path):
     assert again.exceptAll(scores).count() == 0
 
 
+def test_training_rows_are_spread_over_tasks_of_bounded_size(spark):
+    rows = spark.range(20_000).select(F.format_string("TXN%016X", "id").alias("transaction_id"))
+    sizes = [r["count"] for r in fraud_model.spread(rows, 20_000, rows_per_task=1000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1300
+
+
 def _types(schema):
     return [(f.name, f.dataType) for f in schema.fields]
 
