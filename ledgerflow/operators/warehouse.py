@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import as_timestamp_literal
@@ -226,29 +226,41 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _in_files(df: DataFrame, parts: list[str], order: list[Column], rows_per_file: int) -> DataFrame:
+    """Rows with the number of their ``_file`` within their partition, by their place in ``order``.
+
+    Rows are numbered while they are stored in sorted ranges; what a partition has in the ranges before is then added.
+    """
+    # Rows alike in the sort columns are told apart by their hash, so that they can spread over ranges.
+    ranged = stage_in_ranges(df, [*[F.col(c).asc_nulls_first() for c in parts], *order, F.xxhash64(*df.columns)],
+                             _row=F.monotonically_increasing_id())
+    # Ranges follow the partitions, so a partition lies in few ranges and one row for each place is a small table.
+    earlier = Window.partitionBy("_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    places = ranged.groupBy("_key", "_piece").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    places = places.select("_key", "_piece", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = ranged.join(F.broadcast(places), ["_key", "_piece"])
+    return numbered.withColumn("_file", F.floor((F.col("_row") + F.col("_shift")) / rows_per_file)).select(*df.columns, "_file")
+
+
 def cluster_and_compact(df: DataFrame, path: str, sort_by, partition_by=(), rows_per_file: int = 1_000_000,
                         descending: bool = True) -> None:
     """Rewrite rows into few files per partition, sorted within each file.
 
     A partition of n rows gets ceil(n / rows_per_file) files, each a range of ``sort_by`` and each
     dealt to a task of its own, so neither a large partition nor a table without any lands in one task.
-    Rows are numbered by their place in stored ranges plus the sizes of the ranges before.
+    Only rows of partitions with several files are put in ranges for it; the others are shuffled once.
     The copy goes to ``path``; the source is only read.
     """
     sort_by = [sort_by] if isinstance(sort_by, str) else list(sort_by)
     parts = list(partition_by)
     order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in sort_by]
-    # Rows alike in the sort columns are told apart by their hash, so that they can spread over ranges.
-    ranged = stage_in_ranges(df, [*[F.col(c).asc_nulls_first() for c in parts], *order, F.xxhash64(*df.columns)])
     # A number for each partition, NULL values included. Two partitions that share one only cost a file.
-    ranged = ranged.withColumn("_key", F.xxhash64(F.lit(0), *parts))
-    earlier = Window.partitionBy("_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    bases = ranged.groupBy("_key", "_piece").agg(F.count(F.lit(1)).alias("_rows")).select(
-        "_key", "_piece", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_base"))
-    own = F.row_number().over(Window.partitionBy("_key", "_piece").orderBy(*order)) - 1
-    numbered = ranged.withColumn("_own", own).join(bases, ["_key", "_piece"])
-    numbered = numbered.withColumn("_file", F.floor((F.col("_base") + F.col("_own")) / rows_per_file))
-    laid_out = numbered.repartition("_key", "_file").sortWithinPartitions(*parts, "_file", *order).select(*df.columns)
+    df, columns = df.withColumn("_key", F.xxhash64(F.lit(0), *parts)), df.columns
+    large = [row[0] for row in df.groupBy("_key").count().where(F.col("count") > rows_per_file).collect()]
+    dealt = df.where(~F.col("_key").isin(large)).withColumn("_file", F.lit(0).cast("long"))
+    if large:
+        dealt = dealt.unionByName(_in_files(df.where(F.col("_key").isin(large)), parts, order, rows_per_file))
+    laid_out = dealt.repartition("_key", "_file").sortWithinPartitions(*parts, "_file", *order).select(*columns)
     writer = laid_out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if parts:
         writer = writer.partitionBy(*parts)

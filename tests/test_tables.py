@@ -115,3 +115,12 @@ def test_approximate_figures_are_close(spark, data_root):
         for name, share in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
             below, upto = sum(v < row[name] for v in values), sum(v <= row[name] for v in values)
             assert below - 2 <= share * len(values) * 1.001 and upto + 2 >= share * len(values) * 0.999
+
+
+def test_compaction_gathers_no_range_in_a_window(spark, data_root, monkeypatch):
+    """Rows are numbered where they are stored; numbering them in a window would sort a large day in one task."""
+    monkeypatch.delattr(warehouse.F, "row_number")
+    fact = load_row_fact(spark, f"{data_root}/sf0.001")
+    path = new_run_dir(spark, "compact")
+    warehouse.cluster_and_compact(fact, path, "transaction_date", ("year", "month"), rows_per_file=100)
+    assert same_rows(spark.read.parquet(path).select(*fact.columns), fact)
