@@ -124,3 +124,13 @@ def test_month_partitions(spark, data_root):
     back = etl.read_fact(spark, path)
     assert same_rows(back, fact)
     assert back.filter((F.col("year") != F.year("transaction_date")) | (F.col("month") != F.month("transaction_date"))).count() == 0
+
+
+def test_only_repeated_ids_are_compared(spark, data_root):
+    """Rows whose id occurs once skip the comparison of copies; the rows and counts stay the same."""
+    raw = read_feed(spark, f"{data_root}/odd")
+    ids = raw.groupBy("transaction_id").count().where("count > 1")
+    assert etl.repeated_ids(raw).count() == ids.count() > 0
+    assert etl.repeated_ids(raw, most=0) is None
+    direct, compared = (etl.stage_deduplicated(raw, reread).drop("_piece", "_activity") for reread in (True, False))
+    assert direct.exceptAll(compared).isEmpty() and compared.exceptAll(direct).isEmpty()
