@@ -31,3 +31,29 @@ def test_cleaning_stats_count_the_clean_rows(spark, data_root):
     data_dir = f"{data_root}/odd"
     stats = jobs.cleaning_stats_job(spark, data_dir).first()
     assert stats.records_after_cleaning == jobs.clean_transactions_job(spark, data_dir).count()
+
+
+def test_copies_are_compared_only_where_an_id_repeats(spark, data_root):
+    """The rows kept are those of the whole comparison, and rows whose id occurs once are not compared."""
+    from ledgerflow.operators.cleaning import dedupe_transactions
+    from ledgerflow.plans.inputs import one_copy_each, repeated_ids
+
+    raw = read_feed(spark, f"{data_root}/odd")
+    for repeated in (repeated_ids(raw), repeated_ids(raw, most=0)):
+        found, whole = one_copy_each(raw, repeated), dedupe_transactions(raw)
+        assert found.exceptAll(whole).count() == 0 and whole.exceptAll(found).count() == 0
+    ids = raw.groupBy("transaction_id").count()
+    assert repeated_ids(raw).count() == ids.where("count > 1").count() < ids.count()
+
+
+def test_a_larger_feed_is_cut_into_more_ranges(spark, data_root, monkeypatch):
+    """So a task sorts no more rows of it, whatever the session's shuffle partitions are."""
+    from ledgerflow import session
+
+    data_dir = f"{data_root}/sf0.001"
+    rows = read_feed(spark, data_dir).count()
+    few = load_fact(spark, data_dir)[0]
+    monkeypatch.setattr(session, "TASK_ROWS", rows // 40)
+    many = load_fact(spark, data_dir)[0]
+    assert len(few.inputFiles()) <= session.shuffle_partitions(spark) == 8 < 30 < len(many.inputFiles())
+    assert many.exceptAll(few).count() == 0 and few.exceptAll(many).count() == 0
