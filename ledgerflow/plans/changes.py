@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators import cleaning
 from ledgerflow.plans.incremental import keep_latest, latest_copies
+from ledgerflow.plans.inputs import repeated_ids, stage_keys
 from ledgerflow.plans.run_log import landing_month
 from ledgerflow.schemas import FACT_SCHEMA, FEED_COLUMNS
-from ledgerflow.session import working_tables
+from ledgerflow.session import enough_partitions, working_tables
 from ledgerflow.sources.files import read_if_stored
 
 VALUES = [c for c in FEED_COLUMNS if c not in ("transaction_id", "source_file")]
@@ -59,9 +60,13 @@ def record_changes(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame
     for run, month in enumerate(months):
         if month in finished:
             continue
-        with working_tables(spark):
-            rows = feed.where((landing_month() == month) & F.col("transaction_id").isNotNull())
-            changed, before = keep_latest(latest, rows.select(*FEED_COLUMNS), run)
-            replaced = before.join(changed.select("transaction_id"), "transaction_id", "left_semi")
-            write_changes(compare_states(cleaning.clean_rows(replaced), cleaning.clean_rows(changed)), root, month)
+        rows = feed.where((landing_month() == month) & F.col("transaction_id").isNotNull()).select(*FEED_COLUMNS)
+        with working_tables(spark), enough_partitions(spark, rows.count()):
+            changed, before, late = keep_latest(latest, rows, run, repeated_ids(rows))
+            replaced = before.join(late, "transaction_id", "left_anti")
+            # Transactions without a copy before are new as they are; only the others are compared.
+            known = stage_keys(replaced.select("transaction_id"))
+            new = cleaning.clean_rows(changed.join(known, "transaction_id", "left_anti")).select("transaction_id", F.lit("INSERT").alias("change_type"), *VALUES)
+            both = compare_states(cleaning.clean_rows(replaced), cleaning.clean_rows(changed.join(known, "transaction_id", "left_semi")))
+            write_changes(both.unionByName(new), root, month)
     return read_changes(spark, root)

@@ -269,7 +269,7 @@ def start_ingest(feed_stream: DataFrame, state: str, checkpoint: str, trigger: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with working_tables(spark):
-            changed, before = keep_latest(latest_copies(spark, state), batch.select(*FEED_COLUMNS), batch_id)
+            changed, before, _ = keep_latest(latest_copies(spark, state), batch.select(*FEED_COLUMNS), batch_id, None)
             # Quarantine: batch rows that are not the stored winner, then winners that fail validation.
             losers = batch.select(*FEED_COLUMNS).exceptAll(changed.select(*FEED_COLUMNS)).withColumn("reason", F.lit("DUPLICATE"))
             invalid = changed.withColumn("reason", cleaning.rejection_reason()).filter(F.col("reason").isNotNull())

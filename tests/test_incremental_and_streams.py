@@ -169,3 +169,36 @@ def test_moved_and_voided_rows_leave_their_days(spark, tmp_path):
     etl.run_etl(spark, source, root, run_at, fmt="parquet")
     feed_df(spark, later).write.mode("append").parquet(source)
     assert facts(etl.rerun_dates(spark, source, root, ["2024-01-10", "2024-01-11", "2024-02-03"], run_at)) == expected
+
+
+def test_a_lookup_does_not_shuffle_the_stored_copies(spark, tmp_path):
+    """However large they are: only hashes of their ids are dealt out, and the few ids that are met go to every task."""
+    from ledgerflow.plans.incremental import latest_copies
+
+    latest = latest_copies(spark, str(tmp_path))
+    latest.add(feed_df(spark, [feed_row(n) for n in range(50)]), 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = latest.find(feed_df(spark, [feed_row(7), feed_row(99), feed_row(transaction_id=None)]), 1)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [r.transaction_id for r in found.collect()] == [f"TXN{7:016X}"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_greater_copies_replace_stored_ones(spark, tmp_path):
+    """New ids and greater copies are stored; equal and smaller ones leave the stored copy as it is."""
+    from ledgerflow.plans.incremental import keep_latest, latest_copies
+    from ledgerflow.plans.inputs import repeated_ids
+
+    latest = latest_copies(spark, str(tmp_path))
+    first = feed_df(spark, [feed_row(n, source_file="transactions_20240110_120000.csv") for n in range(4)])
+    keep_latest(latest, first, 0, repeated_ids(first))
+    files = {0: "transactions_20240111_120000.csv", 1: "transactions_20240109_120000.csv", 2: "transactions_20240110_120000.csv", 9: "transactions_20240111_120000.csv"}
+    second = feed_df(spark, [feed_row(n, source_file=f) for n, f in files.items()] + [feed_row(0, source_file="transactions_20240110_130000.csv")])
+    changed, before, late = keep_latest(latest, second, 1, repeated_ids(second))
+    ids = lambda df: sorted(int(r.transaction_id[3:], 16) for r in df.collect())
+    assert (ids(changed), ids(before), ids(late)) == ([0, 9], [0, 1, 2], [1, 2])
+    now = {int(r.transaction_id[3:], 16): r.source_file for r in latest.current().collect()}
+    assert now == {n: "transactions_20240110_120000.csv" for n in (1, 2, 3)} | {0: files[0], 9: files[9]}
