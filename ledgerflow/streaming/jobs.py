@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.columns import mean_double, mean_to_cents
 from ledgerflow.operators import cleaning
 from ledgerflow.plans.incremental import keep_latest, latest_copies
-from ledgerflow.plans.inputs import stage
+from ledgerflow.plans.inputs import repeated_ids, stage, stage_keys
 from ledgerflow.schemas import FEED_COLUMNS, FEED_SCHEMA
 from ledgerflow.session import working_tables
 from ledgerflow.sources.keyed_table import KeyedTable
@@ -269,13 +269,20 @@ def start_ingest(feed_stream: DataFrame, state: str, checkpoint: str, trigger: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with working_tables(spark):
-            changed, before, _ = keep_latest(latest_copies(spark, state), batch.select(*FEED_COLUMNS), batch_id, None)
-            # Quarantine: batch rows that are not the stored winner, then winners that fail validation.
-            losers = batch.select(*FEED_COLUMNS).exceptAll(changed.select(*FEED_COLUMNS)).withColumn("reason", F.lit("DUPLICATE"))
+            rows = batch.select(*FEED_COLUMNS)
+            repeated = repeated_ids(rows)
+            changed, before, late = keep_latest(latest_copies(spark, state), rows, batch_id, repeated)
+            # Quarantine: batch rows that are not the stored winner, then winners that fail validation. Only ids with
+            # several copies have such rows.
+            several, stored = rows, changed.select(*FEED_COLUMNS)
+            if repeated is not None:
+                copied = stage_keys(repeated.unionByName(late.select(F.xxhash64("transaction_id").alias("_id"))))
+                several, stored = (df.join(copied, F.xxhash64("transaction_id") == F.col("_id"), "left_semi") for df in (several, stored))
+            losers = several.exceptAll(stored).withColumn("reason", F.lit("DUPLICATE"))
             invalid = changed.withColumn("reason", cleaning.rejection_reason()).filter(F.col("reason").isNotNull())
             # A valid copy stored earlier and now displaced leaves the clean table: quarantine it too.
             displaced = (
-                before.join(changed.select("transaction_id"), "transaction_id", "left_semi")
+                before.join(late, "transaction_id", "left_anti")
                 .filter(cleaning.is_valid_raw())
                 .withColumn("reason", F.lit("DUPLICATE"))
             )
