@@ -40,6 +40,11 @@ def feed(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_customer_summary_is_written_as_it_is_added_up(spark, feed, tmp_path, written):
+    etl.run_etl(spark, f"{feed}/txn_feed.parquet", str(tmp_path / "out"), RUN_AT, fmt="parquet")
+    assert written["daily_summary"].count("Exchange") == 2 and "REBALANCE" not in written["daily_summary"]
+
+
 def test_tasks_that_sort_rows_read_little(spark, tmp_path, monkeypatch):
     """A partitioned write cuts a stored file into as many tasks as its size asks for."""
     limit = "spark.sql.files.maxPartitionBytes"
