@@ -45,6 +45,11 @@ def test_customer_summary_is_written_as_it_is_added_up(spark, feed, tmp_path, wr
     assert written["daily_summary"].count("Exchange") == 2 and "REBALANCE" not in written["daily_summary"]
 
 
+def test_published_tables_are_compressed_well(spark, tmp_path):
+    files.write_parquet(spark.range(5), f"{tmp_path}/table")
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(f"{tmp_path}/table").inputFiles())
+
+
 def test_tasks_that_sort_rows_read_little(spark, tmp_path, monkeypatch):
     """A partitioned write cuts a stored file into as many tasks as its size asks for."""
     limit = "spark.sql.files.maxPartitionBytes"
