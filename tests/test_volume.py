@@ -50,6 +50,21 @@ def test_published_tables_are_compressed_well(spark, tmp_path):
     assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(f"{tmp_path}/table").inputFiles())
 
 
+def test_a_rerun_does_not_shuffle_the_feed(spark, feed, tmp_path, monkeypatch):
+    root, staged = str(tmp_path / "out"), []
+    etl.run_etl(spark, f"{feed}/txn_feed.parquet", root, RUN_AT, fmt="parquet")
+    before = etl.read_fact(spark, f"{root}/transactions").drop("etl_processed_timestamp", "etl_job_id").collect()
+    stage = etl.stage_in_pieces
+    monkeypatch.setattr(etl, "stage_in_pieces", lambda df: staged.append(plan(df)) or stage(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        after = etl.rerun_dates(spark, f"{feed}/txn_feed.parquet", root, ["2024-01-13", "2024-01-14"], RUN_AT)
+        assert sorted(after.drop("etl_processed_timestamp", "etl_job_id").collect(), key=str) == sorted(before, key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in staged[0] and "SortMergeJoin" not in staged[0]
+
+
 def test_tasks_that_sort_rows_read_little(spark, tmp_path, monkeypatch):
     """A partitioned write cuts a stored file into as many tasks as its size asks for."""
     limit = "spark.sql.files.maxPartitionBytes"
