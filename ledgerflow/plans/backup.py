@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import job_id
-from ledgerflow.sources.files import rebalanced, write_parquet
+from ledgerflow.sources.files import write_parquet
 
 _PARTITION = re.compile(r"([^/=]+)=[^/]*(?=/)")
 
@@ -49,8 +49,8 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _copy(table: DataFrame, path: str, partition_by: list[str]) -> None:
-    rows = rebalanced(table, partition_by) if partition_by else table
-    write_parquet(rows, path, partition_by=partition_by or None, mode="errorifexists", dynamic=False)
+    """Write a stored table again. Its rows come in files of their partition, so few files result without a shuffle."""
+    write_parquet(table, path, partition_by=partition_by or None, mode="errorifexists", dynamic=False)
 
 
 def back_up(tables: dict[str, DataFrame], root: str, run_at) -> str:

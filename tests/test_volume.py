@@ -40,6 +40,13 @@ def feed(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_a_backup_copies_tables_without_a_shuffle(spark, tmp_path, written):
+    spark.range(20).withColumn("part", F.col("id") % 2).write.partitionBy("part").parquet(f"{tmp_path}/table")
+    folder = backup.back_up({"table": spark.read.parquet(f"{tmp_path}/table")}, str(tmp_path / "backups"), RUN_AT)
+    assert backup.restore(spark, folder, str(tmp_path / "restored"))["table"].count() == 20
+    assert "Exchange" not in written["table"]
+
+
 def test_customer_summary_is_written_as_it_is_added_up(spark, feed, tmp_path, written):
     etl.run_etl(spark, f"{feed}/txn_feed.parquet", str(tmp_path / "out"), RUN_AT, fmt="parquet")
     assert written["daily_summary"].count("Exchange") == 2 and "REBALANCE" not in written["daily_summary"]
