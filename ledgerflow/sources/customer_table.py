@@ -12,18 +12,31 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows of a file, at most: half a per cent of the table, but neither fewer nor more than these.
-FEWEST, MOST = 5_000, 5_000_000
+from ledgerflow.sources.files import write_parquet
+
+#: Rows of a file, at most: half a per cent of the table, but neither fewer nor more than these. A task sorts a file's rows in memory.
+FEWEST, MOST = 5_000, 700_000
+
+
+def _most(rows: int) -> int:
+    return min(max(FEWEST, rows // 200), MOST)
+
+
+def customer_ranges(rows: int) -> int:
+    """How many ranges a table of so many rows is cut into."""
+    return max(1, math.ceil(rows / (0.7 * _most(rows))))
 
 
 def write_by_customer(fact: DataFrame, path: str) -> None:
-    """Store ``fact`` below ``path`` with all its rows and columns."""
+    """Store ``fact`` below ``path`` with all its rows and columns.
+
+    Rows that come in ranges of customers already, with a ``range`` number each, are written as they come.
+    """
     rows = fact.count()
-    most = min(max(FEWEST, rows // 200), MOST)
-    ranges = max(1, math.ceil(rows / (0.7 * most)))
-    order = ["customer_id", "transaction_date", "transaction_id"]
-    placed = fact.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
-    placed.write.partitionBy("range").option("maxRecordsPerFile", most).parquet(f"{path}/rows")
+    if "range" not in fact.columns:
+        order = ["customer_id", "transaction_date", "transaction_id"]
+        fact = fact.repartitionByRange(customer_ranges(rows), *order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
+    write_parquet(fact, f"{path}/rows", partition_by="range", mode="errorifexists", dynamic=False, max_records_per_file=_most(rows))
     stored = fact.sparkSession.read.parquet(f"{path}/rows")
     stored.groupBy("range").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last")).coalesce(1).write.parquet(f"{path}/index")
 

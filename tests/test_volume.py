@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow import session
 from ledgerflow.operators.asof import as_of_join
 from ledgerflow.plans import backup, etl
+from ledgerflow.plans.inputs import load_fact, load_fact_by_customer
 from ledgerflow.sources import customer_table, files
 from tests.rows import feed_df, feed_row
 
@@ -86,3 +87,12 @@ def test_tasks_that_sort_rows_read_little(spark, tmp_path, monkeypatch):
             assert spark.conf.get(limit) == "7m"
     finally:
         spark.conf.unset(limit)
+
+
+def test_customer_ranges_are_written_as_they_come(spark, feed, tmp_path, written):
+    fact = load_fact_by_customer(spark, feed, lambda rows: 4)
+    whole = load_fact(spark, feed)[0]
+    assert sorted(fact.drop("range").collect(), key=str) == sorted(whole.collect(), key=str)
+    customer_table.write_by_customer(fact, f"{tmp_path}/lookup")
+    assert "Exchange rangepartitioning" not in written["rows"]
+    assert sum(r.transaction_count for r in customer_table.lookup_costs(spark, f"{tmp_path}/lookup").collect()) == 60
