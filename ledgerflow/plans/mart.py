@@ -30,17 +30,22 @@ def transaction_mart(fact: DataFrame, customers: DataFrame, merchants: DataFrame
     without any version keeps the fact's own name and category. ``types`` has one row for each type.
     """
     rows = fact.select(*[c for c in MART_COLUMNS if c in fact.columns], *MART_PARTITIONS)
-    rows = as_of_join(rows, from_the_start(customers, "customer_id"), "customer_id", "transaction_timestamp", into="_customer", pieces=pieces)
+    # Only what the table shows is carried from one join to the next.
+    customers = customers.select("customer_id", "valid_from", "account_type", "city", "risk_score")
+    merchants = merchants.select("merchant_id", "valid_from", "merchant_name", "category", "mcc_code", "country")
     rows = as_of_join(rows, from_the_start(merchants, "merchant_id"), "merchant_id", "transaction_timestamp", into="_merchant", pieces=pieces)
     known = F.col("_merchant").isNotNull()
+    rows = rows.withColumns({
+        "merchant_name": F.when(known, F.col("_merchant.merchant_name")).otherwise(F.col("merchant_name")),
+        "merchant_category": F.when(known, F.col("_merchant.category")).otherwise(F.col("merchant_category")),
+        "mcc_code": F.col("_merchant.mcc_code"),
+        "merchant_country": F.col("_merchant.country"),
+    }).drop("_merchant")
+    rows = as_of_join(rows, from_the_start(customers, "customer_id"), "customer_id", "transaction_timestamp", into="_customer", pieces=pieces)
     types = types.select("transaction_type", F.col("category").alias("type_category"), F.col("risk_level").alias("type_risk_level"))
     wide = rows.join(types, "transaction_type", "left").withColumns({
         "account_type": F.col("_customer.account_type"),
         "customer_city": F.col("_customer.city"),
         "customer_risk_score": F.col("_customer.risk_score"),
-        "merchant_name": F.when(known, F.col("_merchant.merchant_name")).otherwise(F.col("merchant_name")),
-        "merchant_category": F.when(known, F.col("_merchant.category")).otherwise(F.col("merchant_category")),
-        "mcc_code": F.col("_merchant.mcc_code"),
-        "merchant_country": F.col("_merchant.country"),
     })
     return wide.select(*MART_COLUMNS, *MART_PARTITIONS)

@@ -96,3 +96,12 @@ def test_customer_ranges_are_written_as_they_come(spark, feed, tmp_path, written
     customer_table.write_by_customer(fact, f"{tmp_path}/lookup")
     assert "Exchange rangepartitioning" not in written["rows"]
     assert sum(r.transaction_count for r in customer_table.lookup_costs(spark, f"{tmp_path}/lookup").collect()) == 60
+
+
+def test_an_as_of_join_does_not_shuffle_stored_ranges(spark):
+    rows = spark.createDataFrame([("a", 5), ("a", 1), ("b", 3), (None, 3)], "k string, at long")
+    versions = spark.createDataFrame([("a", 2, None), ("a", 4, "y"), ("b", 3, "z")], "k string, valid_from long, v string")
+    found = as_of_join(rows, versions, "k", "at", pieces=2)
+    got = {(r.k, r.at): r.version and r.version.v for r in found.collect()}
+    assert got == {("a", 5): "y", ("a", 1): None, ("b", 3): "z", (None, 3): None}
+    assert "last(_change" not in plan(found)
