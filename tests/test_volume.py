@@ -1,11 +1,13 @@
 """Large jobs move their rows no more often than they must."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import session
+from ledgerflow.operators import behaviour
 from ledgerflow.operators.asof import as_of_join
 from ledgerflow.plans import backup, etl
 from ledgerflow.plans.inputs import load_fact, load_fact_by_customer
@@ -105,3 +107,16 @@ def test_an_as_of_join_does_not_shuffle_stored_ranges(spark):
     got = {(r.k, r.at): r.version and r.version.v for r in found.collect()}
     assert got == {("a", 5): "y", ("a", 1): None, ("b", 3): "z", (None, 3): None}
     assert "last(_change" not in plan(found)
+
+
+def test_behaviour_sorts_each_transaction_once(spark, monkeypatch):
+    """Unless its customer fills several ranges."""
+    columns = "transaction_id string, customer_id string, transaction_timestamp timestamp, amount decimal(15,2), merchant_id string, is_fraudulent boolean"
+    start = dt.datetime(2025, 1, 1)
+    rows = [(f"T{n}", f"C{n % 3}", start + dt.timedelta(hours=n), Decimal(n), "M1", False) for n in range(60)]
+    counts, stage = [], behaviour.stage_in_ranges
+    monkeypatch.setattr(behaviour, "stage_in_ranges", lambda df, *args, **kw: counts.append(df.count()) or stage(df, *args, **kw))
+    found = {r.transaction_id: r for r in behaviour.customer_behaviour(spark.createDataFrame(rows, columns), pieces=1).collect()}
+    assert counts == [60, 0]
+    assert (found["T59"].count_24h, found["T59"].amount_24h, found["T59"].seconds_since_previous) == (8, sum(range(35, 59, 3)), 3 * 3600)
+    assert (found["T0"].count_24h, found["T0"].avg_amount_30d, found["T0"].is_new_merchant) == (0, None, True)
