fact_changes: each monthly run reads only the rows of its month

Symptom: Every monthly run read the whole feed four times, so the rows read grew with the feed times the number of months.
Evidence: Spark's event log over 240,000 feed rows in eight landing months showed 7.7 of 11.6 million rows read coming from these scans.
Fix: The feed is stored once in a folder for each landing month, written without a sort, and each run reads its own folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3275 -> 2981 s, shuffle 6.89 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 24.02 -> 11.82 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 227 -> 227 MB; at 6 GB of input CPU 13273 -> 11336 s, shuffle 42.44 -> 42.41 GB, spill 0.00 -> 0.00 GB, read 141.96 -> 68.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 3564 -> 2909 s, shuffle 7.04 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 23.95 -> 11.82 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 227 -> 227 MB.

@@ -1,7 +1,7 @@
 """What each monthly load inserted, updated or deleted in the fact, for copies of it elsewhere.
 
-A run looks up only the transactions that its own files name (:mod:`ledgerflow.sources.keyed_table`) and compares
-their clean rows before and after. Its changes form one partition of the change table, written last. A run that
+The feed is read once and its rows are stored by landing month, so a run reads only its own. It looks up only the
+transactions that its files name (:mod:`ledgerflow.sources.keyed_table`) and compares their clean rows before and after. Its changes form one partition of the change table, written last. A run that
 broke off is repeated from the state before it and replaces whatever it had written.
 """
 
@@ -15,9 +15,10 @@ from ledgerflow.operators import cleaning
 from ledgerflow.plans.incremental import keep_latest, latest_copies
 from ledgerflow.plans.inputs import repeated_ids, stage_keys
 from ledgerflow.plans.run_log import landing_month
-from ledgerflow.schemas import FACT_SCHEMA, FEED_COLUMNS
-from ledgerflow.session import enough_partitions, working_tables
-from ledgerflow.sources.files import read_if_stored
+from ledgerflow.schemas import FACT_SCHEMA, FEED_COLUMNS, FEED_SCHEMA
+from ledgerflow.session import enough_partitions, new_run_dir, unsorted_writes, working_tables
+from ledgerflow.sources.files import read_if_stored, write_parquet
+from ledgerflow.sources.keyed_table import KeyedTable
 
 VALUES = [c for c in FEED_COLUMNS if c not in ("transaction_id", "source_file")]
 CHANGE_SCHEMA = T.StructType(
@@ -48,6 +49,16 @@ def read_changes(spark: SparkSession, root: str) -> DataFrame:
     return read_if_stored(spark, f"{root}/changes", CHANGE_SCHEMA).select(*CHANGE_SCHEMA.fieldNames())
 
 
+def stage_by_month(feed: DataFrame, months: list[str]) -> DataFrame:
+    """The rows of ``feed`` with an id that landed in ``months``, stored in a folder for each ``landing_month``."""
+    path = f"{new_run_dir(feed.sparkSession, 'landed')}/rows"
+    rows = feed.where("transaction_id IS NOT NULL").select(*FEED_COLUMNS, landing_month().alias("landing_month"))
+    with unsorted_writes(feed.sparkSession):
+        write_parquet(rows.where(F.col("landing_month").isin(months)), path, partition_by="landing_month")
+    schema = T.StructType([*[FEED_SCHEMA[c] for c in FEED_COLUMNS], T.StructField("landing_month", T.StringType())])
+    return feed.sparkSession.read.schema(schema).parquet(path)
+
+
 def record_changes(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Run every landing month of ``feed`` that the change table below ``root`` lacks, in ascending order; returns the table.
 
@@ -56,17 +67,24 @@ def record_changes(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame
     """
     months = sorted(row[0] for row in feed.select(landing_month()).distinct().collect())
     finished = {row[0] for row in read_changes(spark, root).select("landing_month").distinct().collect()}
+    runs = [(run, month) for run, month in enumerate(months) if month not in finished]
+    if not runs:
+        return read_changes(spark, root)
     latest = latest_copies(spark, root)
-    for run, month in enumerate(months):
-        if month in finished:
-            continue
-        rows = feed.where((landing_month() == month) & F.col("transaction_id").isNotNull()).select(*FEED_COLUMNS)
-        with working_tables(spark), enough_partitions(spark, rows.count()):
-            changed, before, late = keep_latest(latest, rows, run, repeated_ids(rows))
-            replaced = before.join(late, "transaction_id", "left_anti")
-            # Transactions without a copy before are new as they are; only the others are compared.
-            known = stage_keys(replaced.select("transaction_id"))
-            new = cleaning.clean_rows(changed.join(known, "transaction_id", "left_anti")).select("transaction_id", F.lit("INSERT").alias("change_type"), *VALUES)
-            both = compare_states(cleaning.clean_rows(replaced), cleaning.clean_rows(changed.join(known, "transaction_id", "left_semi")))
-            write_changes(both.unionByName(new), root, month)
+    with working_tables(spark):
+        landed = stage_by_month(feed, [month for _, month in runs])
+        for run, month in runs:
+            _record_month(latest, landed.where(F.col("landing_month") == month).select(*FEED_COLUMNS), root, run, month)
     return read_changes(spark, root)
+
+
+def _record_month(latest: KeyedTable, rows: DataFrame, root: str, run: int, month: str) -> None:
+    spark = rows.sparkSession
+    with working_tables(spark), enough_partitions(spark, rows.count()):
+        changed, before, late = keep_latest(latest, rows, run, repeated_ids(rows))
+        replaced = before.join(late, "transaction_id", "left_anti")
+        # Transactions without a copy before are new as they are; only the others are compared.
+        known = stage_keys(replaced.select("transaction_id"))
+        new = cleaning.clean_rows(changed.join(known, "transaction_id", "left_anti")).select("transaction_id", F.lit("INSERT").alias("change_type"), *VALUES)
+        both = compare_states(cleaning.clean_rows(replaced), cleaning.clean_rows(changed.join(known, "transaction_id", "left_semi")))
+        write_changes(both.unionByName(new), root, month)

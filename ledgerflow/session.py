@@ -101,6 +101,26 @@ def small_reads(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(limit)
 
 
+#: Partitions that a task writes side by side where :func:`unsorted_writes` holds.
+OPEN_PARTITIONS = 32
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task writes rows to their partitions as they come.
+
+    For tables of which a task reads few partitions. By default it sorts all its rows by partition first; now it
+    sorts only those left over once :data:`OPEN_PARTITIONS` files are open.
+    """
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(limit, before)
+
+
 #: Rows that a task gets at most where :func:`enough_partitions` holds. A task sorts so many wide rows in memory.
 TASK_ROWS = 500_000
 

@@ -47,6 +47,16 @@ def test_changes_of_each_month(spark, feed, tmp_path):
     assert told(changes.record_changes(spark, feed, str(tmp_path))) == EXPECTED
 
 
+def test_a_run_reads_only_the_rows_of_its_month(spark, feed, tmp_path, monkeypatch):
+    """Also where a month has no row with an id."""
+    more = feed_df(spark, [landed(4, None, transaction_id=None)])
+    feed.unionByName(more).write.parquet(f"{tmp_path}/feed")
+    files, find = [], changes.repeated_ids
+    monkeypatch.setattr(changes, "repeated_ids", lambda rows: files.append(rows.select(F.input_file_name()).distinct().collect()) or find(rows))
+    assert told(changes.record_changes(spark, spark.read.parquet(f"{tmp_path}/feed"), f"{tmp_path}/table")) == EXPECTED
+    assert [{f"landing_month=20240{m}" in row[0] for row in found} for m, found in enumerate(files, 1)] == [{True}, {True}, {True}, set()]
+
+
 @pytest.mark.parametrize("broken", [1, 2, 3])
 def test_a_broken_run_tells_no_change_twice(spark, feed, tmp_path, monkeypatch, broken):
     whole, calls = changes.write_changes, []

@@ -91,6 +91,18 @@ def test_tasks_that_sort_rows_read_little(spark, tmp_path, monkeypatch):
         spark.conf.unset(limit)
 
 
+@pytest.mark.parametrize("most", [2, 32])
+def test_few_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch, most):
+    """Partitions over the limit are sorted, so all rows arrive either way."""
+    monkeypatch.setattr(session, "OPEN_PARTITIONS", most)
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(limit)
+    with session.unsorted_writes(spark):
+        files.write_parquet(spark.range(50).selectExpr("id", "nullif(id % 5, 0) AS part"), f"{tmp_path}/table", partition_by="part")
+    assert spark.conf.get(limit) == before
+    assert sorted((r.id, r.part) for r in spark.read.parquet(f"{tmp_path}/table").fillna(0).collect()) == [(n, n % 5) for n in range(50)]
+
+
 def test_customer_ranges_are_written_as_they_come(spark, feed, tmp_path, written):
     fact = load_fact_by_customer(spark, feed, lambda rows: 4)
     whole = load_fact(spark, feed)[0]
