@@ -1,7 +1,7 @@
 """Backups of stored tables, each with a manifest that a restore is checked against.
 
 A backup is a folder of its own: the tables, a manifest with the size and SHA-256 of every file, and a
-marker, written last, that describes the tables and the manifest. So a backup without a marker is
+marker, written last, that describes the tables, their rows and the manifest. So a backup without a marker is
 unfinished. A restore first reads every file of the backup once, and writes nothing unless all of them are as listed.
 """
 
@@ -11,11 +11,12 @@ import json
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import job_id
+from ledgerflow.session import unsorted_writes
 from ledgerflow.sources.files import write_parquet
 
 _PARTITION = re.compile(r"([^/=]+)=[^/]*(?=/)")
@@ -49,8 +50,9 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _copy(table: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write a stored table again. Its rows come in files of their partition, so few files result without a shuffle."""
-    write_parquet(table, path, partition_by=partition_by or None, mode="errorifexists", dynamic=False)
+    """Write a stored table again. Its rows come in files of their partition, so few files result without a shuffle or a sort."""
+    with unsorted_writes(table.sparkSession):
+        write_parquet(table, path, partition_by=partition_by or None, mode="errorifexists", dynamic=False)
 
 
 def back_up(tables: dict[str, DataFrame], root: str, run_at) -> str:
@@ -63,9 +65,9 @@ def back_up(tables: dict[str, DataFrame], root: str, run_at) -> str:
     described = {}
     for name, table in tables.items():
         partition_by = partition_columns(table)
-        _copy(table, f"{folder}/tables/{name}", partition_by)
-        copied = spark.read.schema(table.schema).parquet(f"{folder}/tables/{name}")
-        described[name] = {"schema": table.schema.jsonValue(), "partition_by": partition_by, "rows": copied.count()}
+        copied = Observation(name)
+        _copy(table.observe(copied, *row_marks(table)), f"{folder}/tables/{name}", partition_by)
+        described[name] = {"schema": table.schema.jsonValue(), "partition_by": partition_by, **copied.get}
     _files(spark, folder).write.mode("errorifexists").parquet(f"{folder}/manifest")
     manifest = spark.read.parquet(f"{folder}/manifest")
     marker = {"tables": described, "manifest": manifest.agg(*row_marks(manifest)).first().asDict()}
@@ -73,10 +75,19 @@ def back_up(tables: dict[str, DataFrame], root: str, run_at) -> str:
     return folder
 
 
+def _read_marker(spark: SparkSession, folder: str) -> dict:
+    return json.loads(spark.read.text(f"{folder}/complete").first()[0])
+
+
+def marks_of_backup(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """The :func:`row_marks` of each table, taken from the stored rows while they were backed up."""
+    return {name: {k: v for k, v in table.items() if k not in ("schema", "partition_by")} for name, table in _read_marker(spark, folder)["tables"].items()}
+
+
 def check_backup(spark: SparkSession, folder: str) -> dict[str, dict]:
     """The backup's tables with their schema, partitioning and rows; fails unless every file is as its manifest says."""
     try:
-        marker = json.loads(spark.read.text(f"{folder}/complete").first()[0])
+        marker = _read_marker(spark, folder)
         manifest = spark.read.parquet(f"{folder}/manifest")
     except (AnalysisException, TypeError, ValueError) as err:
         raise DamagedBackup(f"{folder} is not a finished backup") from err
@@ -100,12 +111,16 @@ def restore(spark: SparkSession, folder: str, target: str) -> dict[str, DataFram
     return restored
 
 
-def compare_tables(stored: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:
-    """One row for each stored table: its rows, the restored ones, and whether rows, columns, types and partitioning are the same."""
+def compare_tables(stored: dict[str, DataFrame], restored: dict[str, DataFrame], marks: dict[str, dict] | None = None) -> DataFrame:
+    """One row for each stored table: its rows, the restored ones, and whether rows, columns, types and partitioning are the same.
+
+    With the ``marks`` of the backup (see :func:`marks_of_backup`), the stored rows are not read again.
+    """
     found = []
     for name, table in stored.items():
         other = restored[name]
-        mine, its = (t.agg(*row_marks(t)).first() for t in (table, other))
+        mine = marks[name] if marks else table.agg(*row_marks(table)).first().asDict()
+        its = other.agg(*row_marks(other)).first().asDict()
         types = lambda t: [(f.name, f.dataType.simpleString()) for f in t.schema]
         same = mine == its and types(table) == types(other) and partition_columns(table) == partition_columns(other)
         found.append((name, mine["rows"], its["rows"], same))

@@ -33,6 +33,17 @@ def test_round_trip(spark, stored, folder, tmp_path):
     assert [tuple(r) for r in found] == [("days", 5, 5, True), ("empty", 0, 0, True), ("types", 1, 1, True)]
 
 
+def test_a_backup_knows_the_rows_it_holds(spark, stored, folder, tmp_path):
+    """So a restore can be proven without the stored rows, and a row lost on the way is seen."""
+    marks = backup.marks_of_backup(spark, folder)
+    assert marks == {name: table.agg(*backup.row_marks(table)).first().asDict() for name, table in stored.items()}
+    restored = backup.restore(spark, folder, str(tmp_path / "restored"))
+    assert [r.identical for r in backup.compare_tables(stored, restored, marks).collect()] == [True, True, True]
+    restored["days"].dropDuplicates().write.partitionBy("month").parquet(str(tmp_path / "less"))
+    less = {**restored, "days": spark.read.parquet(str(tmp_path / "less"))}
+    assert [r.identical for r in backup.compare_tables(stored, less, marks).collect()] == [False, True, True]
+
+
 def test_comparison_sees_every_difference(spark, stored, tmp_path):
     days = stored["days"]
     changed = {
