@@ -187,6 +187,19 @@ def test_a_lookup_does_not_shuffle_the_stored_copies(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_a_lookup_leaves_out_keys_beyond_its_own(spark, tmp_path):
+    """The least and the greatest key sought are handed to the file reader, which skips what lies outside."""
+    from ledgerflow.plans.incremental import latest_copies
+
+    latest = latest_copies(spark, str(tmp_path))
+    latest.add(feed_df(spark, [feed_row(n) for n in range(50)] + [feed_row(transaction_id=None)]), 0)
+    ids = lambda *rows: sorted(r.transaction_id for r in latest.find(feed_df(spark, rows), 1).collect())
+    assert ids(feed_row(40), feed_row(7), feed_row(7), feed_row(transaction_id=None)) == [f"TXN{n:016X}" for n in (7, 40)]
+    assert ids(feed_row(transaction_id=None)) == ids() == []
+    plan = latest.find(feed_df(spark, [feed_row(7), feed_row(40)]), 1)._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(transaction_id,TXN{7:016X})" in plan and "LessThanOrEqual(transaction_id,TXN" in plan
+
+
 def test_only_greater_copies_replace_stored_ones(spark, tmp_path):
     """New ids and greater copies are stored; equal and smaller ones leave the stored copy as it is."""
     from ledgerflow.plans.incremental import keep_latest, latest_copies
